@@ -25,8 +25,19 @@ NO_FUNDS_CODE = "116"
 # Epoch values above this are milliseconds, smaller positive values seconds.
 MILLIS_FROM = 100_000_000_000
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-EPOCH_DATE = F.expr("DATE'1970-01-01'")
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00 as timestamp_ntz."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def epoch_date() -> Column:
+    return F.expr("DATE'1970-01-01'")
+
+
+def dec0() -> Column:
+    """Zero as a revenue-sized decimal."""
+    return F.lit(0).cast("decimal(29,2)")
 
 
 def c(name: str | Column) -> Column:
@@ -124,24 +135,24 @@ def epoch_ts(col: str | Column) -> Column:
 def epoch_utc_date(col: str | Column) -> Column:
     """UTC calendar date of an epoch of unknown unit, independent of the session zone."""
     secs = epoch_seconds(col)
-    return F.date_add(EPOCH_DATE, F.floor(secs / 86400).cast("int"))
+    return F.date_add(epoch_date(), F.floor(secs / 86400).cast("int"))
 
 
 def epoch_utc_ntz(col: str | Column) -> Column:
     """UTC wall clock of an epoch of unknown unit as timestamp_ntz."""
     x = c(col)
     micros = F.when(x > MILLIS_FROM, x * 1000).when(x > 0, x * 1_000_000)
-    return F.timestamp_add("MICROSECOND", micros, EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, epoch_ntz())
 
 
 def instant_utc_ntz(col: str | Column) -> Column:
     """UTC wall clock of a timestamp instant, independent of the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c(col)), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c(col)), epoch_ntz())
 
 
 def ntz_seconds(col: str | Column) -> Column:
     """Seconds since 1970-01-01 of a wall-clock timestamp, read as UTC."""
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, c(col))
+    return F.timestamp_diff("SECOND", epoch_ntz(), c(col))
 
 
 def month_str(col: str | Column = "ts") -> Column:
@@ -177,15 +188,6 @@ def sum_when(cond: Column, value: Column) -> Column:
     return F.sum(F.when(cond, value))
 
 
-def sum_when0(cond: Column, value: Column) -> Column:
-    """Sum of value over rows where cond is true; 0 when there are none."""
-    return F.coalesce(F.sum(F.when(cond, value)), F.lit(0).cast(value_type_hint(value)))
-
-
-def value_type_hint(value: Column) -> str:
-    return "decimal(29,2)"
-
-
 def avg_when(cond: Column, value: Column) -> Column:
     """Mean of value over rows where cond is true, as double."""
     return F.avg(F.when(cond, value)).cast("double")

@@ -21,8 +21,6 @@ from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
 from fleetpay.sources.mirror import Mirror
 
-DEC0 = F.lit(0).cast("decimal(29,2)")
-
 
 def _base(m: Mirror) -> DataFrame:
     return B.inner_base(m)
@@ -66,7 +64,7 @@ def export_units(m: Mirror) -> DataFrame:
         C.nullif_blank("address").alias("address"), "country", "tz", C.epoch_ts("last_seen_at").alias("last_seen"),
         F.coalesce("attempts", zero).alias("attempts"), F.coalesce("approved", zero).alias("approved"),
         F.coalesce("declined", zero).alias("declined"), F.coalesce("tech_declined", zero).alias("tech_declined"),
-        F.coalesce("revenue", DEC0).alias("revenue"), "avg_check", "first_sale", "last_sale",
+        F.coalesce("revenue", C.dec0()).alias("revenue"), "avg_check", "first_sale", "last_sale",
         F.when(F.coalesce("attempts", zero) == 0, "no sales").otherwise("selling").alias("status"))
 
 

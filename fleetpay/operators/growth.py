@@ -19,11 +19,9 @@ from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
 from fleetpay.sources.mirror import Mirror
 
-DEC0 = F.lit(0).cast("decimal(29,2)")
-
 
 def _day_number(col: str = "day") -> Column:
-    return F.datediff(F.col(col), C.EPOCH_DATE)
+    return F.datediff(F.col(col), C.epoch_date())
 
 
 def _by_anchor(df: DataFrame, day: str = "day") -> DataFrame:
@@ -193,8 +191,8 @@ def growth_new_vs_retained(m: Mirror) -> DataFrame:
     grp = F.when(~F.col("in_prev"), "new").when(~F.col("in_cur"), "gone").otherwise("both")
     g = t.withColumn("grp", grp).groupBy("grp").agg(
         F.count(F.lit(1)).alias("terminals"),
-        F.coalesce(F.sum("rev_prev"), DEC0).cast("decimal(29,2)").alias("rev_prev"),
-        F.coalesce(F.sum("rev_cur"), DEC0).cast("decimal(29,2)").alias("rev_cur"))
+        F.coalesce(F.sum("rev_prev"), C.dec0()).cast("decimal(29,2)").alias("rev_prev"),
+        F.coalesce(F.sum("rev_cur"), C.dec0()).cast("decimal(29,2)").alias("rev_cur"))
     return g.withColumn("delta", (F.col("rev_cur") - F.col("rev_prev")).cast("decimal(30,2)"))
 
 
@@ -207,8 +205,8 @@ def org_growth_delta(m: Mirror) -> DataFrame:
     b = b.withColumn("org", F.coalesce("owner", "org"))
     okc = C.ok()
     g = b.groupBy("org").agg(
-        F.coalesce(C.sum_when(okc & ~F.col("is_cur"), F.col("amount")), DEC0).alias("rev_prev"),
-        F.coalesce(C.sum_when(okc & F.col("is_cur"), F.col("amount")), DEC0).alias("rev_cur"),
+        F.coalesce(C.sum_when(okc & ~F.col("is_cur"), F.col("amount")), C.dec0()).alias("rev_prev"),
+        F.coalesce(C.sum_when(okc & F.col("is_cur"), F.col("amount")), C.dec0()).alias("rev_cur"),
         F.count_distinct(F.when(okc & ~F.col("is_cur"), F.col("sn"))).alias("terms_prev"),
         F.count_distinct(F.when(okc & F.col("is_cur"), F.col("sn"))).alias("terms_cur"))
     return g.select("org", "rev_prev", "rev_cur",
@@ -224,8 +222,8 @@ def terminal_growth_contrib(m: Mirror, top: int = 15) -> DataFrame:
     latest = F.struct("ts", "id")
     t = b.groupBy("sn").agg(
         F.max_by("loc", latest).alias("loc"), F.max_by("org", latest).alias("org"),
-        F.coalesce(C.sum_when(okc & ~F.col("is_cur"), F.col("amount")), DEC0).alias("rev_prev"),
-        F.coalesce(C.sum_when(okc & F.col("is_cur"), F.col("amount")), DEC0).alias("rev_cur"))
+        F.coalesce(C.sum_when(okc & ~F.col("is_cur"), F.col("amount")), C.dec0()).alias("rev_prev"),
+        F.coalesce(C.sum_when(okc & F.col("is_cur"), F.col("amount")), C.dec0()).alias("rev_cur"))
     t = t.withColumn("delta", (F.col("rev_cur") - F.col("rev_prev")).cast("decimal(30,2)"))
     up = t.orderBy(F.desc("delta"), F.asc("sn")).limit(top).withColumn("side", F.lit("up"))
     down = t.orderBy(F.asc("delta"), F.asc("sn")).limit(top).withColumn("side", F.lit("down"))
@@ -279,8 +277,8 @@ def fallen_terminals(m: Mirror, top: int = 20) -> DataFrame:
         F.max_by("loc", latest).alias("loc"), F.max_by("org", latest).alias("org"),
         F.max("day").alias("last_sale"),
         C.count_when(is_prev).alias("pays_prev"), C.count_when(is_cur).alias("pays_cur"),
-        F.coalesce(C.sum_when(okc & is_prev, F.col("amount")), DEC0).alias("rev_prev"),
-        F.coalesce(C.sum_when(okc & is_cur, F.col("amount")), DEC0).alias("rev_cur"))
+        F.coalesce(C.sum_when(okc & is_prev, F.col("amount")), C.dec0()).alias("rev_prev"),
+        F.coalesce(C.sum_when(okc & is_cur, F.col("amount")), C.dec0()).alias("rev_cur"))
     t = t.filter(F.col("rev_prev") > 0).withColumns({
         "delta": (F.col("rev_cur") - F.col("rev_prev")).cast("decimal(30,2)"),
         "days_silent": F.datediff(anchor, F.col("last_sale")),
@@ -302,7 +300,7 @@ def outlier_days(m: Mirror, days: int = 90, terms_floor: float = 0.90,
     okc = C.ok()
     d = b.groupBy("day").agg(
         F.count(F.lit(1)).alias("pays"),
-        F.coalesce(C.sum_when(okc, F.col("amount")), DEC0).alias("revenue"),
+        F.coalesce(C.sum_when(okc, F.col("amount")), C.dec0()).alias("revenue"),
         F.count_distinct(F.when(F.col("sn") != C.DASH, F.col("sn"))).alias("terms"))
     d = _by_anchor(d)
     d = d.filter((F.col("day") > F.date_sub("anchor", days)) & (F.col("day") < F.col("anchor")))
@@ -336,7 +334,7 @@ def stuck_on_head(m: Mirror, head_org: str = "central-fleet") -> DataFrame:
         F.max_by("org", F.struct("ts", "id")).alias("owner"),
         F.max("loc").alias("loc"), F.min("day").alias("first_sale"), F.max("day").alias("last_sale"),
         C.count_when(okc).alias("payments"),
-        F.coalesce(C.sum_when(okc, F.col("amount")), DEC0).alias("revenue"))
+        F.coalesce(C.sum_when(okc, F.col("amount")), C.dec0()).alias("revenue"))
     t = t.filter(F.col("owner") == head_org)
     return t.select("sn", "loc", "first_sale", "last_sale",
                     F.datediff(anchor, F.col("first_sale")).alias("days_on_head"), "payments", "revenue")

@@ -19,7 +19,6 @@ from fleetpay.sources.mirror import CARD_BASIC, Mirror
 
 ORG = "sahra-snacks"
 MONTHS = 3
-DEC0 = F.lit(0).cast("decimal(29,2)")
 
 
 def base(m: Mirror, org: str = ORG, months: int = MONTHS, owner: str = "latest",
@@ -74,7 +73,7 @@ def _terminals(b: DataFrame) -> DataFrame:
     latest = F.struct("ts", "id")
     return b.groupBy("sn").agg(
         F.max_by(B.loc(), latest).alias("loc"), F.count(F.lit(1)).alias("attempts"),
-        C.count_when(C.ok()).alias("payments"), F.coalesce(C.revenue(), DEC0).alias("revenue"),
+        C.count_when(C.ok()).alias("payments"), F.coalesce(C.revenue(), C.dec0()).alias("revenue"),
         F.count_distinct("day").alias("active_days"), F.max("day").alias("last_day"))
 
 
@@ -102,7 +101,7 @@ def org_top5_monthly(m: Mirror, org: str = ORG, months: int = MONTHS, top: int =
 def revenue_concentration(m: Mirror, org: str = ORG, months: int = MONTHS) -> DataFrame:
     """Share of revenue from the top five and top ten terminals, mean and median per terminal."""
     b = base(m, org, months)
-    t = b.groupBy("sn").agg(F.coalesce(C.revenue(), DEC0).alias("rev"))
+    t = b.groupBy("sn").agg(F.coalesce(C.revenue(), C.dec0()).alias("rev"))
     t = t.withColumn("r", F.row_number().over(Window.orderBy(F.desc("rev"), F.asc("sn"))))
     g = t.agg(
         F.count(F.lit(1)).alias("terminals"), F.sum("rev").alias("total"),
@@ -200,7 +199,7 @@ def per_terminal_day(m: Mirror, org: str = ORG, months: int = MONTHS) -> DataFra
     b = base(m, org, months)
     g = b.groupBy("month").agg(
         F.count_distinct("sn").alias("terminals"), F.count_distinct("sn", "day").alias("terminal_days"),
-        C.count_when(C.ok()).alias("payments"), F.coalesce(C.revenue(), DEC0).alias("revenue"))
+        C.count_when(C.ok()).alias("payments"), F.coalesce(C.revenue(), C.dec0()).alias("revenue"))
     return g.select("month", "terminals", "terminal_days", "payments", "revenue",
                     C.ratio(F.col("revenue"), F.col("terminal_days")).alias("rev_per_terminal_day"),
                     C.ratio(F.col("payments"), F.col("terminal_days")).alias("pays_per_terminal_day"))
@@ -220,8 +219,8 @@ def terminal_health(m: Mirror, org: str = ORG, months: int = MONTHS, silent_days
         F.max_by(B.loc(), F.struct("ts", "id")).alias("loc"), F.max("day").alias("last_sale"),
         C.count_when(last30).alias("att_30"), C.count_when(last30 & okc).alias("pays_30"),
         C.count_when(prev30 & okc).alias("pays_prev30"), C.count_when(last30 & F.col("is_tech")).alias("tech_30"),
-        F.coalesce(C.sum_when(last30 & okc, F.col("amount")), DEC0).alias("rev_30"),
-        F.coalesce(C.sum_when(prev30 & okc, F.col("amount")), DEC0).alias("rev_prev30"))
+        F.coalesce(C.sum_when(last30 & okc, F.col("amount")), C.dec0()).alias("rev_30"),
+        F.coalesce(C.sum_when(prev30 & okc, F.col("amount")), C.dec0()).alias("rev_prev30"))
     t = t.withColumns({"days_silent": F.datediff(d, F.col("last_sale")),
                        "tech_pct": C.pct(F.col("tech_30"), F.col("att_30"))})
     problem = (F.when(F.col("days_silent") >= silent_days, "silent")

@@ -13,8 +13,6 @@ from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
 from fleetpay.sources.mirror import Mirror
 
-DEC0 = F.lit(0).cast("decimal(29,2)")
-
 
 def _is_ce() -> Column:
     return C.declined() & (F.col("code") == "CE")
@@ -132,7 +130,7 @@ def month_projection(m: Mirror) -> DataFrame:
     anchor = B.latest_payment_ts(m)
     start = F.trunc(F.to_date(anchor), "month").cast("timestamp_ntz")
     cur = p.filter((F.col("pos_localtime_at") >= start) & (F.col("pos_localtime_at") <= anchor))
-    g = cur.agg(F.coalesce(C.sum_when(C.ok(), C.amount()), DEC0).alias("revenue"))
+    g = cur.agg(F.coalesce(C.sum_when(C.ok(), C.amount()), C.dec0()).alias("revenue"))
     observed = F.dayofmonth(anchor)
     dim = F.dayofmonth(F.last_day(F.to_date(anchor)))
     return g.select(C.month_str(anchor).alias("month"), observed.cast("int").alias("observed_days"),
@@ -158,7 +156,7 @@ def constant_cohort(m: Mirror, from_month: str = "2025-10", to_month: str = "202
     cohort = active.filter(F.col("n") == len(months)).select("sn")
     size = cohort.select(F.count(F.lit(1))).scalar()
     c = b.join(cohort, "sn", "left_semi")
-    g = c.groupBy("month").agg(F.coalesce(C.revenue(), DEC0).alias("revenue"),
+    g = c.groupBy("month").agg(F.coalesce(C.revenue(), C.dec0()).alias("revenue"),
                                F.count_distinct(F.to_date("ts")).alias("active_days"))
     mdays = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01")))))
     return g.select("month", size.alias("cohort_size"), "revenue", "active_days",
@@ -174,7 +172,7 @@ def new_terminal_contribution(m: Mirror) -> DataFrame:
     is_new = F.col("month") == F.col("first_month")
     g = j.groupBy("month").agg(F.sum("rev").cast("decimal(29,2)").alias("revenue"),
                                C.count_when(is_new).alias("new_terminals"),
-                               F.coalesce(C.sum_when(is_new, F.col("rev")), DEC0).cast("decimal(29,2)").alias("new_revenue"))
+                               F.coalesce(C.sum_when(is_new, F.col("rev")), C.dec0()).cast("decimal(29,2)").alias("new_revenue"))
     return g.withColumn("new_pct", C.pct(F.col("new_revenue"), F.col("revenue")))
 
 
@@ -182,14 +180,14 @@ def downtime_loss(m: Mirror, min_silent: int = 7, prior_days: int = 30) -> DataF
     """Estimated revenue lost by stopped terminals: prior daily revenue x days silent."""
     b = B.inner_base(m, card=None).withColumn("day", F.to_date("ts"))
     anchor = B.anchor_day(b)
-    daily = b.groupBy("sn", "day").agg(F.coalesce(C.revenue(), DEC0).alias("rev"))
+    daily = b.groupBy("sn", "day").agg(F.coalesce(C.revenue(), C.dec0()).alias("rev"))
     last = daily.groupBy("sn").agg(F.max("day").alias("last_sale"))
     last = last.withColumn("days_silent", F.datediff(anchor, F.col("last_sale"))).filter(F.col("days_silent") >= min_silent)
     j = daily.join(last, "sn")
     j = j.filter((F.col("day") > F.date_sub("last_sale", prior_days)) & (F.col("day") <= F.col("last_sale")))
     g = j.groupBy("sn", "last_sale", "days_silent").agg(F.sum("rev").alias("rev"))
     g = last.join(g.select("sn", "rev"), "sn", "left")
-    prior = F.coalesce(F.col("rev"), DEC0).cast("double") / prior_days
+    prior = F.coalesce(F.col("rev"), C.dec0()).cast("double") / prior_days
     return g.select("sn", "last_sale", "days_silent", prior.alias("prior_daily"),
                     (prior * F.col("days_silent")).alias("loss"))
 
@@ -206,10 +204,10 @@ def peak_window_share(m: Mirror, peak: tuple[int, int] = (11, 14)) -> DataFrame:
               C.sum_when(F.col("dow") >= 6, F.col("amount")).alias("weekend"),
               C.sum_when(fri, F.col("amount")).alias("fri"), F.count_distinct(F.when(fri, F.col("day"))).alias("fri_days"),
               C.sum_when(wk, F.col("amount")).alias("wk"), F.count_distinct(F.when(wk, F.col("day"))).alias("wk_days"))
-    return g.select("revenue", C.pct(F.coalesce("peak", DEC0), F.col("revenue")).alias("peak_pct"),
-                    C.pct(F.coalesce("weekend", DEC0), F.col("revenue")).alias("weekend_pct"),
-                    F.try_divide(C.ratio(F.coalesce("fri", DEC0), F.col("fri_days")),
-                                 C.ratio(F.coalesce("wk", DEC0), F.col("wk_days"))).alias("friday_vs_weekday"))
+    return g.select("revenue", C.pct(F.coalesce("peak", C.dec0()), F.col("revenue")).alias("peak_pct"),
+                    C.pct(F.coalesce("weekend", C.dec0()), F.col("revenue")).alias("weekend_pct"),
+                    F.try_divide(C.ratio(F.coalesce("fri", C.dec0()), F.col("fri_days")),
+                                 C.ratio(F.coalesce("wk", C.dec0()), F.col("wk_days"))).alias("friday_vs_weekday"))
 
 
 def mean_median_ratio(m: Mirror) -> DataFrame:

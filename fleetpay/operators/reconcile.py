@@ -127,7 +127,7 @@ def snapshot_freshness(m: Mirror, snapshot: str | None = None) -> DataFrame:
     was = m.ce_snapshots.filter((F.col("snapshot_date") == d) & (F.col("grain") == "total")
                                 & (F.col("key") == "payments")).select(F.sum("ce")).scalar()
     p = m.distinct_payments()
-    synced_day = F.date_add(C.EPOCH_DATE, F.floor(F.unix_seconds("synced_at") / 86400).cast("int"))
+    synced_day = F.date_add(C.epoch_date(), F.floor(F.unix_seconds("synced_at") / 86400).cast("int"))
     late = (synced_day > d) & (F.to_date("pos_localtime_at") <= d)
     g = p.agg(F.count(F.lit(1)).alias("now_rows"), F.max(F.to_date("pos_localtime_at")).alias("last_day"),
               F.max("synced_at").alias("last_sync"), C.count_when(late).alias("late_rows"))

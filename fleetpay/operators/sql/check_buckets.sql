@@ -1,0 +1,4 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), a as (select coalesce(cash_amount,0)+coalesce(cashless_amount,0) as amount from p where approved),
+b as (select case when amount = 0 then 'a' when amount < 0.10 then 'b' when amount < 1 then 'c' when amount < 5 then 'd'
+  when amount < 10 then 'e' when amount < 20 then 'f' when amount < 50 then 'g' else 'h' end as bucket, amount from a)
+select bucket, count(*) as payments, 100.0*count(*)/sum(count(*)) over () as share_pct, sum(amount) as revenue from b group by bucket

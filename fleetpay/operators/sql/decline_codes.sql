@@ -1,0 +1,4 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1)
+select case when coalesce(c.response_code,'') = '' then '(empty)' else c.response_code end as code, count(*) as cnt
+from p join c on c.payment_id = p.id where p.approved = false
+group by 1 order by cnt desc, code asc limit 15

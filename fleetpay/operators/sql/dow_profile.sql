@@ -1,0 +1,3 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1)
+select isodow(pos_localtime_at)::int as dow, count(*) as payments, sum(coalesce(cash_amount,0)+coalesce(cashless_amount,0)) as revenue
+from p where approved group by 1

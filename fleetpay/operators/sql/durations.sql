@@ -1,0 +1,4 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, transaction_duration_s nulls first, vend_duration_s nulls first) = 1)
+select avg(c.transaction_duration_s)::double as avg_txn_s, max(c.transaction_duration_s) as max_txn_s,
+  avg(c.vend_duration_s)::double as avg_vend_s, max(c.vend_duration_s) as max_vend_s
+from p join c on c.payment_id = p.id where p.approved

@@ -1,0 +1,5 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, pos_entry_mode nulls first) = 1),
+a as (select case when coalesce(c.pos_entry_mode,'') = '' then '(empty)' else c.pos_entry_mode end as mode
+      from p join c on c.payment_id = p.id where p.approved)
+select mode, count(*) as cnt, 100.0*count(*)/sum(count(*)) over () as share_pct from a group by mode
+order by cnt desc, mode asc limit 10

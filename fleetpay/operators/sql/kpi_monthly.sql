@@ -1,0 +1,8 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), a as (select *, coalesce(cash_amount,0) as cash, coalesce(cashless_amount,0) as cashless,
+  coalesce(cash_amount,0)+coalesce(cashless_amount,0) as amount, strftime(pos_localtime_at, '%Y-%m') as month from p),
+g as (select month, count(*) as attempts, count(*) filter (where approved) as ok,
+  sum(amount) filter (where approved) as revenue, sum(cash) filter (where approved) as cash,
+  sum(cashless) filter (where approved) as cashless, count(*) filter (where approved = false) as declined,
+  avg(amount) filter (where approved and amount > 0)::double as avg_check from a group by month)
+select month, attempts, ok, 100.0*ok/attempts as ok_pct, revenue, cash, cashless, declined,
+  100.0*declined/attempts as decline_pct, avg_check, 100.0*cash/nullif(cash+cashless,0) as cash_pct from g

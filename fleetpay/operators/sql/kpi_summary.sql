@@ -1,0 +1,8 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), a as (select *, coalesce(cash_amount,0)+coalesce(cashless_amount,0) as amount from p)
+select count(*) as attempts, min(pos_localtime_at::date) as first_day, max(pos_localtime_at::date) as last_day,
+       count(*) filter (where approved) as approved,
+       100.0 * count(*) filter (where approved) / count(*) as approved_pct,
+       sum(amount) filter (where approved) as revenue,
+       avg(amount) filter (where approved and amount > 0)::double as avg_check,
+       quantile_cont(amount, 0.5) filter (where approved and amount > 0)::double as median_check
+from a

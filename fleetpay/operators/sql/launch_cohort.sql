@@ -1,0 +1,17 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f0 as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         coalesce(u.sn, chr(8212)) as sn, u.sn as raw_sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p left join vends v on v.id = p.vend_id left join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+f as (select * from f0 where not mistap and sn <> '990000000001'),
+first as (select sn, min(ts::date) as first_day from f where approved and raw_sn is not null and ts is not null group by sn),
+g as (select strftime(first_day, '%Y-%m') as month, count(*) as started from first where first_day >= date '2025-06-01' group by 1)
+select month, started, sum(started) over (order by month rows between unbounded preceding and current row) as total from g

@@ -1,0 +1,4 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), a as (select case when coalesce(v.organization_name,'') = '' then '(empty)' else v.organization_name end as org,
+  coalesce(p.cash_amount,0)+coalesce(p.cashless_amount,0) as amount from p join vends v on v.id = p.vend_id where p.approved)
+select org, count(*) as payments, sum(amount) as revenue, avg(amount) filter (where amount > 0)::double as avg_check
+from a group by org order by revenue desc, org asc limit 20

@@ -1,0 +1,5 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), a as (select coalesce(cash_amount,0) as cash, coalesce(cashless_amount,0) as cashless,
+  coalesce(cash_amount,0)+coalesce(cashless_amount,0) as amount from p where approved),
+k as (select case when cash > 0 and cashless > 0 then 'mixed' when cashless > 0 then 'cashless' when cash > 0 then 'cash' else 'zero' end as kind, amount from a)
+select kind, count(*) as payments, 100.0*count(*)/sum(count(*)) over () as share_pct, sum(amount) as revenue,
+  avg(amount)::double as avg_check from k group by kind

@@ -1,0 +1,4 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), a as (select case when coalesce(v.product_name,'') = '' then '(unnamed)' else v.product_name end as product,
+  v.product_id, coalesce(p.cash_amount,0)+coalesce(p.cashless_amount,0) as amount from p join vends v on v.id = p.vend_id where p.approved)
+select product, product_id, count(*) as sales, sum(amount) as revenue, avg(amount) filter (where amount > 0)::double as avg_price
+from a group by 1, 2 order by revenue desc, product asc, product_id asc nulls last limit 25

@@ -1,0 +1,20 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+s as (select max(snapshot_date) as d from ce_snapshots),
+was as (select key, sum(ce) as was from ce_snapshots, s where snapshot_date = s.d and grain = 'month' group by key),
+now as (select strftime(ts, '%Y-%m') as key, count(*) as now from f where not mistap and approved = false and code = 'CE' and ts is not null group by 1),
+j as (select coalesce(was.key, now.key) as month, coalesce(was, 0)::bigint as was, coalesce(now, 0)::bigint as now from was full join now on was.key = now.key)
+select month, was, now, now - was as delta, 100.0 * (now - was) / nullif(was, 0) as pct from j
+union all
+select 'total', sum(was)::bigint, sum(now)::bigint, (sum(now) - sum(was))::bigint, 100.0 * (sum(now) - sum(was)) / nullif(sum(was), 0) from j

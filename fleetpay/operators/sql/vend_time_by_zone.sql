@@ -1,0 +1,6 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first, vend_duration_s nulls first) = 1),
+f as (select p.approved, u.sn, coalesce(c.response_code, '') as code, c.vend_duration_s
+      from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id left join c on c.payment_id = p.id),
+t as (select sn, 100.0 * count(*) filter (where approved = false and code in ('', 'CE', 'TO', '907', '909', '911')) / count(*) as tech_pct, avg(vend_duration_s) as avg_vend
+      from f group by sn having count(*) >= 100)
+select case when tech_pct >= 15 then 'problem' else 'rest' end as grp, count(*) as units, avg(avg_vend)::double as avg_vend_s from t group by 1

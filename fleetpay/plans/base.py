@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpay.functions import columns as C
-from fleetpay.sources.mirror import CARD_BASIC, Mirror
+from fleetpay.sources.mirror import CARD_BASIC, CARD_COLUMNS, Mirror
 
 
 def star(m: Mirror, vend: str = "inner", unit: str = "inner",
@@ -43,6 +43,8 @@ def star(m: Mirror, vend: str = "inner", unit: str = "inner",
     unit_org, tid, country, tz, last_seen_at``; card ``code`` plus the
     requested card columns and ``is_mistap``; flags ``is_tech, is_test``.
     """
+    if m.fact is not None:
+        return _from_fact(m.fact, vend, unit, card)
     p = m.distinct_payments().select(
         "id", "vend_id", "approved",
         F.col("pos_localtime_at").alias("ts"),
@@ -65,16 +67,39 @@ def star(m: Mirror, vend: str = "inner", unit: str = "inner",
         F.col("id").alias("vend_id"), "unit_id",
         F.col("organization_name").alias("org"),
         "product_id", "product_name", "completed", "cancelled", "currency",
+        F.lit(True).alias("has_vend"),
     )
     p = p.join(v, "vend_id", vend)
     u = m.units.select(
         F.col("id").alias("unit_id"), "sn",
         F.col("location_name").alias("loc_raw"),
         "city", "region", "address", F.col("org_name").alias("unit_org"),
-        "tid", "country", "tz", "last_seen_at",
+        "tid", "country", "tz", "last_seen_at", F.lit(True).alias("has_unit"),
     )
     p = p.join(u, "unit_id", unit)
-    return p.withColumn("is_test", F.coalesce(F.col("sn") == C.TEST_SN, F.lit(False)))
+    return p.withColumns({
+        "is_test": F.coalesce(F.col("sn") == C.TEST_SN, F.lit(False)),
+        "has_vend": F.coalesce("has_vend", F.lit(False)),
+        "has_unit": F.coalesce("has_unit", F.lit(False)),
+    })
+
+
+def _from_fact(fact: DataFrame, vend: str, unit: str, card) -> DataFrame:
+    """The star derived from a pinned full fact (see :func:`full_star`)."""
+    f = fact
+    if vend == "inner":
+        f = f.filter(F.col("has_vend"))
+    if unit == "inner":
+        f = f.filter(F.col("has_unit"))
+    if card is not None and {"pos_entry_mode", "aid", "pan"} <= set(card):
+        f = f.withColumn("is_mistap", C.is_mistap())
+    return f
+
+
+def full_star(m: Mirror) -> DataFrame:
+    """Every payment with all card, vend and unit columns and ``has_vend`` /
+    ``has_unit`` flags: the one join a report run materializes and shares."""
+    return star(m, vend="left", unit="left", card=CARD_COLUMNS).drop("is_mistap")
 
 
 def loc(col: str = "loc_raw") -> Column:

@@ -44,6 +44,8 @@ class Mirror:
         self._tables = dict(tables)
         self.path = path
         self._memo: dict[object, DataFrame] = {}
+        # A pinned payment star shared by the sections of one report run.
+        self.fact: DataFrame | None = None
 
     # ------------------------------------------------------------------ reading
     @classmethod
