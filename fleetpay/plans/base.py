@@ -56,7 +56,7 @@ def star(m: Mirror, vend: str = "inner", unit: str = "inner",
         "amount": C.amount(),
     })
     if card is not None:
-        cards = m.cards(card).withColumnRenamed("payment_id", "id")
+        cards = m.cards(card).withColumnsRenamed({"payment_id": "id", "amount": "card_amount"})
         p = p.join(cards, "id", "left")
         p = p.withColumn("code", C.code_of("response_code"))
         p = p.withColumn("has_card", F.coalesce("has_card", F.lit(False)))
