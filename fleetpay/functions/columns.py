@@ -151,8 +151,11 @@ def instant_utc_ntz(col: str | Column) -> Column:
 
 
 def ntz_seconds(col: str | Column) -> Column:
-    """Seconds since 1970-01-01 of a wall-clock timestamp, read as UTC."""
-    return F.timestamp_diff("SECOND", epoch_ntz(), c(col))
+    """Whole seconds since 1970-01-01 of a wall-clock timestamp read as UTC,
+    computed from its calendar parts so no session time zone is involved."""
+    x = c(col)
+    days = F.datediff(F.to_date(x), epoch_date()).cast("long")
+    return days * 86400 + F.hour(x) * 3600 + F.minute(x) * 60 + F.floor(F.second(x)).cast("long")
 
 
 def month_str(col: str | Column = "ts") -> Column:

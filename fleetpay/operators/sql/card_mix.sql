@@ -1,0 +1,5 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, application_label nulls first, amount nulls first) = 1),
+a as (select case when coalesce(c.application_label, '') = '' then '(empty)' else c.application_label end as card, c.amount
+      from p join c on c.payment_id = p.id where p.approved)
+select card, count(*) as cnt, 100.0 * count(*) / sum(count(*)) over () as share_pct, sum(amount) as revenue from a group by card
+order by cnt desc, card limit 15

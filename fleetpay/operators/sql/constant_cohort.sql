@@ -1,0 +1,19 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+r as (select *, strftime(ts, '%Y-%m') as month from f where strftime(ts, '%Y-%m') between '2025-10' and '2026-02'),
+cohort as (select sn from r where approved group by sn having count(distinct month) = 5),
+size as (select count(*) as n from cohort)
+select month, any_value(size.n) as cohort_size, coalesce(sum(amount) filter (where approved), 0) as revenue, count(distinct ts::date) as active_days,
+  coalesce(sum(amount) filter (where approved), 0)::double / (any_value(size.n) * day(last_day(strptime(month || '-01', '%Y-%m-%d')))) as per_terminal_day
+from r, size where sn in (select sn from cohort) group by month

@@ -1,0 +1,19 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+t0 as (select max(ts) as t from f),
+t as (select sn, count(*) filter (where ts > t0.t - interval 30 day) / 30.0 as per_day_30,
+  sum(amount) filter (where ts > t0.t - interval 30 day and approved) as revenue_30 from f, t0 group by sn),
+a as (select sn, max(address) as address from units group by sn)
+select t.sn, per_day_30, revenue_30 from t left join a using (sn)
+where per_day_30 >= 1 and coalesce(a.address, '') = '' order by revenue_30 desc nulls last, sn limit 20

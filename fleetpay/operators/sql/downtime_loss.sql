@@ -1,0 +1,20 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+dd as (select max(ts)::date as d from f),
+last as (select sn, max(ts::date) as last_sale from f group by sn),
+k as (select last.*, (dd.d - last_sale)::int as days_silent from last, dd where dd.d - last_sale >= 7),
+prior as (select k.sn, coalesce(sum(f.amount) filter (where f.approved), 0) as rev from k join f on f.sn = k.sn
+          where f.ts::date > k.last_sale - 30 and f.ts::date <= k.last_sale group by k.sn)
+select k.sn, k.last_sale, k.days_silent, coalesce(prior.rev, 0)::double / 30 as prior_daily, coalesce(prior.rev, 0)::double / 30 * k.days_silent as loss
+from k left join prior using (sn)

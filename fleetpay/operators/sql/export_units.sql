@@ -1,0 +1,13 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1), c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (select p.*, v.unit_id, coalesce(c.response_code, '') as code, coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount
+      from p join vends v on v.id = p.vend_id left join c on c.payment_id = p.id),
+per as (select unit_id, count(*) as attempts, count(*) filter (where approved) as approved, count(*) filter (where approved = false) as declined,
+  count(*) filter (where approved = false and code in ('', 'CE', 'TO', '907', '909', '911')) as tech_declined, sum(amount) filter (where approved) as revenue,
+  avg(amount) filter (where approved and amount > 0)::double as avg_check, min(pos_localtime_at::date) as first_sale, max(pos_localtime_at::date) as last_sale
+  from f group by unit_id)
+select u.id, u.sn, u.tid, nullif(u.org_name, '') as org, nullif(u.location_name, '') as location, nullif(u.city, '') as city,
+  nullif(u.region, '') as region, nullif(u.address, '') as address, u.country, u.tz,
+  case when u.last_seen_at > 100000000000 then make_timestamp(u.last_seen_at * 1000) when u.last_seen_at > 0 then make_timestamp(u.last_seen_at * 1000000) end as last_seen,
+  coalesce(attempts, 0) as attempts, coalesce(per.approved, 0) as approved, coalesce(declined, 0) as declined, coalesce(tech_declined, 0) as tech_declined,
+  coalesce(revenue, 0) as revenue, avg_check, first_sale, last_sale, case when coalesce(attempts, 0) = 0 then 'no sales' else 'selling' end as status
+from units u left join per on per.unit_id = u.id

@@ -1,0 +1,23 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+g as (select org,
+  count(*) filter (where ts >= timestamp '2025-05-01' and ts < timestamp '2025-06-01') as before_all,
+  count(*) filter (where ts >= timestamp '2025-05-01' and ts < timestamp '2025-06-01' and approved = false) as before_dec,
+  count(*) filter (where ts >= timestamp '2025-06-01' and ts < timestamp '2025-08-01') as during_all,
+  count(*) filter (where ts >= timestamp '2025-06-01' and ts < timestamp '2025-08-01' and approved = false) as during_dec,
+  count(*) filter (where ts >= timestamp '2025-08-01') as after_all,
+  count(*) filter (where ts >= timestamp '2025-08-01' and approved = false) as after_dec from f group by org)
+select org, before_all, 100.0 * before_dec / nullif(before_all, 0) as before_pct, during_all,
+  100.0 * during_dec / nullif(during_all, 0) as during_pct, 100.0 * after_dec / nullif(after_all, 0) as after_pct
+from g where during_all >= 500

@@ -1,0 +1,23 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f0 as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         coalesce(u.sn, chr(8212)) as sn, u.sn as raw_sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p left join vends v on v.id = p.vend_id left join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+f as (select * from f0 where not mistap and sn <> '990000000001'),
+lastday as (select max(ts)::date as d from f)
+select ts::date as day, count(*) as pays, count(*) filter (where approved) as ok,
+  100.0 * count(*) filter (where approved = false) / count(*) as decline_pct,
+  count(*) filter (where approved = false and code in ('', 'CE', 'TO', '907', '909', '911')) as tech_fail,
+  count(*) filter (where approved = false and code = 'CE') as ce,
+  sum(amount) filter (where approved) as revenue, sum(cash) filter (where approved) as cash, sum(cashless) filter (where approved) as cashless,
+  (sum(amount) filter (where approved))::double / count(*) filter (where approved) as avg_check,
+  count(distinct sn) filter (where approved) as terms, count(distinct coalesce(org, chr(8212))) filter (where approved) as orgs
+from f, lastday where ts::date >= date_trunc('month', lastday.d) group by 1

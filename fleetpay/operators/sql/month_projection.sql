@@ -1,0 +1,6 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+a as (select max(pos_localtime_at) as t from payments)
+select strftime(a.t, '%Y-%m') as month, day(a.t)::int as observed_days, day(last_day(a.t))::int as days_in_month,
+  coalesce(sum(coalesce(cash_amount, 0) + coalesce(cashless_amount, 0)) filter (where approved), 0) as revenue,
+  coalesce(sum(coalesce(cash_amount, 0) + coalesce(cashless_amount, 0)) filter (where approved), 0)::double * day(last_day(a.t)) / day(a.t) as projected
+from p, a where pos_localtime_at >= date_trunc('month', a.t) and pos_localtime_at <= a.t group by a.t

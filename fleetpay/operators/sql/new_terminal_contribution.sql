@@ -1,0 +1,18 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+sm as (select sn, strftime(ts, '%Y-%m') as month, sum(amount) as rev from f where approved and ts is not null group by 1, 2),
+first as (select sn, min(month) as fm from sm group by sn)
+select month, sum(rev) as revenue, count(*) filter (where month = fm) as new_terminals,
+  coalesce(sum(rev) filter (where month = fm), 0) as new_revenue, 100.0 * coalesce(sum(rev) filter (where month = fm), 0) / nullif(sum(rev), 0) as new_pct
+from sm join first using (sn) group by month

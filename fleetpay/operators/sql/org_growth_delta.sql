@@ -1,0 +1,25 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f0 as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         coalesce(u.sn, chr(8212)) as sn, u.sn as raw_sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p left join vends v on v.id = p.vend_id left join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+f as (select * from f0 where not mistap and sn <> '990000000001'),
+lastday as (select max(ts)::date as d from f),
+cut as (select day(d) as n, date_trunc('month', d)::date as cur_m, (date_trunc('month', d) - interval 1 month)::date as prev_m from lastday),
+b as (select *, coalesce(org, chr(8212)) as org2 from f),
+owner as (select sn, (array_agg(org2 order by ts desc nulls last, id desc))[1] as owner from b where sn <> chr(8212) group by sn),
+r as (select b.*, coalesce(o.owner, b.org2) as o, b.ts::date >= cut.cur_m as is_cur from b left join owner o on o.sn = b.sn, cut
+      where b.ts::date >= cut.prev_m and day(b.ts) <= cut.n)
+select o as org, coalesce(sum(amount) filter (where approved and not is_cur), 0) as rev_prev,
+  coalesce(sum(amount) filter (where approved and is_cur), 0) as rev_cur,
+  coalesce(sum(amount) filter (where approved and is_cur), 0) - coalesce(sum(amount) filter (where approved and not is_cur), 0) as delta,
+  count(distinct sn) filter (where approved and not is_cur) as terms_prev, count(distinct sn) filter (where approved and is_cur) as terms_cur
+from r group by 1

@@ -1,0 +1,8 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+a as (select coalesce(cash_amount, 0) + coalesce(cashless_amount, 0) as amount, hour(pos_localtime_at) as h, isodow(pos_localtime_at) as dow,
+      pos_localtime_at::date as day from p where approved and pos_localtime_at is not null)
+select sum(amount) as revenue, 100.0 * coalesce(sum(amount) filter (where h between 11 and 14), 0) / nullif(sum(amount), 0) as peak_pct,
+  100.0 * coalesce(sum(amount) filter (where dow >= 6), 0) / nullif(sum(amount), 0) as weekend_pct,
+  (coalesce(sum(amount) filter (where dow = 5), 0)::double / nullif(count(distinct day) filter (where dow = 5), 0))
+   / nullif(coalesce(sum(amount) filter (where dow <= 4), 0)::double / nullif(count(distinct day) filter (where dow <= 4), 0), 0) as friday_vs_weekday
+from a

@@ -1,0 +1,7 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+s as (select max(snapshot_date) as d from ce_snapshots),
+w as (select sum(ce) as was from ce_snapshots, s where snapshot_date = s.d and grain = 'total' and key = 'payments')
+select s.d as snapshot_date, w.was::bigint as was_rows, count(*) as now_rows, (count(*) - w.was)::bigint as delta,
+  max(pos_localtime_at::date) as last_day, max(synced_at) as last_sync,
+  count(*) filter (where (synced_at at time zone 'UTC')::date > s.d and pos_localtime_at::date <= s.d) as late_rows
+from p, s, w group by s.d, w.was
