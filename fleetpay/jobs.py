@@ -37,6 +37,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 # kpi
 kpi_summary = _job(kpi.kpi_summary)
+data_bounds = _job(kpi.data_bounds)
 kpi_monthly = _job(kpi.kpi_monthly)
 pay_type_mix = _job(kpi.pay_type_mix)
 declines_monthly = _job(kpi.declines_monthly)

@@ -156,6 +156,14 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None,
     return int(obs.get["rows"])
 
 
+def sql_to_csv(m: Mirror, query: str, path: str, args: dict | None = None) -> int:
+    """Run an ad-hoc SQL query over the mirror tables (registered as views) and
+    write its result as CSV with a header; named parameters are bound, never
+    pasted into the text."""
+    m.register_views()
+    return write_csv(m.spark.sql(query, args=args or {}), path)
+
+
 def quarter(ts: str = "ts_raw"):
     """Calendar quarter label yyyyqN."""
     return F.concat(F.year(ts).cast("string"), F.lit("q"), F.quarter(ts).cast("string"))

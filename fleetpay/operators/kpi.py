@@ -55,6 +55,14 @@ def kpi_summary(m: Mirror) -> DataFrame:
     )
 
 
+def data_bounds(m: Mirror) -> DataFrame:
+    """First and last event day and time of the payments."""
+    p = m.payments
+    return p.agg(F.min(F.to_date("pos_localtime_at")).alias("first_day"),
+                 F.max(F.to_date("pos_localtime_at")).alias("last_day"),
+                 F.min("pos_localtime_at").alias("first_at"), F.max("pos_localtime_at").alias("last_at"))
+
+
 def kpi_monthly(m: Mirror) -> DataFrame:
     """Per calendar month of device-local time: attempts, approvals, revenue split."""
     p = _payments(m).withColumn("month", C.month_str("ts"))

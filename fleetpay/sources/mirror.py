@@ -107,6 +107,21 @@ class Mirror:
     def ce_snapshots(self) -> DataFrame:
         return self.table("ce_snapshots")
 
+    def register_views(self, names: Iterable[str] = tuple(MIRROR_SCHEMAS)) -> None:
+        """Expose the tables as temporary views for ad-hoc ``spark.sql``."""
+        for n in names:
+            self.table(n).createOrReplaceTempView(n)
+
+    def payments_between(self, lo: str | None = None, hi: str | None = None) -> DataFrame:
+        """Payments with event time in the half-open range [lo, hi); the bounds
+        are literals, so they reach the Parquet scan as pushed filters."""
+        p = self.payments
+        if lo is not None:
+            p = p.filter(F.col("pos_localtime_at") >= F.lit(lo).cast("timestamp_ntz"))
+        if hi is not None:
+            p = p.filter(F.col("pos_localtime_at") < F.lit(hi).cast("timestamp_ntz"))
+        return p
+
     # ------------------------------------------------------------- shared inputs
     def memo(self, key: object, build) -> DataFrame:
         if key not in self._memo:

@@ -93,3 +93,14 @@ def test_snapshot_capture_replaces_only_its_date(spark, sample_dir, scratch):
     stored = reconcile.read_store(spark, store)
     per_date = {str(r.snapshot_date): r["count"] for r in stored.groupBy("snapshot_date").count().collect()}
     assert per_date == {"2026-01-01": again, "2026-02-01": again}
+
+
+def test_adhoc_sql_to_csv_binds_parameters(spark, sample_dir, scratch):
+    from fleetpay.operators import export
+    m = Mirror.read(spark, sample_dir)
+    rows = export.sql_to_csv(m, "select id from payments where approved = :ok", os.path.join(scratch, "q"),
+                             {"ok": False})
+    want = m.payments.filter(F.col("approved") == F.lit(False)).count()
+    assert rows == want
+    back = spark.read.option("header", True).csv(os.path.join(scratch, "q"))
+    assert back.columns == ["id"] and back.count() == want
