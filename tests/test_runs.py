@@ -37,27 +37,56 @@ def test_failed_section_is_reported_and_run_goes_on(spark, sample_dir, scratch):
 
 
 def _split_feed(spark, sample_dir, folder, parts=4):
-    """Copy the payments into several files in sync order, as a feed would deliver them."""
+    """Write the payments as several files in sync order into ``folder/all``,
+    as a feed would deliver them."""
     p = spark.read.parquet(os.path.join(sample_dir, "payments.parquet"))
     ordered = p.withColumn("part", F.ntile(parts).over(Window.orderBy("synced_at", "id")))
+    os.makedirs(os.path.join(folder, "all"))
     for i in range(1, parts + 1):
         ordered.filter(F.col("part") == i).drop("part").coalesce(1).write.parquet(os.path.join(folder, f"tmp{i}"))
         src = [f for f in os.listdir(os.path.join(folder, f"tmp{i}")) if f.endswith(".parquet")][0]
-        shutil.copy(os.path.join(folder, f"tmp{i}", src), os.path.join(folder, "feed", f"part-{i:03d}.parquet"))
+        shutil.copy(os.path.join(folder, f"tmp{i}", src), os.path.join(folder, "all", f"part-{i:03d}.parquet"))
+
+
+def _stage_feed(spark, sample_dir, scratch, parts=4):
+    """Deliver the first half of the feed files; the rest is delivered later."""
+    _split_feed(spark, sample_dir, scratch, parts)
+    feed, every = os.path.join(scratch, "feed"), os.path.join(scratch, "all")
+    os.makedirs(feed)
+    for f in sorted(os.listdir(every))[: parts // 2]:
+        shutil.copy(os.path.join(every, f), os.path.join(feed, f))
+    return feed, every
+
+
+def _deliver(every, feed):
+    for f in sorted(os.listdir(every)):
+        if not os.path.exists(os.path.join(feed, f)):
+            shutil.copy(os.path.join(every, f), os.path.join(feed, f))
 
 
 def test_stream_restart_gives_same_clean_table(spark, sample_dir, scratch):
-    os.makedirs(os.path.join(scratch, "feed"))
-    _split_feed(spark, sample_dir, scratch)
-    feed, sink, ck = os.path.join(scratch, "feed"), os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
-    q = streaming.payments_stream(spark, feed, sink, ck, files_per_trigger=1, available_now=True)
-    q.awaitTermination()
-    first = spark.read.parquet(sink).count()
-    q = streaming.payments_stream(spark, feed, sink, ck, files_per_trigger=1, available_now=True)
-    q.awaitTermination()
+    feed, held = _stage_feed(spark, sample_dir, scratch)
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    streaming.payments_stream(spark, feed, sink, ck, files_per_trigger=1).awaitTermination()
+    _deliver(held, feed)  # the stream was stopped; the rest of the feed arrives
+    streaming.payments_stream(spark, feed, sink, ck, files_per_trigger=1).awaitTermination()
+    streaming.payments_stream(spark, feed, sink, ck, files_per_trigger=1).awaitTermination()
     table = spark.read.parquet(sink)
     distinct = spark.read.parquet(os.path.join(sample_dir, "payments.parquet")).select("id").distinct().count()
-    assert first == table.count() == table.select("id").distinct().count() == distinct
+    assert table.count() == table.select("id").distinct().count() == distinct
+
+
+def test_hourly_stream_restart_equals_batch_counts(spark, sample_dir, scratch):
+    feed, held = _stage_feed(spark, sample_dir, scratch)
+    m = Mirror.read(spark, sample_dir)
+    sink, ck = os.path.join(scratch, "hourly"), os.path.join(scratch, "ck")
+    streaming.ce_hourly_stream(m, feed, sink, ck, files_per_trigger=1).awaitTermination()
+    _deliver(held, feed)
+    streaming.ce_hourly_stream(m, feed, sink, ck, files_per_trigger=1).awaitTermination()
+    got = [tuple(r) for r in streaming.read_hourly(spark, sink).collect()]
+    batch = streaming.hourly_counts(m.payments, m)
+    ok, why = same_rows(got, [tuple(r) for r in batch.collect()])
+    assert ok, why
 
 
 def test_upsert_replay_leaves_one_row_per_id(spark, sample_dir, scratch):
