@@ -100,6 +100,15 @@ def tech_code(code: str = "code") -> Column:
     return c(code).isin(*TECH_CODES)
 
 
+def code_class(code: str = "code") -> Column:
+    """Class of a declined attempt's response code: connection error, timeout,
+    host down, no answer, no funds or other bank refusal."""
+    x = c(code)
+    return (F.when(x == "CE", "connection_error").when(x == "TO", "timeout")
+            .when(x.isin(*HOST_DOWN_CODES), "host_down").when(x == "", "no_answer")
+            .when(x == NO_FUNDS_CODE, "no_funds").otherwise("other_bank"))
+
+
 def pay_type(cash: str = "cash", cashless: str = "cashless") -> Column:
     """Tender: mixed, cashless, cash, or zero for free vends."""
     return (

@@ -9,7 +9,7 @@ so each report is one scan and one aggregation per grain.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpay.functions import columns as C
@@ -117,7 +117,7 @@ def incident_unit_reach(m: Mirror, period: tuple[str, str] = ("2025-06-01", "202
                  F.count(F.lit(1)).alias("units_active"))
 
 
-def _code_classes(prefix: str = "") -> list[Column]:
+def _code_classes() -> list[Column]:
     d, code = _d(), F.col("code")
     return [
         C.count_when(d & (code == "")).alias("no_answer"),
@@ -228,7 +228,6 @@ def empty_code_share(m: Mirror, org: str = "lumen-playland", since: str = "2025-
     g = b.groupBy("month").agg(
         C.count_when(e & mine).alias("empty_org"), C.count_when(e & ~mine).alias("empty_others"),
         C.count_when(_d() & (F.col("code") == "CE")).alias("ce"))
-    from pyspark.sql import Window
     whole = Window.partitionBy()
     g = g.withColumn("share_all_time", C.pct(F.sum("empty_org").over(whole),
                                              F.sum(F.col("empty_org") + F.col("empty_others")).over(whole)))
@@ -248,7 +247,6 @@ def empty_code_by_org(m: Mirror, exclude: str = "lumen-playland",
 
 def launch_cohort_any(m: Mirror) -> DataFrame:
     """Terminals by month of their first attempt of any outcome, cumulative."""
-    from pyspark.sql import Window
     b = B.inner_base(m, card=None).filter(F.col("ts").isNotNull())
     first = b.groupBy("sn").agg(F.min("ts").alias("first_ts"))
     g = first.groupBy(C.month_str("first_ts").alias("month")).agg(F.count(F.lit(1)).alias("launched"))

@@ -12,9 +12,10 @@ Every report starts from one of a few populations of payment attempts:
 * ``venue_base``  terminals whose dominant label names a venue operator.
 
 Plan shape: payments are de-duplicated by ``id`` and joined to the card rows
-(also keyed by payment id) without a further shuffle; the result is shuffled
-once by ``vend_id`` for the vend join, and the unit dimension is joined by
-``unit_id``.  Spark broadcasts the unit side only when its measured size is
+(also keyed by payment id) without a further shuffle.  Units are joined to the
+narrow vends first (by ``unit_id``) and the result is joined to the payments by
+``vend_id``, so the wide payment rows are shuffled only twice (by ``id`` and by
+``vend_id``).  Spark broadcasts a dimension side only when its measured size is
 under ``spark.sql.autoBroadcastJoinThreshold`` (checked again at run time by
 AQE); otherwise it falls back to a sort-merge join whose hot test-rig key is
 split by AQE skew handling.  Anchors such as "the last data day" are scalar
@@ -63,25 +64,32 @@ def star(m: Mirror, vend: str = "inner", unit: str = "inner",
         if {"pos_entry_mode", "aid", "pan"} <= set(card):
             p = p.withColumn("is_mistap", C.is_mistap())
         p = p.withColumn("is_tech", C.is_tech("approved", "code"))
+    p = p.join(vend_dimension(m, unit), "vend_id", vend)
+    return p.withColumns({
+        "is_test": F.coalesce(F.col("sn") == C.TEST_SN, F.lit(False)),
+        "has_vend": F.coalesce("has_vend", F.lit(False)),
+        "has_unit": F.coalesce("has_unit", F.lit(False)),
+    })
+
+
+def vend_dimension(m: Mirror, unit: str = "inner") -> DataFrame:
+    """Vends with their unit's columns, keyed by ``vend_id``.
+
+    The unit side is joined to the (narrow) vends first, so the wide payment
+    rows are shuffled once, by ``vend_id``, instead of once per dimension."""
     v = m.vends.select(
         F.col("id").alias("vend_id"), "unit_id",
         F.col("organization_name").alias("org"),
         "product_id", "product_name", "completed", "cancelled", "currency",
         F.lit(True).alias("has_vend"),
     )
-    p = p.join(v, "vend_id", vend)
     u = m.units.select(
         F.col("id").alias("unit_id"), "sn",
         F.col("location_name").alias("loc_raw"),
         "city", "region", "address", F.col("org_name").alias("unit_org"),
         "tid", "country", "tz", "last_seen_at", F.lit(True).alias("has_unit"),
     )
-    p = p.join(u, "unit_id", unit)
-    return p.withColumns({
-        "is_test": F.coalesce(F.col("sn") == C.TEST_SN, F.lit(False)),
-        "has_vend": F.coalesce("has_vend", F.lit(False)),
-        "has_unit": F.coalesce("has_unit", F.lit(False)),
-    })
+    return v.join(u, "unit_id", unit)
 
 
 def _from_fact(fact: DataFrame, vend: str, unit: str, card) -> DataFrame:

@@ -75,3 +75,10 @@ def test_dominant_label_ties_take_smallest_label(spark):
     df = spark.createDataFrame([("S", "b"), ("S", "a"), ("S", "b"), ("S", "a"), ("S", None), ("S", None)],
                                "sn string, org string")
     assert B.dominant_label(df).collect()[0].dominant == "a"
+
+
+def test_code_class(spark):
+    df = spark.createDataFrame([(c,) for c in ["CE", "TO", "907", "909", "911", "", "116", "05", "51"]], "code string")
+    got = [r[0] for r in df.select(C.code_class()).collect()]
+    assert got == ["connection_error", "timeout", "host_down", "host_down", "host_down", "no_answer", "no_funds",
+                   "other_bank", "other_bank"]
