@@ -42,8 +42,8 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "fleetpay") ->
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fleetpay-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    # spark.checkpoint.dir cannot change on a running session; a local
+    # session without one gets a context checkpoint folder of its own.
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetpay-ckpt-"))
     return spark

@@ -159,8 +159,7 @@ class Mirror:
     # ------------------------------------------------------------------ pinning
     def pin(self, base: DataFrame, name: str) -> DataFrame:
         """Materialize ``base`` under the session's checkpoint folder and read it
-        back, so every report section sees the same rows and lineage is cut.
-        Falls back to a reliable ``checkpoint()`` when no folder can be named."""
+        back, so every report section sees the same rows and lineage is cut."""
         folder = checkpoint_dir(self.spark)
         target = os.path.join(folder, f"pinned-{name}-{uuid.uuid4().hex}")
         base.write.mode("error").parquet(target)
@@ -174,7 +173,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for pinned inputs")
     return folder
