@@ -1,0 +1,13 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f0 as (
+  select p.approved, p.pos_localtime_at as ts, coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(u.sn, chr(8212)) as sn,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p left join vends v on v.id = p.vend_id left join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+f as (select * from f0 where not mistap and sn <> '990000000001' and approved)
+select strftime(ts, '%Y-%m') as month, sum(cash) as cash, sum(cashless) as cashless,
+  100.0 * sum(cash) / nullif(sum(cash) + sum(cashless), 0) as cash_pct
+from f group by 1

@@ -1,0 +1,19 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code, c.payment_id is not null as has_card,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+d as (select max(pos_localtime_at)::date as d from payments),
+r as (select f.* from f where not mistap),
+hit as (select distinct sn from r, d where ts::date = d.d and approved = false and code = 'CE')
+select r.sn, r.ts::date as day, count(*) as attempts, count(*) filter (where approved = false and code = 'CE') as ce,
+  count(*) filter (where approved) as approved
+from r join hit using (sn), d where r.ts >= d.d - 7 and r.ts < d.d + 1 group by 1, 2

@@ -1,0 +1,4 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1)
+select strftime(pos_localtime_at, '%Y-%m') as month, count(*) filter (where approved = false) as declined, count(*) as attempts,
+  100.0 * count(*) filter (where approved = false) / count(*) as decline_pct
+from p group by 1

@@ -1,0 +1,19 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first, application_label nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code, c.payment_id is not null as has_card, c.application_label, c.pos_entry_mode, c.aid, c.pan,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+k as (select case when coalesce(application_label, '') = '' then '(empty)' else application_label end as card,
+  case when coalesce(pos_entry_mode, '') = '' then '(empty)' else pos_entry_mode end as entry,
+  case when coalesce(aid, '') = '' then '(empty)' else aid end as aid,
+  case when coalesce(pan, '') = '' then '(empty)' else pan end as pan
+  from f where has_card and org = 'lumen-playland' and approved = false and coalesce(response_code, '') = '')
+select card, entry, aid, pan, count(*) as cnt from k group by all order by cnt desc, card, entry, aid, pan limit 20

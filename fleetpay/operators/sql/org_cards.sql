@@ -1,0 +1,21 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first, application_label nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code, c.payment_id is not null as has_card, c.application_label,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+hi as (select max(pos_localtime_at) as hi from payments),
+w as (select f.* from f, hi where f.ts >= date_trunc('month', hi.hi) - interval 2 month),
+own as (select sn, (array_agg(org order by ts desc, id desc))[1] as owner from w group by sn),
+b as (select w.*, strftime(w.ts, '%Y-%m') as month, w.ts::date as day from w join own using (sn) where own.owner = 'sahra-snacks' and not w.mistap)
+, k as (select case when coalesce(application_label, '') = '' then '(empty)' else application_label end as card, amount
+  from b where approved and has_card),
+g as (select card, count(*) as cnt, sum(amount) as revenue from k group by card)
+select card, cnt, revenue, 100.0 * cnt / sum(cnt) over () as share_pct from g order by cnt desc, card limit 12

@@ -1,0 +1,12 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+f as (select p.approved, p.pos_localtime_at as ts, coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount, u.sn
+      from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id),
+hi as (select max(ts) as t from f),
+s as (select sn, max(ts) as last_ts, count(*) filter (where approved) as payments, sum(amount) filter (where approved) as revenue
+      from f group by sn)
+select s.sn, u.id as unit_id, s.last_ts::date as last_sale, (hi.t::date - s.last_ts::date)::int as days_silent, s.payments, s.revenue,
+  case when u.last_seen_at > 100000000000 then make_timestamp(u.last_seen_at * 1000) when u.last_seen_at > 0 then make_timestamp(u.last_seen_at * 1000000) end as last_seen,
+  case when coalesce(u.address, '') = '' then '(none)' else u.address end as address
+from s join units u on u.sn = s.sn, hi
+where s.last_ts < hi.t - interval 30 day
+order by s.revenue desc nulls last, s.sn, u.id limit 30

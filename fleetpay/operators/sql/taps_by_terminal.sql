@@ -1,0 +1,20 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code, c.payment_id is not null as has_card,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+cnt as (select sn, org, count(*) as n from f group by sn, org),
+dom as (select sn, org as dominant from cnt qualify row_number() over (partition by sn order by n desc, org is null, org) = 1),
+b as (select f.*, f.ts::date as day, strftime(f.ts, '%Y-%m') as month from f join dom using (sn) where lower(dominant) like '%playland%')
+, dd as (select max(ts)::date as d from b)
+select sn, count(*) as attempts, count(*) filter (where mistap) as taps, count(distinct day) as days,
+  100.0 * count(*) filter (where mistap) / count(*) as tap_pct
+from b, dd where day > dd.d - 90 group by sn

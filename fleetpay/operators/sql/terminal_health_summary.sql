@@ -1,0 +1,32 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+hi as (select max(pos_localtime_at) as hi from payments),
+w as (select f.* from f, hi where f.ts >= date_trunc('month', hi.hi) - interval 2 month),
+own as (select sn, (array_agg(org order by ts desc, id desc))[1] as owner from w group by sn),
+b as (select w.*, strftime(w.ts, '%Y-%m') as month, w.ts::date as day from w join own using (sn) where own.owner = 'sahra-snacks' and not w.mistap),
+dd as (select max(ts)::date as d from b),
+t as (select sn, (array_agg(case when coalesce(location_name, '') = '' then chr(8212) else location_name end order by ts desc, id desc))[1] as loc,
+  max(day) as last_sale, count(*) filter (where day > dd.d - 30) as att_30,
+  count(*) filter (where day > dd.d - 30 and approved) as pays_30,
+  count(*) filter (where day > dd.d - 60 and day <= dd.d - 30 and approved) as pays_prev30,
+  count(*) filter (where day > dd.d - 30 and approved = false and code in ('', 'CE', 'TO', '907', '909', '911')) as tech_30,
+  coalesce(sum(amount) filter (where day > dd.d - 30 and approved), 0) as rev_30,
+  coalesce(sum(amount) filter (where day > dd.d - 60 and day <= dd.d - 30 and approved), 0) as rev_prev30,
+  any_value(dd.d) as d from b, dd group by sn),
+h as (select sn, loc, last_sale, (d - last_sale)::int as days_silent, att_30, pays_30, pays_prev30, tech_30, rev_30, rev_prev30,
+  100.0 * tech_30 / nullif(att_30, 0) as tech_pct,
+  case when d - last_sale >= 7 then 'silent' when att_30 >= 30 and 100.0 * tech_30 / nullif(att_30, 0) >= 5 then 'tech'
+       when pays_prev30 >= 30 and pays_30 < 0.6 * pays_prev30 then 'drop' else 'normal' end as problem
+from t)
+select problem, count(*) as terminals, sum(rev_30) as rev_30, sum(rev_prev30) as rev_prev30 from h group by problem
