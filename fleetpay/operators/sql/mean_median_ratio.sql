@@ -1,0 +1,6 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+f as (select p.pos_localtime_at as ts, coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount, u.sn
+      from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id where p.approved and p.pos_localtime_at is not null),
+t as (select strftime(ts, '%Y-%m') as month, sn, sum(amount) as rev from f group by 1, 2),
+g as (select month, avg(rev)::double as mean_rev, quantile_cont(rev, 0.5)::double as median_rev from t group by month)
+select month, mean_rev, median_rev, mean_rev / nullif(median_rev, 0) as ratio from g
