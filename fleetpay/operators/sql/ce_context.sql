@@ -1,0 +1,16 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.completed, v.cancelled, u.sn, u.location_name,
+         coalesce(c.response_code, '') as code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+d as (select max(pos_localtime_at)::date as d from payments),
+r as (select f.* from f, d where not mistap and ts >= d.d - 7 and ts < d.d + 2),
+e as (select r.id as ce_id, r.sn, r.ts as ets from r, d where r.ts::date = d.d and r.approved = false and r.code = 'CE')
+select e.ce_id, r.id, r.sn, r.ts, r.approved, r.code, r.amount, r.ts = e.ets as is_event
+from e join r on r.sn = e.sn and r.ts between e.ets - interval 10 minute and e.ets + interval 10 minute

@@ -1,0 +1,16 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first, auth_id nulls first, issuer nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.completed, v.cancelled, u.sn, u.location_name,
+         coalesce(c.response_code, '') as code, c.rrn, c.auth_id, c.issuer, c.pan,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+d as (select max(pos_localtime_at)::date as d from payments),
+e as (select f.* from f, d where not mistap and ts::date = d.d and approved = false and code = 'CE')
+select id::varchar as payment_id, ts, sn, issuer, case when length(rrn) > 4 then '****' || right(rrn, 4) else rrn end as rrn, case when length(auth_id) > 4 then '****' || right(auth_id, 4) else auth_id end as auth_id,
+  case when length(pan) > 4 then '****' || right(pan, 4) else pan end as pan
+from e order by ts, payment_id

@@ -41,3 +41,12 @@ def test_matches_reference_sql_on_dirty_rows(name, spark):
     if not os.path.isdir(folder):
         pytest.skip("no dirty sample")
     _check(name, spark, folder)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql_on_larger_sample(name, spark, sample_dir):
+    """Reports with no rows on the small sample are compared on the larger one,
+    so that no comparison passes only because both sides are empty."""
+    if _duck(sample_dir).execute(QUERIES[name]).fetchall():
+        pytest.skip("compared on the small sample")
+    _check(name, spark, os.path.join(data_root(), "sf0.1"))
