@@ -1,0 +1,17 @@
+with p as (select * from payments qualify row_number() over (partition by id) = 1),
+c as (select * from payment_cashless qualify row_number() over (partition by payment_id order by rrn nulls last, response_code nulls first, pos_entry_mode nulls first, aid nulls first, pan nulls first) = 1),
+f as (
+  select p.id, p.approved, p.pos_localtime_at as ts,
+         coalesce(p.cash_amount, 0) as cash, coalesce(p.cashless_amount, 0) as cashless,
+         coalesce(p.cash_amount, 0) + coalesce(p.cashless_amount, 0) as amount,
+         v.organization_name as org, v.unit_id, v.product_id, v.product_name, v.cancelled,
+         u.sn, u.location_name, u.city, u.region, u.address,
+         coalesce(c.response_code, '') as code, c.response_code,
+         coalesce(c.pos_entry_mode = 'CONTACTLESS' and coalesce(c.aid, '') = '' and coalesce(c.pan, '') = '', false) as mistap
+  from p join vends v on v.id = p.vend_id join units u on u.id = v.unit_id
+  left join c on c.payment_id = p.id
+),
+s as (select max(snapshot_date) as d from ce_snapshots),
+g as (select org, count(*) as attempts, count(*) filter (where approved = false and code = 'CE') as ce
+  from f, s where not mistap and ts >= (s.d + 1)::timestamp group by org)
+select org, attempts, ce, 100.0 * ce / attempts as ce_pct from g where ce > 0
