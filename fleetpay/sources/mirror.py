@@ -35,6 +35,11 @@ CARD_COLUMNS = (
 # The columns needed to derive the response code and the mis-tap flag.
 CARD_BASIC = ("response_code", "pos_entry_mode", "aid", "pan")
 
+# (application id, table location) pairs whose footer schema was already
+# compared with the declared one: each input is checked once per application,
+# not once per report opened on it.
+_CHECKED: set[tuple[str, str]] = set()
+
 
 class Mirror:
     """The raw tables of one pinned input version."""
@@ -69,9 +74,11 @@ class Mirror:
                 raise KeyError(f"table {name} not available")
             declared = MIRROR_SCHEMAS[name]
             location = os.path.join(self.path, f"{name}.parquet")
-            if getattr(self, "_validate", True):
+            checked = (self.spark.sparkContext.applicationId, location)
+            if getattr(self, "_validate", True) and checked not in _CHECKED:
                 found = self.spark.read.parquet(location).schema
                 check_schema(name, found, declared)
+                _CHECKED.add(checked)
             self._tables[name] = self.spark.read.schema(declared).parquet(location)
         return self._tables[name]
 

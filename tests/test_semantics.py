@@ -1,12 +1,16 @@
 """Semantic traps of the payment model on hand-built rows."""
 
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpay.functions import columns as C
 from fleetpay.operators import kpi
 from fleetpay.plans import base as B
+from fleetpay.sources.mirror import Mirror
+from fleetpay.sources.schema import MIRROR_SCHEMAS, SchemaMismatch
 from tests.fixtures import card, mirror, pay
 
 
@@ -82,3 +86,16 @@ def test_code_class(spark):
     got = [r[0] for r in df.select(C.code_class()).collect()]
     assert got == ["connection_error", "timeout", "host_down", "host_down", "host_down", "no_answer", "no_funds",
                    "other_bank", "other_bank"]
+
+
+def test_schema_change_is_reported_once_opened(spark, scratch):
+    """A table whose stored type differs from the declared one raises on open;
+    a matching table opens and later opens skip the footer check."""
+    good = spark.createDataFrame([], MIRROR_SCHEMAS["orgs"])
+    good.write.parquet(os.path.join(scratch, "orgs.parquet"))
+    bad = good.withColumn("id", F.col("id").cast("string"))
+    bad.write.parquet(os.path.join(scratch, "vends.parquet"))
+    assert Mirror.read(spark, scratch).table("orgs").count() == 0
+    assert Mirror.read(spark, scratch).table("orgs").schema == MIRROR_SCHEMAS["orgs"]
+    with pytest.raises(SchemaMismatch):
+        Mirror.read(spark, scratch).table("vends")
