@@ -6,12 +6,17 @@ it, so every section reads the same rows and the big joins run once instead
 of once per section.  Each section is written as Parquet under the run folder
 while its rows are counted (``DataFrame.observe``); a failing section is
 recorded with its error and the run goes on.  The run returns the manifest.
+
+Sections are independent reads of the pinned star, so up to ``parallel`` of
+them are submitted as concurrent Spark jobs; the cluster runs their stages
+side by side instead of idling while one section finishes its last tasks.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -36,19 +41,25 @@ def pin_inputs(m: Mirror, name: str = "star") -> Mirror:
     return m
 
 
-def run_report(m: Mirror, sections: dict[str, Section], out: str, pin: bool = True) -> DataFrame:
-    """Evaluate ``sections`` in order on one pinned input; write each under ``out``."""
+def _write_section(m: Mirror, name: str, build: Section, out: str) -> tuple[str, int | None, str]:
+    try:
+        obs = Observation()
+        df = build(m)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(os.path.join(out, name))
+        return name, int(obs.get["rows"]), "ok"
+    except Exception as e:  # the section is reported as failed, the run goes on
+        return name, None, f"failed: {type(e).__name__}: {str(e)[:200]}"
+
+
+def run_report(m: Mirror, sections: dict[str, Section], out: str, pin: bool = True,
+               parallel: int = 4) -> DataFrame:
+    """Evaluate ``sections`` on one pinned input, up to ``parallel`` at a time;
+    write each under ``out``.  The manifest lists the sections in their order."""
     if pin:
         pin_inputs(m)
-    entries = []
-    for name, build in sections.items():
-        try:
-            obs = Observation()
-            df = build(m)
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(os.path.join(out, name))
-            entries.append((name, int(obs.get["rows"]), "ok"))
-        except Exception as e:  # the section is reported as failed, the run goes on
-            entries.append((name, None, f"failed: {type(e).__name__}: {str(e)[:200]}"))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_write_section, m, name, build, out) for name, build in sections.items()]
+        entries = [f.result() for f in futures]
     manifest = m.spark.createDataFrame(entries, MANIFEST)
     manifest.coalesce(1).write.mode("error").parquet(os.path.join(out, "manifest"))
     return m.spark.read.parquet(os.path.join(out, "manifest"))

@@ -18,10 +18,15 @@ def test_report_run_on_pinned_input_matches_direct_sections(spark, sample_dir, s
     suite = {"daily_trend": growth.daily_trend, "kpi_monthly": kpi.kpi_monthly,
              "fallen_terminals": growth.fallen_terminals}
     manifest = reports.run_report(Mirror.read(spark, sample_dir), suite, os.path.join(scratch, "run"))
-    assert {r.section: r.status for r in manifest.collect()} == {k: "ok" for k in suite}
+    rows = manifest.collect()
+    # Sections run concurrently, but the manifest keeps the suite's order.
+    assert [r.section for r in rows] == list(suite)
+    assert {r.section: r.status for r in rows} == {k: "ok" for k in suite}
+    counted = {r.section: r.rows for r in rows}
     for name, fn in suite.items():
         got = spark.read.parquet(os.path.join(scratch, "run", name)).collect()
         want = fn(Mirror.read(spark, sample_dir)).collect()
+        assert counted[name] == len(want)
         ok, why = same_rows([tuple(r) for r in got], [tuple(r) for r in want])
         assert ok, f"{name}: {why}"
 
