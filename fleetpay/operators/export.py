@@ -146,6 +146,9 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None,
               partition_by: str | None = None) -> int:
     """Write ``df`` as CSV with a header; returns the number of rows written."""
     obs = Observation()
+    if partition_by:
+        # Each task writes files of one partition value only.
+        df = df.hint("rebalance", partition_by)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     w = observed.write.mode("error").option("header", True)
     if compression:

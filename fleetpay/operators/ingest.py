@@ -98,8 +98,14 @@ def payment_fact(m: Mirror) -> DataFrame:
 
 
 def payment_fact_build(m: Mirror, out: str) -> DataFrame:
-    """Write the payment fact partitioned by event month and read it back."""
-    payment_fact(m).write.mode("error").partitionBy("month").parquet(out)
+    """Write the payment fact partitioned by event month and read it back.
+
+    The rows arrive hash-partitioned by vend id, so every task would hold
+    every month and write one small file per month.  The rebalance hint
+    shuffles by month and lets adaptive execution split a large month into
+    tasks of the advisory size: each task writes one month, and file sizes
+    stay even however the rows spread over the months."""
+    payment_fact(m).hint("rebalance", "month").write.mode("error").partitionBy("month").parquet(out)
     return m.spark.read.parquet(out).drop("month")
 
 
@@ -143,7 +149,8 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy("id_block").parquet(target)
+        # One id block per task (large blocks split by adaptive execution).
+        staged.hint("rebalance", "id_block").write.mode("overwrite").partitionBy("id_block").parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     mark = batch.agg(F.max("synced_at").alias("synced_at"), F.count(F.lit(1)).alias("rows"))
