@@ -138,3 +138,14 @@ def test_adhoc_sql_to_csv_binds_parameters(spark, sample_dir, scratch):
     assert rows == want
     back = spark.read.option("header", True).csv(os.path.join(scratch, "q"))
     assert back.columns == ["id"] and back.count() == want
+
+
+def test_payment_fact_build_keeps_every_row_one_month_per_file(spark, sample_dir, scratch):
+    m = Mirror.read(spark, sample_dir)
+    out = os.path.join(scratch, "fact")
+    got = ingest.payment_fact_build(m, out)
+    want = ingest.payment_fact(m).drop("month")
+    ok, why = same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
+    assert ok, why
+    months = [d for d in os.listdir(out) if d.startswith("month=")]
+    assert months and all(os.listdir(os.path.join(out, d)) for d in months)
