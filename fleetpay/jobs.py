@@ -1,8 +1,10 @@
 """Job entry points: every report as a function of ``(spark, path)``.
 
 ``path`` is the folder holding the mirror tables (``<path>/<table>.parquet``).
-Each job opens the tables with their declared schemas and returns the report
-DataFrame with the default parameters; call the functions in
+Each job opens the tables with their declared schemas, sizes the session's
+initial shuffle partitions to the stored size of the fact tables (see
+``fleetpay.session.tune``) and returns the report DataFrame with the default
+parameters; call the functions in
 ``fleetpay.operators`` directly to pass other parameters or a pinned mirror.
 Jobs that write (ingest, fact build, snapshots, exports, report runs) write
 under a new folder inside the session's ``spark.checkpoint.dir``.
@@ -20,14 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpay.operators import (export, fleet, growth, ingest, kpi, loss, mistap, org, outage, profile,
                                 published, reconcile)
 from fleetpay.plans import reports
+from fleetpay.session import tune
 from fleetpay.sources.mirror import Mirror, checkpoint_dir
 from fleetpay.streaming import ingest as streaming
 
 
+def open_mirror(spark: SparkSession, path: str) -> Mirror:
+    """Open the mirror at ``path`` and size the session's shuffles for its fact tables."""
+    m = Mirror.read(spark, path)
+    tune(spark, m.input_bytes())
+    return m
+
+
 def _job(op: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     @functools.wraps(op)
     def run(spark: SparkSession, path: str) -> DataFrame:
-        return op(Mirror.read(spark, path))
+        return op(open_mirror(spark, path))
     return run
 
 
@@ -208,17 +218,17 @@ approx_active_terminals_daily = _job(published.approx_active_terminals_daily)
 
 def mirror_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Load the raw mirror into clean tables and return the load report."""
-    return ingest.mirror_ingest(Mirror.read(spark, path), run_folder(spark, "clean"))
+    return ingest.mirror_ingest(open_mirror(spark, path), run_folder(spark, "clean"))
 
 
 def payment_fact_build(spark: SparkSession, path: str) -> DataFrame:
     """Write the month-partitioned payment fact and return it as written."""
-    return ingest.payment_fact_build(Mirror.read(spark, path), run_folder(spark, "payment-fact"))
+    return ingest.payment_fact_build(open_mirror(spark, path), run_folder(spark, "payment-fact"))
 
 
 def payments_upsert_sync(spark: SparkSession, path: str) -> DataFrame:
     """Merge the payments into a clean table by id in monthly sync batches."""
-    return ingest.payments_upsert_sync(Mirror.read(spark, path), run_folder(spark, "payments-clean"))
+    return ingest.payments_upsert_sync(open_mirror(spark, path), run_folder(spark, "payments-clean"))
 
 
 def payments_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
@@ -234,7 +244,7 @@ def payments_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
 def ce_stream_hourly(spark: SparkSession, path: str) -> DataFrame:
     """Stream hourly attempts and CE per terminal; return the result table."""
     out = run_folder(spark, "ce-hourly")
-    m = Mirror.read(spark, path)
+    m = open_mirror(spark, path)
     q = streaming.ce_hourly_stream(m, path, os.path.join(out, "table"), os.path.join(out, "checkpoint"),
                                    pattern="payments.parquet")
     q.awaitTermination()
@@ -243,12 +253,12 @@ def ce_stream_hourly(spark: SparkSession, path: str) -> DataFrame:
 
 def ce_snapshot_capture(spark: SparkSession, path: str) -> DataFrame:
     """Append today's CE counts to a snapshot table partitioned by date."""
-    return reconcile.capture(Mirror.read(spark, path), run_folder(spark, "ce-snapshots"))
+    return reconcile.capture(open_mirror(spark, path), run_folder(spark, "ce-snapshots"))
 
 
 def export_raw_quarterly(spark: SparkSession, path: str) -> DataFrame:
     """Write the raw archive and quarter files; return the exported rows."""
-    m = Mirror.read(spark, path)
+    m = open_mirror(spark, path)
     out = run_folder(spark, "export-raw")
     entries = export.write_raw_quarterly(m, out)
     m.spark.createDataFrame(entries, export.MANIFEST).coalesce(1).write.option("header", True).csv(
@@ -258,37 +268,37 @@ def export_raw_quarterly(spark: SparkSession, path: str) -> DataFrame:
 
 def export_bundle_run(spark: SparkSession, path: str) -> DataFrame:
     """Write the full CSV export and return its manifest."""
-    return export.export_bundle(Mirror.read(spark, path), run_folder(spark, "export"))
+    return export.export_bundle(open_mirror(spark, path), run_folder(spark, "export"))
 
 
 def growth_report_run(spark: SparkSession, path: str) -> DataFrame:
-    return reports.run_report(Mirror.read(spark, path), reports.GROWTH, run_folder(spark, "growth-report"))
+    return reports.run_report(open_mirror(spark, path), reports.GROWTH, run_folder(spark, "growth-report"))
 
 
 def kpi_report_run(spark: SparkSession, path: str) -> DataFrame:
-    return reports.run_report(Mirror.read(spark, path), reports.KPI, run_folder(spark, "kpi-report"))
+    return reports.run_report(open_mirror(spark, path), reports.KPI, run_folder(spark, "kpi-report"))
 
 
 def org_report_run(spark: SparkSession, path: str) -> DataFrame:
-    return reports.run_report(Mirror.read(spark, path), reports.org_sections(), run_folder(spark, "org-report"))
+    return reports.run_report(open_mirror(spark, path), reports.org_sections(), run_folder(spark, "org-report"))
 
 
 def drilldown_report_run(spark: SparkSession, path: str) -> DataFrame:
-    return reports.run_report(Mirror.read(spark, path), reports.DRILLDOWN, run_folder(spark, "drilldown-report"))
+    return reports.run_report(open_mirror(spark, path), reports.DRILLDOWN, run_folder(spark, "drilldown-report"))
 
 
 def ce_day_report_run(spark: SparkSession, path: str) -> DataFrame:
-    return reports.run_report(Mirror.read(spark, path), reports.ce_day_sections(), run_folder(spark, "ce-day-report"))
+    return reports.run_report(open_mirror(spark, path), reports.ce_day_sections(), run_folder(spark, "ce-day-report"))
 
 
 def reconcile_report_run(spark: SparkSession, path: str) -> DataFrame:
-    return reports.run_report(Mirror.read(spark, path), reports.RECONCILE, run_folder(spark, "reconcile-report"))
+    return reports.run_report(open_mirror(spark, path), reports.RECONCILE, run_folder(spark, "reconcile-report"))
 
 
 def venue_report_run(spark: SparkSession, path: str) -> DataFrame:
-    return reports.run_report(Mirror.read(spark, path), reports.venue_sections(), run_folder(spark, "venue-report"))
+    return reports.run_report(open_mirror(spark, path), reports.venue_sections(), run_folder(spark, "venue-report"))
 
 
 def table_profile_run(spark: SparkSession, path: str) -> DataFrame:
-    return reports.run_report(Mirror.read(spark, path), reports.TABLE_PROFILE, run_folder(spark, "table-profile"),
+    return reports.run_report(open_mirror(spark, path), reports.TABLE_PROFILE, run_folder(spark, "table-profile"),
                               pin=False)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
+from fleetpay.sources.files import data_bytes
 from fleetpay.sources.mirror import Mirror
 
 
@@ -135,13 +136,6 @@ def export_module_details(m: Mirror) -> DataFrame:
 # ---------------------------------------------------------------- writing
 
 
-def output_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the data files under ``path`` (hidden and marker files excluded)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    files = files.filter(~F.regexp_extract("path", r"([^/]+)$", 1).rlike(r"^[._]"))
-    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
-
-
 def write_csv(df: DataFrame, path: str, compression: str | None = None,
               partition_by: str | None = None) -> int:
     """Write ``df`` as CSV with a header; returns the number of rows written."""
@@ -179,7 +173,7 @@ def write_raw_quarterly(m: Mirror, out: str) -> list[tuple[str, int, int, str]]:
     results = []
     archive = os.path.join(out, "raw_all")
     rows = write_csv(raw, archive, compression="gzip")
-    results.append(("raw_all", rows, output_bytes(m.spark, archive), "ok"))
+    results.append(("raw_all", rows, data_bytes(m.spark, archive), "ok"))
     q = b.filter(F.col("ts_raw").isNotNull()).select(
         F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts"), "sn", "org",
         F.col("approved").cast("int").alias("approved"), "amount", "cash", "cashless",
@@ -187,7 +181,7 @@ def write_raw_quarterly(m: Mirror, out: str) -> list[tuple[str, int, int, str]]:
         quarter().alias("quarter"))
     folder = os.path.join(out, "raw_quarters")
     rows = write_csv(q, folder, partition_by="quarter")
-    results.append(("raw_quarters", rows, output_bytes(m.spark, folder), "ok"))
+    results.append(("raw_quarters", rows, data_bytes(m.spark, folder), "ok"))
     return results
 
 
@@ -221,7 +215,7 @@ def export_bundle(m: Mirror, out: str, datasets: dict[str, Callable[[Mirror], Da
         path = os.path.join(out, name)
         try:
             rows = write_csv(build(m), path)
-            entries.append((name, rows, output_bytes(m.spark, path), "ok"))
+            entries.append((name, rows, data_bytes(m.spark, path), "ok"))
         except Exception as e:
             entries.append((name, None, None, f"failed: {type(e).__name__}"))
     manifest = m.spark.createDataFrame(entries, MANIFEST)

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpay.sources.files import data_bytes
 from fleetpay.sources.schema import MIRROR_SCHEMAS, check_schema
 
 # Card-detail columns a job may ask for, besides the key.
@@ -35,6 +36,12 @@ CARD_COLUMNS = (
 # The columns needed to derive the response code and the mis-tap flag.
 CARD_BASIC = ("response_code", "pos_entry_mode", "aid", "pan")
 
+# The tables the payment star joins: their size drives every large shuffle.
+FACT_TABLES = ("payments", "payment_cashless", "vends")
+
+# Measured fact bytes per (application id, mirror folder).
+_SIZES: dict[tuple[str, str], int] = {}
+
 # (application id, table location) pairs whose footer schema was already
 # compared with the declared one: each input is checked once per application,
 # not once per report opened on it.
@@ -82,6 +89,15 @@ class Mirror:
             self._tables[name] = self.spark.read.schema(declared).parquet(location)
         return self._tables[name]
 
+    def input_bytes(self) -> int:
+        """Stored size of the fact tables, measured once per application."""
+        if self.path is None:
+            return 0
+        key = (self.spark.sparkContext.applicationId, self.path)
+        if key not in _SIZES:
+            _SIZES[key] = data_bytes(self.spark, [os.path.join(self.path, f"{n}.parquet") for n in FACT_TABLES])
+        return _SIZES[key]
+
     @property
     def payments(self) -> DataFrame:
         return self.table("payments")

@@ -6,6 +6,7 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetpay import jobs, session
 from fleetpay.operators import growth, ingest, kpi, reconcile
 from fleetpay.plans import reports
 from fleetpay.sources.mirror import Mirror
@@ -149,3 +150,26 @@ def test_payment_fact_build_keeps_every_row_one_month_per_file(spark, sample_dir
     assert ok, why
     months = [d for d in os.listdir(out) if d.startswith("month=")]
     assert months and all(os.listdir(os.path.join(out, d)) for d in months)
+
+
+def test_initial_partitions_follow_input_size_within_bounds():
+    gib = 1024 ** 3
+    assert session.initial_partitions(0, 8) == 8
+    assert session.initial_partitions(3 * gib, 8) == 8
+    assert session.initial_partitions(10 * gib, 8) == 20
+    assert session.initial_partitions(10 * gib + 1, 8) == 21
+    assert session.initial_partitions(100 * 1024 ** 4, 200) == session.MAX_INITIAL_PARTITIONS
+
+
+def test_jobs_measure_fact_bytes_and_size_shuffles(spark, sample_dir):
+    want = 0
+    for name in ("payments", "payment_cashless", "vends"):
+        root = os.path.join(sample_dir, f"{name}.parquet")
+        files = [root] if os.path.isfile(root) else [
+            os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if not f.startswith((".", "_"))]
+        want += sum(os.path.getsize(f) for f in files)
+    m = jobs.open_mirror(spark, sample_dir)
+    assert m.input_bytes() == want > 0
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    got = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+    assert got == session.initial_partitions(want, floor)
