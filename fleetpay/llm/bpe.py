@@ -207,9 +207,9 @@ def read_spec(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode(docs: DataFrame, spec: str, with_tokens: bool = False) -> DataFrame:
+def encode(docs: DataFrame, spec: str, also: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for every row of
-    ``docs``; ``with_tokens`` adds ``ids`` and ``decoded`` themselves.
+    ``docs``; ``also`` may name ``ids`` and ``decoded`` to return them too.
 
     ``spec`` is the text of the tokenizer file (``read_spec``).  Whole texts
     are encoded; null and empty texts have no tokens.  Repeated rows give
@@ -223,12 +223,12 @@ def encode(docs: DataFrame, spec: str, with_tokens: bool = False) -> DataFrame:
         for batch in batches:
             rows = []
             for ids, decoded in tokenizer.encode_batch(list(batch["text"])):
-                row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-                rows.append((*row, np.frombuffer(ids, "<u4").astype(np.int64), decoded) if with_tokens else row)
-            names = ["n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"][:5 if with_tokens else 3]
-            out = pd.DataFrame(rows, columns=names)
+                row = [len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()]
+                rows.append(row + [np.frombuffer(ids, "<i4") if k == "ids" else decoded for k in also])
+            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", *also])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
+    kinds = {"ids": "array<int>", "decoded": "string"}
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInPandas(run, schema + (", ids array<bigint>, decoded string" if with_tokens else ""))
+    return docs.select("doc_id", "text").mapInPandas(run, schema + "".join(f", {k} {kinds[k]}" for k in also))

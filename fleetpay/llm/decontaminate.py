@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from fleetpay.llm.words import ngram_hashes, word_hashes
@@ -113,31 +114,37 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, at_least: float
     return result
 
 
+def _best_alignments(text: str | None, words: list[np.ndarray], seeds: np.ndarray, item: np.ndarray,
+                     place: np.ndarray) -> dict[int, tuple[float, int, int]]:
+    """For each item whose seeds occur in the text, its best alignment."""
+    own = word_hashes(text)
+    grams = ngram_hashes(own, SEED_WORDS)
+    lo, hi = np.searchsorted(seeds, grams), np.searchsorted(seeds, grams, side="right")
+    found: dict[int, tuple] = {}
+    tried: dict[int, tuple] = {}
+    for at in np.flatnonzero(hi > lo).tolist():
+        for k in range(lo[at], hi[at]):
+            which = item[k]
+            n, begin = words[which].size, at - int(place[k])
+            # An earlier seed's window may hold all of this one's passage.
+            if which in tried and tried[which][0] <= begin and begin + n <= tried[which][1]:
+                continue
+            low, high = max(0, begin - n // 2), begin + n + n // 2
+            tried[which] = (low, high)
+            score, first, last = align(words[which], own[low:high])
+            if score > found.get(which, (0,))[0]:
+                found[which] = (score, low + first, low + last)
+    return found
+
+
 def _matches(docs: DataFrame, ids: list, words: list[np.ndarray], at_least: float, schema: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((ids, words, *_rare_seeds(words, docs)))
+    shared = docs.sparkSession.sparkContext.broadcast((words, *_rare_seeds(words, docs)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, words, seeds, item, place = shared.value
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                own = word_hashes(text)
-                grams = ngram_hashes(own, SEED_WORDS)
-                lo, hi = np.searchsorted(seeds, grams), np.searchsorted(seeds, grams, side="right")
-                found: dict[int, tuple] = {}
-                tried: dict[int, tuple] = {}
-                for at in np.flatnonzero(hi > lo).tolist():
-                    for k in range(lo[at], hi[at]):
-                        which = item[k]
-                        n, begin = words[which].size, at - int(place[k])
-                        # An earlier seed's window may hold all of this one's passage.
-                        if which in tried and tried[which][0] <= begin and begin + n <= tried[which][1]:
-                            continue
-                        low, high = max(0, begin - n // 2), begin + n + n // 2
-                        tried[which] = (low, high)
-                        score, first, last = align(words[which], own[low:high])
-                        if score > found.get(which, (0,))[0]:
-                            found[which] = (score, low + first, low + last)
+                found = _best_alignments(text, *shared.value)
                 rows += [(doc, ids[k], *f) for k, f in sorted(found.items()) if f[0] >= at_least]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "last_word"]).astype(
                 {"doc_id": "Int64", "item_id": "Int64"})
@@ -146,7 +153,18 @@ def _matches(docs: DataFrame, ids: list, words: list[np.ndarray], at_least: floa
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, at_least: float = 0.6) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; rows
-    without an id stay."""
-    bad = contaminated_passages(docs, benchmark, at_least).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(bad, docs["doc_id"] == F.col("_found"), "left_anti")
+    """The rows of ``docs``, unchanged, that hold no benchmark item."""
+    for _, words in _blocks(benchmark):
+        docs = _clean(docs, words, at_least)
+    return docs
+
+
+def _clean(docs: DataFrame, words: list[np.ndarray], at_least: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast((words, *_rare_seeds(words, docs)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (_best_alignments(text, *shared.value) for text in batch.column("text").to_pylist())
+            yield batch.filter(pa.array([all(f[0] < at_least for f in x.values()) for x in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -239,7 +239,9 @@ def one_of_each_class(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     found = _classes(docs, n, percent).where("doc_id is not null and n_shingles > 0").groupBy("doc_id", "text_key").agg(
         F.max(F.col("component_id") < F.col("doc_id")).alias("_later"), F.count("*").alias("_copies"))
     marks = found.where("_later or _copies > 1").withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    marked = docs.join(marks, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left").where(
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    marked = whole.join(marks, (F.col("doc_id") == F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").where(
         "_later is null or not _later")
-    once = marked.where("_copies is null").unionByName(marked.where("_copies > 1").dropDuplicates(["_id", "_key"]))
-    return once.select(*docs.columns)
+    once = marked.where("_copies is null or _copies = 1").unionByName(
+        marked.where("_copies > 1").dropDuplicates(["_id", "_key"]))
+    return once.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetpay.llm.words import mix, word_hashes
@@ -106,6 +107,23 @@ def fit(sample: pd.DataFrame, steps: int = 400, rate: float = 0.02) -> Attention
     return AttentionModel(mean, spread, tuple(w))
 
 
+def _judged(model: AttentionModel, text: str | None) -> tuple[float, int, float]:
+    """Score of a text, the passage that weighed most, and its attention."""
+    x = np.clip((passages(text) - model.mean) / model.spread, -8, 8)
+    *_, weight, _, p = _forward(x, np.zeros(len(x), np.int64), 1, model.weights)
+    return float(p[0]), int(weight.argmax()), float(weight.max())
+
+
+def without_poor(docs: DataFrame, model: AttentionModel, at_least: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores ``at_least``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            yield batch.filter(pa.array([_judged(model, t)[0] >= at_least for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """``doc_id, score, passage, attention`` for every row of ``docs``: the
     probability of good quality, and the passage (of 50 words, from 0) that
@@ -117,11 +135,7 @@ def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                x = np.clip((passages(text) - model.mean) / model.spread, -8, 8)
-                *_, weight, _, p = _forward(x, np.zeros(len(x), np.int64), 1, model.weights)
-                rows.append((float(p[0]), int(weight.argmax()), float(weight.max())))
+            rows = [_judged(model, text) for text in batch["text"]]
             yield pd.DataFrame(rows, columns=["score", "passage", "attention"]).assign(doc_id=batch["doc_id"].to_numpy())[
                 ["doc_id", "score", "passage", "attention"]]
 
