@@ -9,6 +9,8 @@ copies removed, and the single card-detail row chosen for each payment.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 from collections.abc import Iterable
 
@@ -192,11 +194,15 @@ class Mirror:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: jobs must not fall back to a machine-local folder.
+    Where it is unset, a local session gets a temporary folder.  A cluster
+    session raises instead, as its executors would not see such a folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for pinned inputs")
+        if not re.match(r"local(\[[^,\]]*(,\d+)?\])?$", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for pinned inputs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetpay-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder
