@@ -36,6 +36,7 @@ BANDS, BAND_ROWS = 36, 4
 GROUP_DOCS = 256
 GROUP_NGRAMS = 2_000_000
 PIVOTS = 16
+BITMAP_WORDS = 1 << 19
 _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64))
 
 
@@ -145,8 +146,15 @@ def _outer_links(n: int, percent: int):
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` with the text of each class's representative document."""
-    keyed = docs.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "text")
+    """``wanted`` with the text of each class's representative document.
+
+    A bitmap of bounded size, with a bit for the hash of every wanted document,
+    keeps most other texts out of the shuffle."""
+    place = F.xxhash64("doc_id", "text_key")
+    word, bit = F.pmod(place, F.lit(BITMAP_WORDS)).alias("word"), F.expr("shiftleft(1L, cast(shiftright(xxhash64(doc_id, text_key), 40) & 63 as int))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    near = docs.select("*", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    keyed = near.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "text")
     w = wanted.withColumnsRenamed({"doc_id": "rep_id", "text_key": "rep_key"})
     return keyed.join(w, F.col("d").eqNullSafe(F.col("rep_id")) & (F.col("k") == F.col("rep_key"))).drop(
         "d", "k", "rep_id", "rep_key")
@@ -178,13 +186,14 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
         _signatures(n), "doc_id bigint, text_key bigint, n_shingles bigint, node bigint, bands array<bigint>"),
         "signatures")
 
-    bands = signed.where("node is not null").select("node", F.explode("bands").alias("band")).distinct()
-    leads = bands.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1")
+    bands = signed.where("node is not null").select("node", F.explode("bands").alias("band"))
+    leads = stored(bands.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where(
+        "lead < last").select("band", "lead"), "bands")
     edges = bands.join(leads, "band").select(F.col("node").alias("u"), F.col("lead").alias("v")).where("u <> v")
     families = components(edges.distinct())
 
     classes = signed.where("node is not null").groupBy("node", "n_shingles").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("rep"))
+        F.min(F.struct("doc_id", "text_key")).alias("rep"), F.min("doc_id").alias("least"))
     members = classes.join(families, "node").select(
         "node", F.col("component").alias("family"), "n_shingles", "rep.doc_id", "rep.text_key")
     sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams")).select(
@@ -223,7 +232,7 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
             "u", F.coalesce("component", "v").alias("v"))
 
     rooted = classes.join(resolved.withColumnRenamed("u", "node"), "node", "left").select(
-        "node", F.coalesce("v", "node").alias("root"), F.col("rep.doc_id").alias("least"))
+        "node", F.coalesce("v", "node").alias("root"), "least")
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     labels = rooted.join(named, "root").select("node", "component_id")
     found = signed.select("doc_id", "text_key", "n_shingles", "node")
