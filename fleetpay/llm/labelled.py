@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 3_000
 SAMPLE_CHARS = 20_000
 
 

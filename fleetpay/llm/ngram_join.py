@@ -36,7 +36,7 @@ BANDS, BAND_ROWS = 36, 4
 GROUP_DOCS = 256
 GROUP_NGRAMS = 2_000_000
 PIVOTS = 16
-BITMAP_WORDS = 1 << 19
+BITMAP_WORDS = 1 << 17
 _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64))
 
 
@@ -210,12 +210,12 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
     resolved = links.groupBy("u").agg(F.min("v").alias("v"))
     if not several.isEmpty():
         first = components(links.join(several.select(F.col("node").alias("u")), "u", "left_semi").select("u", "v"))
-        parts = several.join(first, "node")
+        parts = stored(several.join(first, "node"), "parts")
         counted = parts.groupBy("family", "component").count()
         main = counted.groupBy("family").agg(F.max(F.struct("count", "component")).alias("m")).select(
             "family", F.col("m.component").alias("main"))
-        apart = parts.join(main, "family").where("component <> main").select(
-            "family", "node", "component", "doc_id", "text_key", "groups")
+        apart = stored(parts.join(main, "family").where("component <> main").select(
+            "family", "node", "component", "doc_id", "text_key", "groups"), "apart")
         blocks = apart.groupBy("family").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("blocks"))
         asking = apart.join(blocks, "family").select(
             "family", "node", F.col("component").alias("part"), "doc_id", "text_key",
@@ -225,8 +225,9 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
             "family", "node", F.col("component").alias("part"), "doc_id", "text_key",
             F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), "group",
             F.lit(False).alias("query"))
-        more = _texts(docs, asking.unionByName(asked)).groupBy("family", "group", "block").applyInPandas(
-            _outer_links(n, percent), "u bigint, v bigint")
+        meeting = stored(asking.unionByName(asked), "meeting")
+        more = stored(_texts(docs, meeting).groupBy("family", "group", "block").applyInPandas(
+            _outer_links(n, percent), "u bigint, v bigint"), "outer-links")
         joined = components(first.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more))
         resolved = resolved.join(joined.withColumnRenamed("node", "u"), "u", "left").select(
             "u", F.coalesce("component", "v").alias("v"))

@@ -36,6 +36,7 @@ def _sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of each word's beginnings, the sentence of each word, and the
     byte offsets at which sentences start (and the text ends)."""
     raw, starts, hashes = word_beginnings(text, BEGINNINGS)
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
     ends = np.flatnonzero(_END[raw]) + 1
     bounds = np.unique(np.concatenate(([0], ends, [raw.size])))
     return hashes, np.searchsorted(bounds, starts, side="right") - 1, bounds
@@ -51,7 +52,7 @@ def _sentence_scores(model: SentenceModel, hashes: np.ndarray, sentence: np.ndar
 def fit(sample: pd.DataFrame, steps: int = 300, rate: float = 0.1, ridge: float = 1e-4) -> SentenceModel:
     """Fit the sentence model to ``text, y`` by gradient steps on the noisy-or
     likelihood.  A sample without both labels gives a model that scores low."""
-    blank = SentenceModel(np.zeros(1, np.uint64), np.zeros(1), -12.0)
+    blank = SentenceModel(np.zeros(1, np.uint32), np.zeros(1), -12.0)
     if sample.empty or sample["y"].nunique() < 2:
         return blank
     hashes, doc, sentence, owner = [], [], [], []
@@ -60,17 +61,18 @@ def fit(sample: pd.DataFrame, steps: int = 300, rate: float = 0.1, ridge: float
         if not s.size:
             continue
         used, s = np.unique(s, return_inverse=True)
-        sentence.append(np.repeat(s + len(owner), len(BEGINNINGS)))
+        sentence.append(np.repeat((s + len(owner)).astype(np.int32), len(BEGINNINGS)))
         owner.extend([k] * used.size)
         hashes.append(h.ravel())
-        doc.append(np.full(h.size, k))
+        doc.append(np.full(h.size, k, np.int32))
     if not hashes:
         return blank
     hashes, doc, sentence, owner = np.concatenate(hashes), np.concatenate(doc), np.concatenate(sentence), np.array(owner)
     y = sample["y"].to_numpy(float)
     # Features seen in at least 3 documents of the sample, and seen more often under one label than the other.
     features, column = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(column.astype(np.int64) * len(y) + doc)
+    pairs = np.unique(column * len(y) + doc)
+    del hashes, doc
     seen, toxic = pairs // len(y), y[pairs % len(y)]
     one, all_ = np.bincount(seen, toxic, features.size), np.bincount(seen, minlength=features.size)
     lean = np.abs(np.log((one + 0.5) / (y.sum() + 1)) - np.log((all_ - one + 0.5) / ((1 - y).sum() + 1)))
