@@ -1,18 +1,20 @@
 """Job entry points: every report as a function of ``(spark, path)``.
 
 ``path`` is the folder holding the mirror tables (``<path>/<table>.parquet``).
-Each job opens the tables with their declared schemas, sizes the session's
-initial shuffle partitions to the stored size of the fact tables (see
-``fleetpay.session.tune``) and returns the report DataFrame with the default
+Each job opens the tables with their declared schemas and returns the report
+DataFrame with the default
 parameters; call the functions in
 ``fleetpay.operators`` directly to pass other parameters or a pinned mirror.
 Jobs that write (ingest, fact build, snapshots, exports, report runs) write
-under a new folder inside the session's ``spark.checkpoint.dir``.
+under a new folder inside the session's ``spark.checkpoint.dir``.  Jobs that
+continue earlier work (upsert, streams, snapshot store) keep a fixed folder
+there for each input.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 import uuid
 from collections.abc import Callable
@@ -28,10 +30,8 @@ from fleetpay.streaming import ingest as streaming
 
 
 def open_mirror(spark: SparkSession, path: str) -> Mirror:
-    """Open the mirror at ``path`` and size the session's shuffles for its fact tables."""
-    m = Mirror.read(spark, path)
-    tune(spark, m.input_bytes())
-    return m
+    """Open the mirror at ``path`` with the session settings the reports rely on."""
+    return Mirror.read(tune(spark), path)
 
 
 def _job(op: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -45,6 +45,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's output under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
+
+def state_folder(spark: SparkSession, name: str, path: str) -> str:
+    """The folder in which a job keeps its state for the input ``path`` between runs."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{hashlib.sha256(path.encode()).hexdigest()[:16]}")
+
+
 # kpi
 kpi_summary = _job(kpi.kpi_summary)
 data_bounds = _job(kpi.data_bounds)
@@ -101,6 +107,7 @@ tech_weekly = _job(loss.tech_weekly)
 empty_code_signature = _job(loss.empty_code_signature)
 decline_excl_org = _job(loss.decline_excl_org)
 empty_code_share = _job(loss.empty_code_share)
+empty_code_total = _job(loss.empty_code_total)
 empty_code_by_org = _job(loss.empty_code_by_org)
 launch_cohort_any = _job(loss.launch_cohort_any)
 revenue_per_unit_monthly = _job(loss.revenue_per_unit_monthly)
@@ -175,8 +182,6 @@ tap_peak_days = _job(mistap.tap_peak_days)
 taps_per_terminal_day = _job(mistap.taps_per_terminal_day)
 
 # export
-export_daily = _job(export.export_daily)
-export_units = _job(export.export_units)
 export_unit_month = _job(export.export_unit_month)
 export_org_month = _job(export.export_org_month)
 export_declines = _job(export.export_declines)
@@ -187,8 +192,6 @@ export_module_details = _job(export.export_module_details)
 
 # profile
 profile_rowcount = _job(profile.profile_rowcount)
-column_roles = _job(profile.column_roles)
-table_role_score = _job(profile.table_role_score)
 profile_time_range = _job(profile.profile_time_range)
 profile_value_counts = _job(profile.profile_value_counts)
 profile_monthly_sum = _job(profile.profile_monthly_sum)
@@ -228,42 +231,57 @@ def payment_fact_build(spark: SparkSession, path: str) -> DataFrame:
 
 def payments_upsert_sync(spark: SparkSession, path: str) -> DataFrame:
     """Merge the payments into a clean table by id in monthly sync batches."""
-    return ingest.payments_upsert_sync(open_mirror(spark, path), run_folder(spark, "payments-clean"))
+    return ingest.payments_upsert_sync(open_mirror(spark, path), state_folder(spark, "payments-clean", path))
 
 
 def payments_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Stream the payments into a de-duplicated table; return the table once
     the available input is consumed."""
-    out = run_folder(spark, "payments-stream")
-    q = streaming.payments_stream(spark, path, os.path.join(out, "table"), os.path.join(out, "checkpoint"),
-                                  pattern="payments.parquet")
+    out = state_folder(spark, "payments-stream", path)
+    q = streaming.payments_stream(spark, os.path.join(path, "payments.parquet"), os.path.join(out, "table"),
+                                  os.path.join(out, "checkpoint"))
     q.awaitTermination()
     return spark.read.schema(ingest.PAYMENTS).parquet(os.path.join(out, "table"))
 
 
 def ce_stream_hourly(spark: SparkSession, path: str) -> DataFrame:
     """Stream hourly attempts and CE per terminal; return the result table."""
-    out = run_folder(spark, "ce-hourly")
+    out = state_folder(spark, "ce-hourly", path)
     m = open_mirror(spark, path)
-    q = streaming.ce_hourly_stream(m, path, os.path.join(out, "table"), os.path.join(out, "checkpoint"),
-                                   pattern="payments.parquet")
+    q = streaming.ce_hourly_stream(m, os.path.join(path, "payments.parquet"), os.path.join(out, "table"),
+                                   os.path.join(out, "checkpoint"))
     q.awaitTermination()
     return streaming.read_hourly(spark, os.path.join(out, "table"))
 
 
 def ce_snapshot_capture(spark: SparkSession, path: str) -> DataFrame:
     """Append today's CE counts to a snapshot table partitioned by date."""
-    return reconcile.capture(open_mirror(spark, path), run_folder(spark, "ce-snapshots"))
+    return reconcile.capture(open_mirror(spark, path), state_folder(spark, "ce-snapshots", path))
 
 
 def export_raw_quarterly(spark: SparkSession, path: str) -> DataFrame:
     """Write the raw archive and quarter files; return the exported rows."""
     m = open_mirror(spark, path)
     out = run_folder(spark, "export-raw")
-    entries = export.write_raw_quarterly(m, out)
-    m.spark.createDataFrame(entries, export.MANIFEST).coalesce(1).write.option("header", True).csv(
-        os.path.join(out, "manifest"))
-    return export.export_raw(m)
+    raw = m.pin(export.export_raw(m), "raw-export")
+    export.write_manifest(m, export.write_raw_quarterly(m, raw, out), out)
+    return raw
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df``, written as CSV with a header under a new folder."""
+    export.write_csv(df, run_folder(spark, name))
+    return df
+
+
+def export_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Write the daily totals as CSV and return them."""
+    return _written(spark, export.export_daily(open_mirror(spark, path)), "export-daily")
+
+
+def export_units(spark: SparkSession, path: str) -> DataFrame:
+    """Write the units with their payment totals as CSV and return them."""
+    return _written(spark, export.export_units(open_mirror(spark, path)), "export-units")
 
 
 def export_bundle_run(spark: SparkSession, path: str) -> DataFrame:

@@ -161,28 +161,25 @@ def sql_to_csv(m: Mirror, query: str, path: str, args: dict | None = None) -> in
     return write_csv(m.spark.sql(query, args=args or {}), path)
 
 
-def quarter(ts: str = "ts_raw"):
-    """Calendar quarter label yyyyqN."""
-    return F.concat(F.year(ts).cast("string"), F.lit("q"), F.quarter(ts).cast("string"))
-
-
-def write_raw_quarterly(m: Mirror, out: str) -> list[tuple[str, int, int, str]]:
-    """The raw archive (gzip, whole period) and one folder per quarter."""
-    b = _base(m).withColumn("ts_raw", F.col("ts"))
-    raw = export_raw(m)
-    results = []
-    archive = os.path.join(out, "raw_all")
-    rows = write_csv(raw, archive, compression="gzip")
-    results.append(("raw_all", rows, data_bytes(m.spark, archive), "ok"))
-    q = b.filter(F.col("ts_raw").isNotNull()).select(
-        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts"), "sn", "org",
-        F.col("approved").cast("int").alias("approved"), "amount", "cash", "cashless",
-        C.pay_type_export().alias("pay_type"), "code", C.tech_code().cast("int").alias("is_tech"),
-        quarter().alias("quarter"))
-    folder = os.path.join(out, "raw_quarters")
-    rows = write_csv(q, folder, partition_by="quarter")
-    results.append(("raw_quarters", rows, data_bytes(m.spark, folder), "ok"))
-    return results
+Entry = tuple[str, int | None, int | None, str]
+
+
+def write_entry(m: Mirror, name: str, build: Callable[[], DataFrame], path: str, compression: str | None = None) -> Entry:
+    """Write one output and return its manifest entry; a failure becomes its status."""
+    try:
+        rows = write_csv(build(), path, compression)
+        return name, rows, data_bytes(m.spark, path), "ok"
+    except Exception as e:  # listed as failed; the other outputs still run
+        return name, None, None, f"failed: {type(e).__name__}"
+
+
+def write_raw_quarterly(m: Mirror, raw: DataFrame, out: str) -> list[Entry]:
+    """The archive of ``raw`` (gzip, whole period) and a folder for each calendar
+    quarter, named yyyyqN."""
+    label = F.concat(F.year("ts"), F.lit("q"), F.quarter("ts"))
+    quarters = sorted(r[0] for r in raw.filter(F.col("ts").isNotNull()).select(label).distinct().collect())
+    return [write_entry(m, "raw_all", lambda: raw, os.path.join(out, "raw_all"), "gzip")] + [
+        write_entry(m, q, lambda q=q: raw.filter(label == q), os.path.join(out, q)) for q in quarters]
 
 
 DATASETS: dict[str, Callable[[Mirror], DataFrame]] = {
@@ -203,21 +200,19 @@ MANIFEST = T.StructType([
 ])
 
 
-def export_bundle(m: Mirror, out: str, datasets: dict[str, Callable[[Mirror], DataFrame]] | None = None) -> DataFrame:
-    """Write the raw archive, the quarters and every dataset under ``out``;
-    return (and write) the manifest of rows, bytes and status per output."""
-    entries: list[tuple[str, int | None, int | None, str]] = []
-    try:
-        entries.extend(write_raw_quarterly(m, out))
-    except Exception as e:  # a failed dataset is reported, the others still run
-        entries.append(("raw", None, None, f"failed: {type(e).__name__}"))
-    for name, build in (datasets or DATASETS).items():
-        path = os.path.join(out, name)
-        try:
-            rows = write_csv(build(m), path)
-            entries.append((name, rows, data_bytes(m.spark, path), "ok"))
-        except Exception as e:
-            entries.append((name, None, None, f"failed: {type(e).__name__}"))
+def write_manifest(m: Mirror, entries: list[Entry], out: str) -> DataFrame:
+    """Write the manifest of the outputs under ``out`` and return it."""
     manifest = m.spark.createDataFrame(entries, MANIFEST)
     manifest.coalesce(1).write.mode("error").option("header", True).csv(os.path.join(out, "manifest"))
     return manifest
+
+
+def export_bundle(m: Mirror, out: str, datasets: dict[str, Callable[[Mirror], DataFrame]] | None = None) -> DataFrame:
+    """Write the raw archive, the quarters and every dataset under ``out`` from
+    one join of the payments; return the manifest of rows, bytes and status."""
+    if m.fact is None:
+        m.fact = m.pin(B.full_star(m), "star")
+    entries = write_raw_quarterly(m, export_raw(m), out)
+    entries += [write_entry(m, name, lambda build=build: build(m), os.path.join(out, name))
+                for name, build in (datasets or DATASETS).items()]
+    return write_manifest(m, entries, out)

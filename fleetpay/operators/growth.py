@@ -44,7 +44,7 @@ def daily_bounds(m: Mirror) -> DataFrame:
 def daily_trend(m: Mirror, days: int = 45) -> DataFrame:
     """Per day of the last ``days`` days with a 7-row moving average of revenue
     and the change against the same weekday a week earlier."""
-    b = B.daily_base(m).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
+    b = B.daily_base(B.up_to_last_day(m, lambda day: F.date_sub(day, days - 1))).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
     g = b.groupBy("day").agg(
         F.count(F.lit(1)).alias("pays"),
         C.count_when(C.ok()).alias("ok"),
@@ -68,7 +68,7 @@ def daily_trend(m: Mirror, days: int = 45) -> DataFrame:
 def month_daily_detail(m: Mirror) -> DataFrame:
     """Each day of the latest month: declines, technical and connection errors,
     revenue split, active terminals and owner labels."""
-    b = B.daily_base(m).withColumns({
+    b = B.daily_base(B.up_to_last_day(m, lambda day: F.trunc(day, "month"))).withColumns({
         "day": F.to_date("ts"), "org": F.coalesce("org", F.lit(C.DASH))})
     b = b.filter(F.col("day").isNotNull())
     okc = C.ok()
@@ -119,7 +119,7 @@ def mom_equal_span(m: Mirror, since: str = "2025-10-01") -> DataFrame:
 
 def monthly_growth(m: Mirror, since: str = "2025-06-01") -> DataFrame:
     """Months from ``since``: active days, revenue per day and per terminal, MoM change."""
-    b = B.daily_base(m).filter(F.col("ts") >= F.lit(since).cast("timestamp_ntz"))
+    b = B.daily_base(m.between(since)).filter(F.col("ts") >= F.lit(since).cast("timestamp_ntz"))
     b = b.withColumns({"month": C.month_str("ts"), "day": F.to_date("ts")})
     okc = C.ok()
     g = b.groupBy("month").agg(
@@ -137,7 +137,7 @@ def monthly_growth(m: Mirror, since: str = "2025-06-01") -> DataFrame:
 
 def weekly_growth(m: Mirror, days: int = 98) -> DataFrame:
     """ISO weeks over the last ``days`` days: revenue per active day and its WoW change."""
-    b = B.daily_base(m).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
+    b = B.daily_base(B.up_to_last_day(m, lambda day: F.date_sub(day, days - 1))).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
     okc = C.ok()
     # Pre-aggregate to (day, sn) so the anchor window runs over a bounded set.
     d = b.groupBy("day", "sn").agg(
@@ -157,7 +157,7 @@ def weekly_growth(m: Mirror, days: int = 98) -> DataFrame:
 
 def weekday_profile(m: Mirror, weeks: int = 8) -> DataFrame:
     """Last ``weeks`` weeks by ISO weekday: revenue per occurrence and mean check."""
-    b = B.daily_base(m).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
+    b = B.daily_base(B.up_to_last_day(m, lambda day: F.date_sub(day, 7 * weeks - 1))).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
     okc = C.ok()
     g = b.groupBy("day").agg(
         F.count(F.lit(1)).alias("pays"), C.count_when(okc).alias("ok"),
@@ -171,6 +171,11 @@ def weekday_profile(m: Mirror, weeks: int = 8) -> DataFrame:
                     C.ratio(F.col("revenue"), F.col("ok")).alias("avg_check"))
 
 
+def _previous_month(day: Column) -> Column:
+    """First day of the month before that of ``day``."""
+    return F.add_months(F.trunc(day, "month"), -1)
+
+
 def _periods(b: DataFrame) -> DataFrame:
     """Rows of the current and previous month cut to the first n days, tagged ``is_cur``."""
     n, cur, prev = _cut(b)
@@ -182,7 +187,7 @@ def _periods(b: DataFrame) -> DataFrame:
 def growth_new_vs_retained(m: Mirror) -> DataFrame:
     """This month's change against the same days of last month, split into
     new, gone and retained terminals."""
-    b = _periods(B.daily_base(m, drop_no_unit=True))
+    b = _periods(B.daily_base(B.up_to_last_day(m, _previous_month, drop_no_unit=True), drop_no_unit=True))
     okc = C.ok()
     t = b.groupBy("sn").agg(
         F.bool_or("is_cur").alias("in_cur"), F.bool_or(~F.col("is_cur")).alias("in_prev"),
@@ -216,7 +221,7 @@ def org_growth_delta(m: Mirror) -> DataFrame:
 
 def terminal_growth_contrib(m: Mirror, top: int = 15) -> DataFrame:
     """The terminals that grew most and fell most on equal spans."""
-    b = _periods(B.daily_base(m, drop_no_unit=True))
+    b = _periods(B.daily_base(B.up_to_last_day(m, _previous_month, drop_no_unit=True), drop_no_unit=True))
     b = b.withColumns({"loc": B.loc(), "org": F.coalesce("org", F.lit(C.DASH))})
     okc = C.ok()
     latest = F.struct("ts", "id")
@@ -250,7 +255,7 @@ def cash_share_monthly(m: Mirror) -> DataFrame:
 
 def hour_profile_week(m: Mirror, days: int = 7) -> DataFrame:
     """Attempts and approved revenue by hour over the last ``days`` days."""
-    b = B.daily_base(m).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
+    b = B.daily_base(B.up_to_last_day(m, lambda day: F.date_sub(day, days - 1))).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
     okc = C.ok()
     g = b.groupBy("day", F.hour("ts").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("pays"), C.count_when(okc).alias("ok"),
@@ -296,7 +301,7 @@ def outlier_days(m: Mirror, days: int = 90, terms_floor: float = 0.90,
     """Days whose active terminals or revenue deviate from the median of the
     same weekday one and two weeks before and after (at least 3 of them listed).
     The last data day is left out as incomplete."""
-    b = B.daily_base(m).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
+    b = B.daily_base(B.up_to_last_day(m, lambda day: F.date_sub(day, days - 1))).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
     okc = C.ok()
     d = b.groupBy("day").agg(
         F.count(F.lit(1)).alias("pays"),
@@ -327,12 +332,13 @@ def outlier_days(m: Mirror, days: int = 90, terms_floor: float = 0.90,
 def stuck_on_head(m: Mirror, head_org: str = "central-fleet") -> DataFrame:
     """Terminals whose latest label is still the head account."""
     b = B.daily_base(m, drop_no_unit=True).withColumns({
-        "org": F.coalesce("org", F.lit(C.DASH)), "loc": B.loc(), "day": F.to_date("ts")})
+        "org": F.coalesce("org", F.lit(C.DASH)), "day": F.to_date("ts")})
     anchor = B.anchor_day(b)
     okc = C.ok()
     t = b.groupBy("sn").agg(
         F.max_by("org", F.struct("ts", "id")).alias("owner"),
-        F.max("loc").alias("loc"), F.min("day").alias("first_sale"), F.max("day").alias("last_sale"),
+        # A real name goes before the placeholder, which sorts above Latin letters.
+        F.coalesce(F.max(C.nullif_blank("loc_raw")), F.lit(C.DASH)).alias("loc"), F.min("day").alias("first_sale"), F.max("day").alias("last_sale"),
         C.count_when(okc).alias("payments"),
         F.coalesce(C.sum_when(okc, F.col("amount")), C.dec0()).alias("revenue"))
     t = t.filter(F.col("owner") == head_org)
@@ -340,14 +346,9 @@ def stuck_on_head(m: Mirror, head_org: str = "central-fleet") -> DataFrame:
                     F.datediff(anchor, F.col("first_sale")).alias("days_on_head"), "payments", "revenue")
 
 
-def _month_of_anchor(b: DataFrame) -> DataFrame:
-    anchor = B.anchor_day(b)
-    return b.filter(F.to_date("ts") >= F.trunc(anchor, "month"))
-
-
 def net_errors_daily(m: Mirror) -> DataFrame:
     """Each day of the latest month: technical declines by code class."""
-    b = B.daily_base(m).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
+    b = B.daily_base(B.up_to_last_day(m, lambda day: F.trunc(day, "month"))).withColumn("day", F.to_date("ts")).filter(F.col("day").isNotNull())
     d = C.declined()
     code = F.col("code")
     g = b.groupBy("day").agg(
@@ -365,7 +366,7 @@ def net_errors_daily(m: Mirror) -> DataFrame:
 
 def net_errors_terminal(m: Mirror, top: int = 20) -> DataFrame:
     """Terminals with the highest share of technical declines in the latest month."""
-    b = _month_of_anchor(B.daily_base(m, drop_no_unit=True))
+    b = B.daily_base(B.up_to_last_day(m, lambda day: F.trunc(day, "month"), drop_no_unit=True), drop_no_unit=True)
     b = b.withColumns({"loc": B.loc(), "org": F.coalesce("org", F.lit(C.DASH))})
     latest = F.struct("ts", "id")
     t = b.groupBy("sn").agg(

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
+from fleetpay.sources.files import read_if_exists
 from fleetpay.sources.mirror import Mirror, checkpoint_dir
 from fleetpay.sources.schema import PAYMENTS
 
@@ -119,28 +120,21 @@ def _block(col: str = "id"):
 
 
 def _marks(spark: SparkSession, target: str):
-    path = target.rstrip("/") + "_marks"
-    try:
-        return spark.read.parquet(path).select(F.max("synced_at")).first()[0]
-    except Exception:  # no mark table yet: nothing applied
-        return None
+    marks = read_if_exists(spark, target.rstrip("/") + "_marks", "synced_at timestamp, rows bigint")
+    return None if marks is None else marks.select(F.max("synced_at")).first()[0]
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Merge one batch into ``target`` by id: a new id is inserted, an existing
-    id is replaced when the incoming row has a later ``synced_at``."""
+    id is replaced when the incoming row has a later ``synced_at``.  Only the
+    id blocks that the batch touches are read and rewritten."""
     batch = batch.withColumn("id_block", _block())
-    blocks = [r[0] for r in batch.select("id_block").distinct().collect()]
-    if not blocks:
+    if batch.isEmpty():
         return
-    parts = [batch]
-    if _marks(spark, target) is not None:
-        stored = T.StructType([*PAYMENTS.fields, T.StructField("id_block", T.LongType())])
-        current = spark.read.schema(stored).parquet(target)
-        parts.append(current.filter(F.col("id_block").isin(blocks)))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+    merged = batch
+    current = read_if_exists(spark, target, T.StructType([*PAYMENTS.fields, T.StructField("id_block", T.LongType())]))
+    if current is not None:
+        merged = batch.unionByName(current.join(batch.select("id_block").distinct(), "id_block", "left_semi"))
     latest = F.max_by(F.struct(*[c for c in merged.columns if c != "id"]), F.col("synced_at"))
     merged = merged.groupBy("id").agg(latest.alias("r")).select("id", "r.*")
     stage = os.path.join(checkpoint_dir(spark), f"upsert-stage-{uuid.uuid4().hex}")
@@ -159,15 +153,20 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
 
 def payments_upsert_sync(m: Mirror, target: str, unit: str = "month") -> DataFrame:
     """Apply the payments in ``synced_at`` batches (``unit`` = day, week or month)
-    to ``target``, resuming after the recorded mark; return the merged table."""
+    to ``target`` and return the merged table.
+
+    A later run resumes at the recorded mark.  Rows that carry the mark's own
+    time are merged again, as more of them may have arrived since."""
     spark = m.spark
     p = m.payments
     mark = _marks(spark, target)
-    pending = p if mark is None else p.filter(F.col("synced_at") > F.lit(mark))
+    pending = p if mark is None else p.filter(F.col("synced_at") >= F.lit(mark))
     bounds = [r[0] for r in pending.select(F.date_trunc(unit, "synced_at").alias("b")).distinct()
               .orderBy("b").collect()]
     for b in bounds:
-        batch = pending.filter(F.date_trunc(unit, "synced_at") == F.lit(b))
-        upsert_batch(spark, batch, target)
+        start = F.lit(b)
+        in_batch = F.col("synced_at").isNull() if b is None else (
+            (F.col("synced_at") >= start) & (F.col("synced_at") < start + F.expr(f"interval 1 {unit}")))
+        upsert_batch(spark, pending.filter(in_batch), target)
     out = spark.read.parquet(target)
     return out.select(*PAYMENTS.fieldNames())

@@ -93,7 +93,7 @@ def incident_by_org(m: Mirror, before: tuple[str, str] = ("2025-05-01", "2025-06
                     during: tuple[str, str] = ("2025-06-01", "2025-08-01"),
                     after: str = "2025-08-01", min_during: int = 500) -> DataFrame:
     """Decline rate per owner label before, during and after an incident."""
-    b = B.inner_base(m, card=None)
+    b = B.inner_base(m.between(before[0]), card=None)
     in_b, in_d, in_a = _in(*before), _in(*during), _in(after, None)
     g = b.groupBy("org").agg(
         C.count_when(in_b).alias("before_all"), C.count_when(in_b & _d()).alias("before_dec"),
@@ -109,7 +109,7 @@ def incident_by_org(m: Mirror, before: tuple[str, str] = ("2025-05-01", "2025-06
 def incident_unit_reach(m: Mirror, period: tuple[str, str] = ("2025-06-01", "2025-08-01"),
                         min_attempts: int = 100) -> DataFrame:
     """Busy terminals with decline rates of 20 % and 50 % or more during an incident."""
-    b = B.inner_base(m, card=None).filter(_in(*period))
+    b = B.inner_base(m.between(*period), card=None)
     t = b.groupBy("sn").agg(F.count(F.lit(1)).alias("attempts"), C.count_when(_d()).alias("dec"))
     t = t.filter(F.col("attempts") >= min_attempts).withColumn("pct", C.pct(F.col("dec"), F.col("attempts")))
     return t.agg(C.count_when(F.col("pct") >= 20).alias("units_over_20"),
@@ -130,13 +130,13 @@ def _code_classes() -> list[Column]:
 
 def codes_monthly(m: Mirror, since: str = "2025-10-01") -> DataFrame:
     """Declines per month by class: no answer, CE, timeout, no funds, other bank."""
-    b = B.inner_base(m).filter(_ts_from(since)).withColumn("month", C.month_str("ts"))
+    b = B.inner_base(m.between(since)).withColumn("month", C.month_str("ts"))
     return b.groupBy("month").agg(*_code_classes())
 
 
 def tech_by_org(m: Mirror, since: str = "2026-01-01", min_attempts: int = 50) -> DataFrame:
     """Technical declines per owner label since a date, with estimated loss."""
-    b = B.inner_base(m).filter(_ts_from(since))
+    b = B.inner_base(m.between(since))
     d, code = _d(), F.col("code")
     g = b.groupBy("org").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -153,7 +153,7 @@ def tech_by_org(m: Mirror, since: str = "2026-01-01", min_attempts: int = 50) ->
 
 def ce_by_terminal(m: Mirror, since: str = "2026-01-01", min_attempts: int = 50, top: int = 25) -> DataFrame:
     """Terminals with the most connection errors since a date."""
-    b = B.inner_base(m).filter(_ts_from(since)).withColumn("loc", B.loc())
+    b = B.inner_base(m.between(since)).withColumn("loc", B.loc())
     d, code = _d(), F.col("code")
     g = b.groupBy("sn", "loc", "org").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -181,14 +181,14 @@ CE_PERIODS = (
 def ce_org_pivot(m: Mirror, periods=CE_PERIODS) -> DataFrame:
     """Connection errors per owner label, one column per fixed period."""
     start = min(p[1] for p in periods)
-    b = B.inner_base(m).filter(_ts_from(start))
+    b = B.inner_base(m.between(start))
     ce = _d() & (F.col("code") == "CE")
     return b.groupBy("org").agg(*[C.count_when(ce & _in(lo, hi)).alias(name) for name, lo, hi in periods])
 
 
 def tech_weekly(m: Mirror, since: str = "2025-05-01") -> DataFrame:
     """Weekly attempts, connection errors, no-answer declines and technical share."""
-    b = B.inner_base(m).filter(_ts_from(since)).withColumn("week", C.week_start("ts"))
+    b = B.inner_base(m.between(since)).withColumn("week", C.week_start("ts"))
     d, code = _d(), F.col("code")
     g = b.groupBy("week").agg(
         F.count(F.lit(1)).alias("attempts"), C.count_when(d & (code == "CE")).alias("ce"),
@@ -209,7 +209,7 @@ def empty_code_signature(m: Mirror, org: str = "lumen-playland", top: int = 20)
 
 def decline_excl_org(m: Mirror, org: str = "lumen-playland", since: str = "2025-10-01") -> DataFrame:
     """Monthly decline rate of the fleet with and without one owner label."""
-    b = B.inner_base(m, card=None).filter(_ts_from(since)).withColumn("month", C.month_str("ts"))
+    b = B.inner_base(m.between(since), card=None).withColumn("month", C.month_str("ts"))
     other = ~F.coalesce(F.col("org") == org, F.lit(False))
     g = b.groupBy("month").agg(
         C.count_when(other).alias("attempts_excl"), C.count_when(other & _d()).alias("declined_excl"),
@@ -234,10 +234,16 @@ def empty_code_share(m: Mirror, org: str = "lumen-playland", since: str = "2025-
     return g.filter(F.col("month") >= since[:7]).select("month", "empty_org", "empty_others", "ce", "share_all_time")
 
 
+def empty_code_total(m: Mirror, org: str = "lumen-playland") -> DataFrame:
+    """All-time number of no-answer declines of one label."""
+    b = B.inner_base(m).filter(_d() & (F.col("code") == "") & (F.col("org") == org))
+    return b.agg(F.count(F.lit(1)).alias("empty")).select(F.lit(org).alias("org"), "empty")
+
+
 def empty_code_by_org(m: Mirror, exclude: str = "lumen-playland",
                       period: tuple[str, str] = ("2025-11-01", "2025-12-01"), min_attempts: int = 1) -> DataFrame:
     """No-answer declines per owner label in a period, one label left out."""
-    b = B.inner_base(m).filter(_in(*period))
+    b = B.inner_base(m.between(*period))
     b = b.filter(~F.coalesce(F.col("org") == exclude, F.lit(False)))
     e = _d() & (F.col("code") == "")
     g = b.groupBy("org").agg(F.count(F.lit(1)).alias("attempts"), C.count_when(e).alias("empty"))

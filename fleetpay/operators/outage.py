@@ -41,7 +41,7 @@ def _on(d: Column) -> Column:
 def ce_day_summary(m: Mirror, day: str | None = None) -> DataFrame:
     """Errors, attempts, affected terminals and labels, and the error time span."""
     d = _day(m, day)
-    b = _base(m).filter(_on(d))
+    b = _base(m.between(d, F.date_add(d, 1))).filter(_on(d))
     ce = _is_ce()
     return b.agg(
         F.count(F.lit(1)).alias("attempts"), C.count_when(C.ok()).alias("approved"),
@@ -60,7 +60,7 @@ def _mask(col: str) -> Column:
 def ce_events(m: Mirror, day: str | None = None) -> DataFrame:
     """Each connection error of the day with its terminal, label and vend outcome."""
     d = _day(m, day)
-    b = _base(m).filter(_on(d) & _is_ce())
+    b = _base(m.between(d, F.date_add(d, 1))).filter(_on(d) & _is_ce())
     return b.select("id", "ts", "sn", B.loc().alias("loc"), "org", "amount",
                     "completed", "cancelled").orderBy("ts", "id")
 
@@ -68,7 +68,7 @@ def ce_events(m: Mirror, day: str | None = None) -> DataFrame:
 def ce_technical(m: Mirror, day: str | None = None, masked: bool = True) -> DataFrame:
     """Identifiers of each error for the acquirer: payment id, RRN, auth id, issuer."""
     d = _day(m, day)
-    b = _base(m, card=(*CARD_BASIC, "rrn", "auth_id", "issuer")).filter(_on(d) & _is_ce())
+    b = _base(m.between(d, F.date_add(d, 1)), card=(*CARD_BASIC, "rrn", "auth_id", "issuer")).filter(_on(d) & _is_ce())
     cols = ["rrn", "auth_id", "pan"]
     shown = [(_mask(c) if masked else F.col(c)).alias(c) for c in cols]
     return b.select(F.col("id").cast("string").alias("payment_id"), "ts", "sn", "issuer", *shown).orderBy("ts", "payment_id")
@@ -78,9 +78,7 @@ def ce_context(m: Mirror, day: str | None = None, window_min: int = 10) -> DataF
     """Every attempt on the same terminal within +-``window_min`` minutes of each
     connection error of the day; a row near two errors appears twice."""
     d = _day(m, day)
-    lo = F.date_sub(d, 7).cast("timestamp_ntz")
-    hi = F.date_add(d, 2).cast("timestamp_ntz")
-    rows = _base(m).filter((F.col("ts") >= lo) & (F.col("ts") < hi))
+    rows = _base(m.between(F.date_sub(d, 7), F.date_add(d, 2)))
     width = window_min * 60
     secs = C.ntz_seconds("ts")
     rows = rows.select("id", "sn", "ts", "approved", "code", "amount", secs.alias("s"),
@@ -97,7 +95,7 @@ def ce_context(m: Mirror, day: str | None = None, window_min: int = 10) -> DataF
 def ce_terminal_day(m: Mirror, day: str | None = None) -> DataFrame:
     """Terminals hit by errors on the day: attempts, error rate and revenue."""
     d = _day(m, day)
-    b = _base(m).filter(_on(d))
+    b = _base(m.between(d, F.date_add(d, 1))).filter(_on(d))
     g = b.groupBy("sn").agg(
         F.max_by("org", F.struct("ts", "id")).alias("org"), F.count(F.lit(1)).alias("attempts"),
         C.count_when(C.ok()).alias("approved"), C.count_when(_is_ce()).alias("ce"),
@@ -110,9 +108,7 @@ def ce_terminal_day(m: Mirror, day: str | None = None) -> DataFrame:
 def ce_chronic_week(m: Mirror, day: str | None = None) -> DataFrame:
     """Attempts and errors of the affected terminals on each day of the week before."""
     d = _day(m, day)
-    b = _base(m)
-    week = b.filter((F.col("ts") >= F.date_sub(d, 7).cast("timestamp_ntz"))
-                    & (F.col("ts") < F.date_add(d, 1).cast("timestamp_ntz")))
+    week = b = _base(m.between(F.date_sub(d, 7), F.date_add(d, 1)))
     hit = b.filter(_on(d) & _is_ce()).select("sn")
     week = week.join(hit, "sn", "left_semi").withColumn("day", F.to_date("ts"))
     return week.groupBy("sn", "day").agg(

@@ -29,18 +29,20 @@ def _clean(m: Mirror) -> DataFrame:
 
 def ce_share_of_total(m: Mirror, period: tuple[str, str] = ("2025-08-01", "2025-09-01")) -> DataFrame:
     """Per owner label in a period: CE, CE rate and share of all CE, plus a total row."""
-    b = _clean(m).filter(_in(period))
-    g = b.rollup("org").agg(F.count(F.lit(1)).alias("attempts"), C.count_when(_is_ce()).alias("ce"),
-                            F.grouping_id().alias("gid"))
-    total = F.max(F.when(F.col("gid") == 1, F.col("ce"))).over(Window.partitionBy())
-    g = g.withColumn("is_total", F.col("gid") == 1).withColumn("share_pct", C.pct(F.col("ce"), total))
+    b = _clean(m.between(*period)).filter(_in(period))
+    by_org = b.groupBy("org").agg(F.count(F.lit(1)).alias("attempts"), C.count_when(_is_ce()).alias("ce"))
+    # A global aggregate has its row even for a period without attempts.
+    total = by_org.agg(F.coalesce(F.sum("attempts"), F.lit(0)).alias("attempts"), F.coalesce(F.sum("ce"), F.lit(0)).alias("ce"))
+    g = by_org.withColumn("is_total", F.lit(False)).unionByName(
+        total.withColumns({"org": F.lit(None).cast("string"), "is_total": F.lit(True)}))
+    g = g.withColumn("share_pct", C.pct(F.col("ce"), F.max(F.when(F.col("is_total"), F.col("ce"))).over(Window.partitionBy())))
     return g.select("org", "is_total", "attempts", "ce", C.pct(F.col("ce"), F.col("attempts")).alias("ce_pct"),
                     "share_pct")
 
 
 def zero_error_orgs(m: Mirror, period: tuple[str, str] = ("2025-08-01", "2025-09-01")) -> DataFrame:
     """Owner labels with traffic in the period and no connection error."""
-    b = _clean(m).filter(_in(period) & F.col("org").isNotNull())
+    b = _clean(m.between(*period)).filter(_in(period) & F.col("org").isNotNull())
     g = b.groupBy("org").agg(F.count(F.lit(1)).alias("attempts"), C.count_when(C.ok()).alias("approved"),
                              C.count_when(_is_ce()).alias("ce"))
     return g.filter(F.col("ce") == 0).select("org", "attempts", "approved")
@@ -48,7 +50,7 @@ def zero_error_orgs(m: Mirror, period: tuple[str, str] = ("2025-08-01", "2025-09
 
 def error_concentration(m: Mirror, period: tuple[str, str] = ("2025-06-01", "2025-08-01"), n: int = 25) -> DataFrame:
     """Share of the period's CE coming from the n terminals with the most of them."""
-    b = _clean(m).filter(_in(period))
+    b = _clean(m.between(*period)).filter(_in(period))
     t = b.groupBy("sn").agg(F.count(F.lit(1)).alias("attempts"), C.count_when(_is_ce()).alias("ce"))
     top = t.filter(F.col("ce") > 0).orderBy(F.desc("ce"), F.asc("sn")).limit(n).select("sn", F.lit(True).alias("top"))
     j = t.join(top, "sn", "left").withColumn("top", F.coalesce("top", F.lit(False)))
@@ -126,10 +128,9 @@ def issuer_vs_technical(m: Mirror) -> DataFrame:
 
 def month_projection(m: Mirror) -> DataFrame:
     """Projected full-month revenue of the latest (partial) month."""
-    p = m.distinct_payments()
     anchor = B.latest_payment_ts(m)
     start = F.trunc(F.to_date(anchor), "month").cast("timestamp_ntz")
-    cur = p.filter((F.col("pos_localtime_at") >= start) & (F.col("pos_localtime_at") <= anchor))
+    cur = m.between(start).distinct_payments().filter((F.col("pos_localtime_at") >= start) & (F.col("pos_localtime_at") <= anchor))
     g = cur.agg(F.coalesce(C.sum_when(C.ok(), C.amount()), C.dec0()).alias("revenue"))
     observed = F.dayofmonth(anchor)
     dim = F.dayofmonth(F.last_day(F.to_date(anchor)))
@@ -151,7 +152,7 @@ def _months(from_month: str, to_month: str) -> list[str]:
 def constant_cohort(m: Mirror, from_month: str = "2025-10", to_month: str = "2026-02") -> DataFrame:
     """Revenue per terminal per day for terminals approved in every month of a range."""
     months = _months(from_month, to_month)
-    b = B.inner_base(m, card=None).withColumn("month", C.month_str("ts")).filter(F.col("month").isin(*months))
+    b = B.inner_base(m.between(f"{from_month}-01"), card=None).withColumn("month", C.month_str("ts")).filter(F.col("month").isin(*months))
     active = b.filter(C.ok()).groupBy("sn").agg(F.count_distinct("month").alias("n"))
     cohort = active.filter(F.col("n") == len(months)).select("sn")
     size = cohort.select(F.count(F.lit(1))).scalar()

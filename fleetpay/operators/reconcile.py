@@ -73,16 +73,17 @@ def snapshot_rows(m: Mirror, snapshot: str | None = None) -> DataFrame:
 def capture(m: Mirror, store: str, snapshot: str | None = None) -> DataFrame:
     """Write today's snapshot into ``store`` (Parquet, partitioned by
     ``snapshot_date``), replacing only that date, and return the stored rows."""
-    rows = snapshot_rows(m, snapshot)
     spark = m.spark
+    if snapshot is None:
+        snapshot = m.payments.select(F.to_date(F.max("pos_localtime_at")).cast("string")).first()[0]
+    rows = snapshot_rows(m, snapshot)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         rows.write.mode("overwrite").partitionBy("snapshot_date").parquet(store)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    stored = read_store(spark, store)
-    return stored.join(rows.select("snapshot_date").distinct(), "snapshot_date", "left_semi")
+    return read_store(spark, store).filter(F.col("snapshot_date").eqNullSafe(F.lit(snapshot).cast("date")))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -136,8 +137,7 @@ def snapshot_freshness(m: Mirror, snapshot: str | None = None) -> DataFrame:
 
 
 def _after(m: Mirror, snapshot: str | None) -> DataFrame:
-    start = F.date_add(snapshot_date(m, snapshot), 1).cast("timestamp_ntz")
-    return _base(m).filter(F.col("ts") >= start)
+    return _base(m.between(F.date_add(snapshot_date(m, snapshot), 1)))
 
 
 def after_snapshot_weekly(m: Mirror, snapshot: str | None = None) -> DataFrame:

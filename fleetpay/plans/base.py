@@ -24,7 +24,8 @@ subqueries, evaluated once per query, never a cross join over raw rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,6 +154,22 @@ def latest_payment_ts(m: Mirror) -> Column:
     return m.payments.select(F.max("pos_localtime_at")).scalar()
 
 
+def last_day(m: Mirror, drop_no_unit: bool = False) -> datetime.date | None:
+    """Last day of the growth population, looked for among the payments of the
+    latest month first, and in the whole history only if none of them counts."""
+    month_ago = latest_payment_ts(m) - F.expr("interval 31 days")
+    for part in (m.between(month_ago), m):
+        day = daily_base(part, drop_no_unit).select(F.max(F.to_date("ts"))).first()[0]
+        if day is not None:
+            return day
+    return None
+
+
+def up_to_last_day(m: Mirror, start: Callable[[Column], Column], drop_no_unit: bool = False) -> Mirror:
+    """``m`` from the day that ``start`` gives for the last day of the growth population."""
+    return m.between(start(F.lit(last_day(m, drop_no_unit)).cast("date")))
+
+
 def latest_by_sn(df: DataFrame, value: str | Column, name: str,
                  order: tuple[str, ...] = ("ts", "id")) -> DataFrame:
     """``value`` of the latest row of each terminal (ties: highest id).
@@ -168,8 +185,7 @@ def owner_window(m: Mirror, months: int = 3, card: Iterable[str] = CARD_BASIC) -
     (from the first day of the month of the latest payment, minus months-1)."""
     hi = latest_payment_ts(m)
     lo = F.add_months(F.trunc(F.to_date(hi), "month"), -(months - 1))
-    s = inner_base(m, card=tuple(dict.fromkeys((*CARD_BASIC, *card))))
-    return s.filter(F.col("ts") >= lo.cast("timestamp_ntz"))
+    return inner_base(m.between(lo), card=tuple(dict.fromkeys((*CARD_BASIC, *card))))
 
 
 def org_base(m: Mirror, org: str = "sahra-snacks", months: int = 3,

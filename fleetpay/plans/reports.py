@@ -35,7 +35,9 @@ MANIFEST = T.StructType([
 
 
 def pin_inputs(m: Mirror, name: str = "star") -> Mirror:
-    """Materialize the full payment star once and let every section use it."""
+    """Fix the input of all sections: list the files of every table now, so that
+    later arrivals are not seen, and materialize the full payment star once."""
+    m.open_all()
     if m.fact is None:
         m.fact = m.pin(B.full_star(m), name)
     return m
@@ -48,15 +50,14 @@ def _write_section(m: Mirror, name: str, build: Section, out: str) -> tuple[str,
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(os.path.join(out, name))
         return name, int(obs.get["rows"]), "ok"
     except Exception as e:  # the section is reported as failed, the run goes on
-        return name, None, f"failed: {type(e).__name__}: {str(e)[:200]}"
+        return name, None, f"failed: {type(e).__name__}: {e}"
 
 
 def run_report(m: Mirror, sections: dict[str, Section], out: str, pin: bool = True,
                parallel: int = 4) -> DataFrame:
     """Evaluate ``sections`` on one pinned input, up to ``parallel`` at a time;
     write each under ``out``.  The manifest lists the sections in their order."""
-    if pin:
-        pin_inputs(m)
+    pin_inputs(m) if pin else m.open_all()
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = [pool.submit(_write_section, m, name, build, out) for name, build in sections.items()]
         entries = [f.result() for f in futures]
@@ -98,7 +99,7 @@ DRILLDOWN = {
     "ce_org_pivot": loss.ce_org_pivot, "tech_weekly": loss.tech_weekly,
     "unlaunched_link_x_addr": fleet.unlaunched_link_x_addr, "launch_candidates": fleet.launch_candidates,
     "empty_code_signature": loss.empty_code_signature, "decline_excl_org": loss.decline_excl_org,
-    "empty_code_share": loss.empty_code_share, "unsold_by_address": fleet.unsold_by_address,
+    "empty_code_share": loss.empty_code_share, "empty_code_total": loss.empty_code_total, "unsold_by_address": fleet.unsold_by_address,
     "units_per_address": fleet.units_per_address, "empty_code_by_org": loss.empty_code_by_org,
     "deployment_activity": loss.deployment_activity, "address_completeness": loss.address_completeness,
     "daily_no_address": loss.daily_no_address, "stopped_terminals": loss.stopped_terminals,
@@ -140,8 +141,7 @@ VENUE = {
 }
 
 TABLE_PROFILE = {
-    "profile_rowcount": profile.profile_rowcount, "column_roles": profile.column_roles,
-    "table_role_score": profile.table_role_score, "profile_time_range": profile.profile_time_range,
+    "profile_rowcount": profile.profile_rowcount, "profile_time_range": profile.profile_time_range,
     "profile_value_counts": profile.profile_value_counts, "profile_monthly_sum": profile.profile_monthly_sum,
     "profile_sample": profile.profile_sample, "orphan_check": profile.orphan_check,
 }

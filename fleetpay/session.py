@@ -24,30 +24,10 @@ SETTINGS = {
 }
 
 
-# Stored input bytes per initial shuffle partition.  Shuffles move the pruned
-# columns only, so a partition of input maps to well under the advisory size
-# of shuffle data; adaptive execution merges partitions that come out small.
-INPUT_BYTES_PER_PARTITION = 512 * 1024 * 1024
-# Beyond this the map-output bookkeeping on the driver outgrows its use; skew
-# splitting still divides any partition that comes out large.
-MAX_INITIAL_PARTITIONS = 100_000
-
-
-def initial_partitions(input_bytes: int, floor: int) -> int:
-    """Initial shuffle partition count for a job reading ``input_bytes``."""
-    need = -(-int(input_bytes) // INPUT_BYTES_PER_PARTITION)
-    return max(floor, min(need, MAX_INITIAL_PARTITIONS))
-
-
-def tune(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
-    """Apply the settings; with ``input_bytes``, start shuffles with enough
-    partitions for that input (never fewer than ``spark.sql.shuffle.partitions``)."""
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the settings to an existing session."""
     for k, v in SETTINGS.items():
         spark.conf.set(k, v)
-    if input_bytes is not None:
-        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-                       str(initial_partitions(input_bytes, floor)))
     return spark
 
 

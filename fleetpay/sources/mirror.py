@@ -14,10 +14,10 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpay.sources.files import data_bytes
 from fleetpay.sources.schema import MIRROR_SCHEMAS, check_schema
 
 # Card-detail columns a job may ask for, besides the key.
@@ -38,12 +38,6 @@ CARD_COLUMNS = (
 # The columns needed to derive the response code and the mis-tap flag.
 CARD_BASIC = ("response_code", "pos_entry_mode", "aid", "pan")
 
-# The tables the payment star joins: their size drives every large shuffle.
-FACT_TABLES = ("payments", "payment_cashless", "vends")
-
-# Measured fact bytes per (application id, mirror folder).
-_SIZES: dict[tuple[str, str], int] = {}
-
 # (application id, table location) pairs whose footer schema was already
 # compared with the declared one: each input is checked once per application,
 # not once per report opened on it.
@@ -60,6 +54,8 @@ class Mirror:
         self._memo: dict[object, DataFrame] = {}
         # A pinned payment star shared by the sections of one report run.
         self.fact: DataFrame | None = None
+        # Whether the payments are cut to a range of event times.
+        self.is_part = False
 
     # ------------------------------------------------------------------ reading
     @classmethod
@@ -91,14 +87,14 @@ class Mirror:
             self._tables[name] = self.spark.read.schema(declared).parquet(location)
         return self._tables[name]
 
-    def input_bytes(self) -> int:
-        """Stored size of the fact tables, measured once per application."""
-        if self.path is None:
-            return 0
-        key = (self.spark.sparkContext.applicationId, self.path)
-        if key not in _SIZES:
-            _SIZES[key] = data_bytes(self.spark, [os.path.join(self.path, f"{n}.parquet") for n in FACT_TABLES])
-        return _SIZES[key]
+    def open_all(self) -> None:
+        """Open every table there is.  An opened table keeps its list of files."""
+        for name in MIRROR_SCHEMAS:
+            try:
+                self.table(name)
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
 
     @property
     def payments(self) -> DataFrame:
@@ -137,15 +133,25 @@ class Mirror:
         for n in names:
             self.table(n).createOrReplaceTempView(n)
 
-    def payments_between(self, lo: str | None = None, hi: str | None = None) -> DataFrame:
-        """Payments with event time in the half-open range [lo, hi); the bounds
-        are literals, so they reach the Parquet scan as pushed filters."""
-        p = self.payments
-        if lo is not None:
-            p = p.filter(F.col("pos_localtime_at") >= F.lit(lo).cast("timestamp_ntz"))
-        if hi is not None:
-            p = p.filter(F.col("pos_localtime_at") < F.lit(hi).cast("timestamp_ntz"))
-        return p
+    def between(self, lo: str | Column | None = None, hi: str | Column | None = None) -> "Mirror":
+        """This mirror with only the payments of event times in [lo, hi).
+
+        The cut comes before delivered copies are removed (copies of a payment
+        are identical) and before any join, so it reaches the Parquet scan.
+        Card rows are cut to the remaining payments."""
+        def cut(df: DataFrame, ts: str) -> DataFrame:
+            for bound, keeps in ((lo, F.col(ts).__ge__), (hi, F.col(ts).__lt__)):
+                if bound is not None:
+                    df = df.filter(keeps((F.lit(bound) if isinstance(bound, str) else bound).cast("timestamp_ntz")))
+            return df
+
+        part = Mirror(self.spark, self._tables, self.path)
+        part._validate = getattr(self, "_validate", True)
+        part.is_part = True
+        if self.fact is not None:
+            part.fact = cut(self.fact, "ts")
+        part._tables["payments"] = cut(self.payments, "pos_localtime_at")
+        return part
 
     # ------------------------------------------------------------- shared inputs
     def memo(self, key: object, build) -> DataFrame:
@@ -161,17 +167,20 @@ class Mirror:
 
     def cards(self, columns: Iterable[str] = CARD_BASIC) -> DataFrame:
         """One card-detail row per payment: the row with the lowest ``rrn``
-        (NULL last).  Ties on ``rrn`` are broken by the requested columns so
-        the pick is deterministic.  Only the requested columns are read, and
+        (NULL last).  Ties on ``rrn`` go to the lowest response code, entry
+        mode, AID and PAN in every report, then to the other columns asked for.  Only the requested columns are read, and
         the aggregate combines map-side before the shuffle on ``payment_id``."""
-        cols = tuple(dict.fromkeys(c for c in columns if c != "rrn"))
+        cols = tuple(dict.fromkeys(c for c in (*CARD_BASIC, *columns) if c != "rrn"))
         key = ("cards", cols)
 
         def build() -> DataFrame:
             order = [F.col("rrn").isNull().alias("_rrn_null"), F.col("rrn").alias("rrn")]
             order += [F.col(c).alias(c) for c in cols]
             best = F.min(F.struct(*order)).alias("_best")
-            picked = self.payment_cashless.groupBy("payment_id").agg(best)
+            rows = self.payment_cashless
+            if self.is_part:
+                rows = rows.join(self.payments.select(F.col("id").alias("payment_id")), "payment_id", "left_semi")
+            picked = rows.groupBy("payment_id").agg(best)
             return picked.select(
                 "payment_id",
                 F.lit(True).alias("has_card"),

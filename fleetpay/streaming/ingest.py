@@ -26,28 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpay.functions import columns as C
+from fleetpay.sources.files import read_if_exists
 from fleetpay.sources.mirror import CARD_BASIC, Mirror
 from fleetpay.sources.schema import PAYMENTS
 
 
-def payments_feed(spark: SparkSession, source: str, files_per_trigger: int | None = None,
-                  pattern: str | None = None) -> DataFrame:
+def payments_feed(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """The payments feed as a stream with the declared schema: the Parquet
-    files of folder ``source`` (those matching ``pattern`` when given), taken
-    in arrival order."""
+    table ``source``, one file or a folder of part files, taken in arrival order."""
     r = spark.readStream.schema(PAYMENTS)
-    if pattern:
-        r = r.option("pathGlobFilter", pattern)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.parquet(source)
+    # Given as a pattern, the path may name a single file as well as a folder.
+    source = source.rstrip("/")
+    return r.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def payments_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                    files_per_trigger: int | None = None, available_now: bool = True,
-                    pattern: str | None = None) -> StreamingQuery:
+                    files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the de-duplicating ingest of ``source`` into the Parquet table ``sink``."""
-    feed = payments_feed(spark, source, files_per_trigger, pattern).dropDuplicates(["id"])
+    feed = payments_feed(spark, source, files_per_trigger).dropDuplicates(["id"])
     w = (feed.writeStream.format("parquet").option("path", sink)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -78,13 +76,11 @@ def _replace_keys(spark: SparkSession, sink: str):
         days = [r[0] for r in updates.select("day").distinct().collect()]
         if not days:
             return
-        try:
-            current = spark.read.parquet(sink).filter(F.col("day").isin(days))
-            kept = current.join(updates.select("sn", "hour"), ["sn", "hour"], "left_anti")
-            merged = kept.select("sn", "hour", "attempts", "ce", "day").unionByName(
-                updates.select("sn", "hour", "attempts", "ce", "day"))
-        except Exception:  # first batch: the result table does not exist yet
-            merged = updates.select("sn", "hour", "attempts", "ce", "day")
+        merged = updates.select("sn", "hour", "attempts", "ce", "day")
+        current = read_if_exists(spark, sink, merged.schema)
+        if current is not None:
+            kept = current.filter(F.col("day").isin(days)).join(updates.select("sn", "hour"), ["sn", "hour"], "left_anti")
+            merged = merged.unionByName(kept)
         stage = os.path.join(sink.rstrip("/") + "_stage", f"batch={batch_id}")
         merged.write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
@@ -99,11 +95,10 @@ def _replace_keys(spark: SparkSession, sink: str):
 
 
 def ce_hourly_stream(m: Mirror, source: str, sink: str, checkpoint: str,
-                     files_per_trigger: int | None = None, available_now: bool = True,
-                     pattern: str | None = None) -> StreamingQuery:
+                     files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the hourly CE counter; results are kept in the Parquet table ``sink``."""
     spark = m.spark
-    counts = hourly_counts(payments_feed(spark, source, files_per_trigger, pattern), m)
+    counts = hourly_counts(payments_feed(spark, source, files_per_trigger), m)
     w = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(_replace_keys(spark, sink)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
