@@ -6,7 +6,6 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetpay import jobs
 from fleetpay.operators import growth, ingest, kpi, reconcile
 from fleetpay.plans import reports
 from fleetpay.sources.mirror import Mirror
