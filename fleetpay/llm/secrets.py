@@ -164,8 +164,11 @@ def learn(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS, m
     ``chars`` characters each, and on ``made_up`` made-up findings of either
     label.  What the patterns find counts as secret, other candidates of the
     sample do not."""
-    sample = spread(docs.select("doc_id", "text").where(F.length("text").between(1, chars)), rows)
-    texts = sorted(r["text"] for r in sample.collect()) or [" "]
+    short = docs.select("doc_id", "text").where(F.length("text").between(1, chars))
+    # Only ids are ranked, so tasks do not send their texts to the driver.
+    ids = spread(short.select("doc_id").where("doc_id is not null").distinct(), rows)
+    sample = short.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
+    texts = sorted(r["text"] for r in sample.select("text").collect()) or [" "]
     positive, negative = made_up_findings(texts, made_up)
     for text in texts:
         spans = pattern_spans(text)
