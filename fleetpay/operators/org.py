@@ -102,11 +102,10 @@ def revenue_concentration(m: Mirror, org: str = ORG, months: int = MONTHS) -> Da
     """Share of revenue from the top five and top ten terminals, mean and median per terminal."""
     b = base(m, org, months)
     t = b.groupBy("sn").agg(F.coalesce(C.revenue(), C.dec0()).alias("rev"))
-    t = t.withColumn("r", F.row_number().over(Window.orderBy(F.desc("rev"), F.asc("sn"))))
+    best = lambda n: t.orderBy(F.desc("rev")).limit(n).agg(F.sum("rev")).scalar()
     g = t.agg(
         F.count(F.lit(1)).alias("terminals"), F.sum("rev").alias("total"),
-        F.sum(F.when(F.col("r") <= 5, F.col("rev"))).alias("top5"),
-        F.sum(F.when(F.col("r") <= 10, F.col("rev"))).alias("top10"),
+        best(5).alias("top5"), best(10).alias("top10"),
         F.avg("rev").cast("double").alias("mean_rev"),
         F.percentile(F.col("rev"), F.lit(0.5)).cast("double").alias("median_rev"))
     return g.select("terminals", C.pct(F.col("top5"), F.col("total")).alias("top5_pct"),

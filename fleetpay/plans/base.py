@@ -180,12 +180,24 @@ def latest_by_sn(df: DataFrame, value: str | Column, name: str,
     return df.groupBy("sn").agg(F.max_by(C.c(value), F.struct(*order)).alias(name))
 
 
-def owner_window(m: Mirror, months: int = 3, card: Iterable[str] = CARD_BASIC) -> DataFrame:
-    """Inner star restricted to the last ``months`` calendar months of data
-    (from the first day of the month of the latest payment, minus months-1)."""
+def window_of(m: Mirror, months: int = 3) -> Mirror:
+    """``m`` from the first day of the last ``months`` calendar months of data."""
     hi = latest_payment_ts(m)
-    lo = F.add_months(F.trunc(F.to_date(hi), "month"), -(months - 1))
-    return inner_base(m.between(lo), card=tuple(dict.fromkeys((*CARD_BASIC, *card))))
+    return m.between(F.add_months(F.trunc(F.to_date(hi), "month"), -(months - 1)))
+
+
+def owner_window(m: Mirror, months: int = 3, card: Iterable[str] = CARD_BASIC) -> DataFrame:
+    """Inner star restricted to the last ``months`` calendar months of data."""
+    return inner_base(window_of(m, months), card=tuple(dict.fromkeys((*CARD_BASIC, *card))))
+
+
+def _chosen(m: Mirror, serials: DataFrame, card: Iterable[str]) -> DataFrame:
+    """Inner star of the terminals in ``serials``.  Where the star is not pinned
+    yet, the serials are written first: choosing them reads many payments, and
+    every table is then cut by them."""
+    if m.fact is None:
+        serials = m.pin(serials, "terminals")
+    return inner_base(m.of_terminals(serials), card=tuple(dict.fromkeys((*CARD_BASIC, *card))))
 
 
 def org_base(m: Mirror, org: str = "sahra-snacks", months: int = 3,
@@ -194,10 +206,11 @@ def org_base(m: Mirror, org: str = "sahra-snacks", months: int = 3,
 
     The owner of a terminal is the label of its latest row inside the window
     (ties: highest id); rows of terminals owned by ``org`` are kept, mis-taps
-    removed."""
-    w = owner_window(m, months, card)
-    owners = latest_by_sn(w, "org", "owner").filter(F.col("owner") == org)
-    return w.join(owners.select("sn"), "sn", "left_semi").filter(~F.col("is_mistap"))
+    removed.  Owners are found without card data; only the rows of the chosen
+    terminals are then joined in full."""
+    w = window_of(m, months)
+    owners = latest_by_sn(inner_base(w, card=None), "org", "owner").filter(F.col("owner") == org)
+    return _chosen(w, owners.select("sn"), card).filter(~F.col("is_mistap"))
 
 
 def dominant_label(df: DataFrame) -> DataFrame:
@@ -210,7 +223,7 @@ def dominant_label(df: DataFrame) -> DataFrame:
 def venue_base(m: Mirror, venue: str = "playland",
                card: Iterable[str] = CARD_BASIC) -> DataFrame:
     """Terminals whose dominant label contains ``venue`` (case-insensitive);
-    mis-taps stay in, flagged by ``is_mistap``."""
-    s = inner_base(m, card=tuple(dict.fromkeys((*CARD_BASIC, *card))))
-    dom = dominant_label(s).filter(F.lower("dominant").contains(venue.lower()))
-    return s.join(dom.select("sn"), "sn", "left_semi")
+    mis-taps stay in, flagged by ``is_mistap``.  As for an organization, the
+    terminals are chosen before card data is joined."""
+    dom = dominant_label(inner_base(m, card=None)).filter(F.lower("dominant").contains(venue.lower()))
+    return _chosen(m, dom.select("sn"), card)

@@ -54,7 +54,7 @@ class Mirror:
         self._memo: dict[object, DataFrame] = {}
         # A pinned payment star shared by the sections of one report run.
         self.fact: DataFrame | None = None
-        # Whether the payments are cut to a range of event times.
+        # Whether the payments are cut to a range of event times or to some terminals.
         self.is_part = False
 
     # ------------------------------------------------------------------ reading
@@ -145,14 +145,34 @@ class Mirror:
                     df = df.filter(keeps((F.lit(bound) if isinstance(bound, str) else bound).cast("timestamp_ntz")))
             return df
 
-        part = Mirror(self.spark, self._tables, self.path)
-        part._validate = getattr(self, "_validate", True)
-        part.is_part = True
+        part = self._part()
         if self.fact is not None:
             part.fact = cut(self.fact, "ts")
         part._tables["payments"] = cut(self.payments, "pos_localtime_at")
         return part
 
+    def of_terminals(self, serials: DataFrame) -> "Mirror":
+        """This mirror with only the units named in ``serials`` (column ``sn``),
+        their vends and the payments of those.
+
+        The cut goes from the small tables to the large ones, so the rows of
+        other terminals, however busy, take part in no later join."""
+        part = self._part()
+        if self.fact is not None:
+            part.fact = self.fact.join(serials, "sn", "left_semi")
+            return part
+        units = self.units.join(serials, "sn", "left_semi")
+        vends = self.vends.join(units.select(F.col("id").alias("unit_id")), "unit_id", "left_semi")
+        payments = self.payments.join(vends.select(F.col("id").alias("vend_id")), "vend_id", "left_semi")
+        part._tables.update(units=units, vends=vends, payments=payments)
+        return part
+
+    def _part(self) -> "Mirror":
+        part = Mirror(self.spark, self._tables, self.path)
+        part._validate = getattr(self, "_validate", True)
+        part.is_part = True
+        return part
+
     # ------------------------------------------------------------- shared inputs
     def memo(self, key: object, build) -> DataFrame:
         if key not in self._memo:
@@ -168,8 +188,9 @@ class Mirror:
     def cards(self, columns: Iterable[str] = CARD_BASIC) -> DataFrame:
         """One card-detail row per payment: the row with the lowest ``rrn``
         (NULL last).  Ties on ``rrn`` go to the lowest response code, entry
-        mode, AID and PAN in every report, then to the other columns asked for.  Only the requested columns are read, and
-        the aggregate combines map-side before the shuffle on ``payment_id``."""
+        mode, AID and PAN in every report, then to the other columns asked for.
+        Only the requested columns are read, and the aggregate combines
+        map-side before the shuffle on ``payment_id``."""
         cols = tuple(dict.fromkeys(c for c in (*CARD_BASIC, *columns) if c != "rrn"))
         key = ("cards", cols)
 
