@@ -20,6 +20,8 @@ from fleetpay.llm.words import word_beginnings
 # Words are known by their first bytes, so that endings and attached
 # punctuation do not matter.
 BEGINNINGS = (4, 5, 6, 8)
+# Rarer features would only let the model learn its sample by heart.
+LEAST_SHARE = 1 / 160
 _END = np.zeros(256, bool)
 _END[[ord(c) for c in ".!?\n"]] = True
 
@@ -69,14 +71,14 @@ def fit(sample: pd.DataFrame, steps: int = 300, rate: float = 0.1, ridge: float
         return blank
     hashes, doc, sentence, owner = np.concatenate(hashes), np.concatenate(doc), np.concatenate(sentence), np.array(owner)
     y = sample["y"].to_numpy(float)
-    # Features seen in at least 3 documents of the sample, and seen more often under one label than the other.
+    # Features that enough documents of the sample hold, and far more often under one label than under the other.
     features, column = np.unique(hashes, return_inverse=True)
     pairs = np.unique(column * len(y) + doc)
     del hashes, doc
     seen, toxic = pairs // len(y), y[pairs % len(y)]
     one, all_ = np.bincount(seen, toxic, features.size), np.bincount(seen, minlength=features.size)
     lean = np.abs(np.log((one + 0.5) / (y.sum() + 1)) - np.log((all_ - one + 0.5) / ((1 - y).sum() + 1)))
-    keep = (all_ >= 3) & (lean > 1)
+    keep = (all_ >= max(3, len(y) * LEAST_SHARE)) & (lean > 1.5)
     if not keep.any():
         return blank
     place = np.cumsum(keep) - 1
