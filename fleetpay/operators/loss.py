@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
+from fleetpay.plans.medians import medians
 from fleetpay.sources.mirror import Mirror
 
 
@@ -264,10 +265,10 @@ def revenue_per_unit_monthly(m: Mirror) -> DataFrame:
     """Per month: active terminals and mean and median approved revenue per terminal."""
     b = B.inner_base(m, card=None).filter(F.col("ts").isNotNull()).withColumn("month", C.month_str("ts"))
     t = b.groupBy("sn", "month").agg(C.revenue().alias("unit_rev"))
-    return t.groupBy("month").agg(
+    g = t.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_units"), F.sum("unit_rev").cast("decimal(29,2)").alias("revenue"),
-        F.avg("unit_rev").cast("double").alias("per_unit_avg"),
-        F.percentile(F.col("unit_rev"), F.lit(0.5)).cast("double").alias("per_unit_median"))
+        F.avg("unit_rev").cast("double").alias("per_unit_avg"))
+    return g.join(medians(t, "unit_rev", "month").withColumnRenamed("median", "per_unit_median"), "month", "left")
 
 
 def _window_30(b: DataFrame, days: int = 30) -> Column:

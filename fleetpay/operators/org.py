@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetpay.functions import columns as C
 from fleetpay.operators.kpi import check_bucket
 from fleetpay.plans import base as B
+from fleetpay.plans.medians import medians
 from fleetpay.sources.mirror import CARD_BASIC, Mirror
 
 ORG = "sahra-snacks"
@@ -107,7 +108,7 @@ def revenue_concentration(m: Mirror, org: str = ORG, months: int = MONTHS) -> Da
         F.count(F.lit(1)).alias("terminals"), F.sum("rev").alias("total"),
         best(5).alias("top5"), best(10).alias("top10"),
         F.avg("rev").cast("double").alias("mean_rev"),
-        F.percentile(F.col("rev"), F.lit(0.5)).cast("double").alias("median_rev"))
+        medians(t, "rev").scalar().alias("median_rev"))
     return g.select("terminals", C.pct(F.col("top5"), F.col("total")).alias("top5_pct"),
                     C.pct(F.col("top10"), F.col("total")).alias("top10_pct"), "mean_rev", "median_rev")
 

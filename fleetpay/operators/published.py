@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
+from fleetpay.plans.medians import medians
 from fleetpay.sources.mirror import Mirror
 
 
@@ -215,8 +216,8 @@ def mean_median_ratio(m: Mirror) -> DataFrame:
     """Balance of the network per month: mean over median approved revenue per terminal."""
     b = B.inner_base(m, card=None).filter(C.ok() & F.col("ts").isNotNull()).withColumn("month", C.month_str("ts"))
     t = b.groupBy("month", "sn").agg(F.sum("amount").alias("rev"))
-    g = t.groupBy("month").agg(F.avg("rev").cast("double").alias("mean_rev"),
-                               F.percentile(F.col("rev"), F.lit(0.5)).cast("double").alias("median_rev"))
+    g = t.groupBy("month").agg(F.avg("rev").cast("double").alias("mean_rev"))
+    g = g.join(medians(t, "rev", "month").withColumnRenamed("median", "median_rev"), "month", "left")
     return g.withColumn("ratio", F.try_divide(F.col("mean_rev"), F.col("median_rev")))
 
 
