@@ -1,8 +1,9 @@
 """Training documents that contain benchmark items, whole, edited or paraphrased.
 
-Rare word n-grams of the items seed the search; where an item's seeds meet a
-document, Smith-Waterman alignment of their words scores the passage, so that
-changed, dropped and added words only lower the score.
+Every word n-gram of the items seeds the search, as an edit may break any of
+them.  Where one meets a document and enough of the item's words are near it,
+Smith-Waterman alignment of their words scores the passage, so that changed,
+dropped and added words only lower the score.
 """
 
 from __future__ import annotations
@@ -12,12 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from fleetpay.llm.words import ngram_hashes, word_hashes
 
 SEED_WORDS = 3
-SEED_EVERY = 4
 BLOCK_WORDS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -44,38 +44,13 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best / (MATCH * max(1, item.size)), *end
 
 
-def _seed_counts(docs: DataFrame, seeds: np.ndarray) -> np.ndarray:
-    """Occurrences of each of the sorted ``seeds`` in all documents."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(seeds.size, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                found = ngram_hashes(word_hashes(text), SEED_WORDS)
-                at = np.minimum(np.searchsorted(seeds, found), seeds.size - 1)
-                total += np.bincount(at[seeds[at] == found], minlength=seeds.size)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": used, "n": total[used]})
-
-    counts = np.zeros(seeds.size, np.int64)
-    found = docs.select("text").mapInPandas(run, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["seed"].to_numpy(np.int64)] = found["n"]
-    return counts
-
-
-def _rare_seeds(words: list[np.ndarray], docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted seed hashes with their item and place.  Each stretch of a few
-    n-grams of an item gives its rarest one, so every part of it is covered."""
+def _seeds(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of all n-grams of the items, with their item and place."""
     grams = [ngram_hashes(w, SEED_WORDS) for w in words]
-    seeds = np.unique(np.concatenate(grams))
-    counts = _seed_counts(docs, seeds)
-    found = []
-    for item, own in enumerate(grams):
-        n = counts[np.searchsorted(seeds, own)]
-        for lo in range(0, own.size, SEED_EVERY):
-            k = lo + int(n[lo:lo + SEED_EVERY].argmin())
-            found.append((own[k], item, k))
-    found.sort()
-    return (np.array([f[0] for f in found], np.uint64), np.array([f[1] for f in found]), np.array([f[2] for f in found]))
+    seeds = np.concatenate(grams)
+    order = np.argsort(seeds, kind="stable")
+    item = np.repeat(np.arange(len(grams)), [g.size for g in grams])
+    return seeds[order], item[order], np.concatenate([np.arange(g.size) for g in grams])[order]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -114,9 +89,10 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, at_least: float
     return result
 
 
-def _best_alignments(text: str | None, words: list[np.ndarray], seeds: np.ndarray, item: np.ndarray,
+def _best_alignments(text: str | None, at_least: float, words: list[np.ndarray], seeds: np.ndarray, item: np.ndarray,
                      place: np.ndarray) -> dict[int, tuple[float, int, int]]:
-    """For each item whose seeds occur in the text, its best alignment."""
+    """For each item whose seeds occur in the text, its best alignment.  Those
+    that cannot score ``at_least`` may be missing."""
     own = word_hashes(text)
     grams = ngram_hashes(own, SEED_WORDS)
     lo, hi = np.searchsorted(seeds, grams), np.searchsorted(seeds, grams, side="right")
@@ -131,6 +107,9 @@ def _best_alignments(text: str | None, words: list[np.ndarray], seeds: np.ndarra
                 continue
             low, high = max(0, begin - n // 2), begin + n + n // 2
             tried[which] = (low, high)
+            # The words that both sides have bound the score.
+            if np.isin(words[which], own[low:high]).sum() < at_least * n:
+                continue
             score, first, last = align(words[which], own[low:high])
             if score > found.get(which, (0,))[0]:
                 found[which] = (score, low + first, low + last)
@@ -138,13 +117,13 @@ def _best_alignments(text: str | None, words: list[np.ndarray], seeds: np.ndarra
 
 
 def _matches(docs: DataFrame, ids: list, words: list[np.ndarray], at_least: float, schema: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((words, *_rare_seeds(words, docs)))
+    shared = docs.sparkSession.sparkContext.broadcast((words, *_seeds(words)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                found = _best_alignments(text, *shared.value)
+                found = _best_alignments(text, at_least, *shared.value)
                 rows += [(doc, ids[k], *f) for k, f in sorted(found.items()) if f[0] >= at_least]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "last_word"]).astype(
                 {"doc_id": "Int64", "item_id": "Int64"})
@@ -160,11 +139,11 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, at_least: float
 
 
 def _clean(docs: DataFrame, words: list[np.ndarray], at_least: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((words, *_rare_seeds(words, docs)))
+    shared = docs.sparkSession.sparkContext.broadcast((words, *_seeds(words)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (_best_alignments(text, *shared.value) for text in batch.column("text").to_pylist())
+            found = (_best_alignments(text, at_least, *shared.value) for text in batch.column("text").to_pylist())
             yield batch.filter(pa.array([all(f[0] < at_least for f in x.values()) for x in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -150,6 +150,21 @@ def test_benchmark_copies_are_found_when_edited(spark):
     assert decontaminate.contaminated_passages(frame, benchmark.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("verbatim", [0, 1])
+def test_benchmark_copies_are_found_when_all_or_most_are_edited(spark, verbatim):
+    """One edited copy of each item, alone and beside a verbatim one."""
+    rng = random.Random(13)
+    items = [(k, sentence(rng, 20)) for k in range(150)]
+    edited = [" ".join(f"x{rng.randrange(4000)}" if rng.random() < 0.25 else w for w in t.split()) for _, t in items]
+    docs = [(k, f"{sentence(rng, 30)} {t} {sentence(rng, 30)}") for k, t in enumerate(edited + [t for _, t in items] * verbatim)]
+    hashes = decontaminate.word_hashes
+    expected = {(k, k % 150) for k, t in docs if decontaminate.align(hashes(items[k % 150][1]), hashes(t))[0] >= 0.6}
+    assert len(expected) > 75 + 150 * verbatim
+    found = decontaminate.contaminated_passages(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_alignment_scores_like_the_full_matrix():
     rng = np.random.default_rng(5)
     for _ in range(40):
