@@ -60,6 +60,17 @@ def test_line_windows_match_plain_scan(spark):
     assert changed > 5
 
 
+def test_long_passages_of_few_lines_are_cut(spark):
+    rng = random.Random(14)
+    long, half, other = sentence(rng, 51), sentence(rng, 26), sentence(rng, 25)
+    own = [sentence(rng, 60) for _ in range(6)]
+    texts = [long, f"{own[0]}\n{half}\n{other}", f"Hello\n{own[1]}\n  {long} \n{own[2]}", long, f"Hello\n{own[3]}",
+             f"{half}\n\n{other}\n{own[4]}", f"{half}\n{own[5]}\n{other}"]
+    got = rows(line_dedup.without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), DOCS)))
+    assert [got[k]["text"] for k in range(7)] == [*texts[:2], f"Hello\n{own[1]}\n{own[2]}", "", texts[4], own[4], texts[6]]
+    assert [got[k]["removed_lines"] for k in range(7)] == [0, 0, 1, 1, 0, 2, 0]
+
+
 def test_line_dedup_keeps_odd_rows(odd):
     data, frame = odd
     out = line_dedup.without_repeated_passages(frame)
