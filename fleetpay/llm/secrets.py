@@ -23,6 +23,10 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])[A-Za-z0-9+/_=.-]{16,}")
+# Formats of keys: by their beginning, or a long run of digits and letters of both cases.
+_KEY_LIKE = re.compile(
+    r"(?:gh[a-z]_|github_pat_|[a-z]{2}_(?:live|test)_|xox[a-z]-|AIza|eyJ)[A-Za-z0-9+/_.=-]{16,}"
+    r"|(?:.*[_.=-])?(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{16,}(?:[_.=-].*)?")
 KINDS = ("assign", "access", "hex", "learned")
 SAMPLE_ROWS = 4_000
 BEFORE, AFTER = 20, 8
@@ -85,10 +89,10 @@ def _convolve(rows: list[np.ndarray], filters: np.ndarray, bias: np.ndarray):
     return np.maximum(best, 0), where, flat
 
 
-def fit(positive: list[np.ndarray], negative: list[np.ndarray], steps: int = 400, rate: float = 0.01) -> SecretModel:
+def fit(positive: list[np.ndarray], formats: list[int], negative: list[np.ndarray], steps: int = 400, rate: float = 0.01) -> SecretModel:
     """Train on two thirds of the labelled candidates.  The rest calibrates the
     probability and sets the threshold: the highest that still finds 98 of 100
-    secrets."""
+    secrets of each of the ``formats``, which are given for every positive."""
     rng = np.random.default_rng(11)
     rows = positive + negative
     y = np.repeat([1.0, 0.0], [len(positive), len(negative)])
@@ -119,13 +123,14 @@ def fit(positive: list[np.ndarray], negative: list[np.ndarray], steps: int = 400
         gap = 1 / (1 + np.exp(-np.clip(scale * logit + shift, -30, 30))) - target
         scale, shift = scale - 0.05 * float((gap * logit).mean()), shift - 0.05 * float(gap.mean())
     scores = SecretModel(*w, scale, shift, 0.5).probability([rows[k] for k in held])
-    threshold = float(np.quantile(scores[truth == 1], 1 - RECALL, method="lower")) if truth.any() else 1.0
-    return SecretModel(raw.filters, raw.bias, raw.out, scale, shift, max(0.5, threshold))
+    form = np.array(formats + [-1] * len(negative))[held]
+    threshold = min((float(np.quantile(scores[form == k], 1 - RECALL, method="lower")) for k in np.unique(form[truth == 1])), default=1.0)
+    return SecretModel(raw.filters, raw.bias, raw.out, scale, shift, threshold)
 
 
-def made_up_findings(texts: list[str], n: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """``n`` made-up keys of common formats, and as many strings that only look
-    like keys, each set into a text of the corpus."""
+def made_up_findings(texts: list[str], n: int) -> tuple[list[np.ndarray], list[int], list[np.ndarray]]:
+    """``n`` made-up keys of common formats, the number of each one's format, and
+    as many strings that only look like keys, each set into a text of the corpus."""
     rng = np.random.default_rng(5)
     digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     some = lambda alphabet, size: "".join(rng.choice(list(alphabet), size))
@@ -135,6 +140,7 @@ def made_up_findings(texts: list[str], n: int) -> tuple[list[np.ndarray], list[n
         lambda: "sk_live_" + some(digits + lower + upper, 24),
         lambda: f"xoxb-{some(digits, 12)}-{some(digits + lower + upper, 24)}",
         lambda: "AIza" + some(digits + lower + upper + "_-", 35),
+        lambda: word() + rng.choice(["_", "-"]) + some(digits + lower + upper, int(rng.integers(20, 48))),
         lambda: ".".join(("eyJ" + some(digits + lower + upper, 33), "eyJ" + some(digits + lower + upper, 60), some(digits + lower + upper + "_-", 43))),
         lambda: some(digits + lower + upper + "+/", int(rng.integers(24, 64))) + rng.choice(["", "=", "=="]),
         lambda: some(digits + lower + upper, int(rng.integers(20, 48)))]
@@ -156,25 +162,28 @@ def made_up_findings(texts: list[str], n: int) -> tuple[list[np.ndarray], list[n
         return _codes(text[:at] + value + " " + text[at:at + AFTER], at, at + len(value))
 
     make = lambda kinds: [placed(str(kinds[k % len(kinds)]())) for k in range(n)]
-    return make(keys), make(others)
+    return make(keys), [k % len(keys) for k in range(n)], make(others)
 
 
 def learn(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS, made_up: int = 3_000) -> SecretModel:
     """Fit the network on candidates of at most ``rows`` documents with at most
     ``chars`` characters each, and on ``made_up`` made-up findings of either
     label.  What the patterns find counts as secret, other candidates of the
-    sample do not."""
+    sample do not, except that those in the format of a key are left out: they
+    may be real ones."""
     short = docs.select("doc_id", "text").where(F.length("text").between(1, chars))
     # Only ids are ranked, so tasks do not send their texts to the driver.
     ids = spread(short.select("doc_id").where("doc_id is not null").distinct(), rows)
     sample = short.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
     texts = sorted(r["text"] for r in sample.select("text").collect()) or [" "]
-    positive, negative = made_up_findings(texts, made_up)
+    positive, formats, negative = made_up_findings(texts, made_up)
     for text in texts:
         spans = pattern_spans(text)
         positive += [_codes(text, start, end) for start, kind, end in spans if kind]
-        negative += [_codes(text, *c) for c in candidates(text, spans)]
-    return fit(positive, negative)
+        negative += [_codes(text, a, b) for a, b in candidates(text, spans) if not _KEY_LIKE.fullmatch(text, a, b)]
+    # Access keys and hexadecimal keys of the corpus count as one more format.
+    formats += [-2] * (len(positive) - len(formats))
+    return fit(positive, formats, negative)
 
 
 def find(docs: DataFrame, model: SecretModel) -> DataFrame:

@@ -240,6 +240,16 @@ def test_secret_patterns_and_network(spark, secret_model):
     assert sum(got[k + 7]["n_learned"] for k in range(30)) >= 27
 
 
+@pytest.mark.parametrize("prefix", ["sk_live_", "svc-"])
+def test_keys_that_are_common_in_the_corpus_are_found(spark, prefix):
+    rng = random.Random(15)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    made_up = [prefix + "".join(rng.choices(letters, k=24)) for _ in range(2000)]  # not real keys
+    frame = spark.createDataFrame([(k, f"{sentence(rng, 8)} {key} {sentence(rng, 8)}") for k, key in enumerate(made_up)], DOCS)
+    found = secrets.find(frame, secrets.learn(frame)).where("n_learned > 0").count()
+    assert found >= 1900
+
+
 def test_text_counts_match_plain_counts(spark, odd):
     rng = random.Random(8)
     texts = [" ".join(rng.choice("ab*$cd|") for _ in range(rng.randrange(60))) + "\n" + "\n".join(rng.choice(["x", "y z", " ", ""]) for _ in range(9)) for _ in range(80)]
