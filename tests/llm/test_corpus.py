@@ -322,6 +322,17 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in language.predict(frame, {}).collect()} == {"und"}
 
 
+def test_language_with_only_long_texts_is_learned(spark):
+    rng = random.Random(16)
+    make = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    data = [(k, make("abcdefgh", 40), "aa") for k in range(20)] + [(k, make("mnopqrst", 400), "bb") for k in range(20, 40)]
+    frame = spark.createDataFrame(data + [(50, "1 " * 600, "cc")], "doc_id bigint, text string, lang string")
+    profiles = language.learn_profiles(frame, labelled.fold(1) == 0, chars=1000)
+    assert sorted(profiles) == ["aa", "bb"]
+    got = rows(language.predict(frame, profiles))
+    assert [k for k, _, lang in data if got[k]["lang_pred"] != lang] == []
+
+
 def test_row_by_row_operators_take_odd_rows(spark, odd, secret_model):
     data, frame = odd
     none = pd.DataFrame({"text": [], "y": []})
