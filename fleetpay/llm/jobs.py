@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetpay.llm import bpe, decontaminate, labelled, language, line_dedup, ngram_join, pages, quality, rules, secrets, toxicity
+from fleetpay.llm import (bpe, decontaminate, fill_in_middle, labelled, language, line_dedup, ngram_join, pages, quality,
+                          rules, secrets, substring_dedup, toxicity, whitening)
 from fleetpay.llm.storage import table
 
 
@@ -73,3 +74,32 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document: sets of four-word
     n-grams with a Jaccard similarity of 0.85 or more."""
     return ngram_join.near_duplicate_classes(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading principal components, in units of
+    their standard deviation: one row for each vector and component."""
+    vectors = whitening.fixed_point(table(spark, folder, "embeddings"))
+    model = whitening.fit(vectors)
+    explained = (model.variances / model.total_variance).tolist() if model.total_variance else [None] * len(model.variances)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+    share = F.array(*[F.lit(x).cast("double") for x in explained])
+    return rows.select("vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+                       "whitened", F.get(share, "k").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut for fill-in-the-middle training, with digests
+    of the example and of the text restored from it."""
+    examples = fill_in_middle.to_fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(), 256).alias("restored_sha256"))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages that an earlier one
+    holds, with a digest of the words that stay."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return substring_dedup.without_repeated_words(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
