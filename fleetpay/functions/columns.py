@@ -167,6 +167,17 @@ def ntz_seconds(col: str | Column) -> Column:
     return days * 86400 + F.hour(x) * 3600 + F.minute(x) * 60 + F.floor(F.second(x)).cast("long")
 
 
+def ntz_micros(col: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp read as UTC."""
+    x = c(col)
+    return ntz_seconds(x) * 1_000_000 + F.date_format(x, "SSSSSS").cast("long")
+
+
+def trimmed_lower(col: str | Column) -> Column:
+    """Lower-case text without surrounding white space; NULL when nothing is left."""
+    return nullif_blank(F.lower(F.btrim(c(col), F.lit(" \t\n\x0b\f\r"))))
+
+
 def month_str(col: str | Column = "ts") -> Column:
     return F.date_format(c(col), "yyyy-MM")
 

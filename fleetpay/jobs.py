@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpay.operators import (export, fleet, growth, ingest, kpi, loss, mistap, org, outage, profile,
-                                published, reconcile)
+                                published, purchases, reconcile, rollup)
 from fleetpay.plans import reports
 from fleetpay.session import tune
 from fleetpay.sources.mirror import Mirror, checkpoint_dir
@@ -216,6 +216,19 @@ mean_median_ratio = _job(published.mean_median_ratio)
 approx_median_check_monthly = _job(published.approx_median_check_monthly)
 approx_active_terminals_daily = _job(published.approx_active_terminals_daily)
 
+# purchases
+lost_sales = _job(purchases.lost_sales)
+refund_claims = _job(purchases.refund_claims)
+
+ce_shared_or_local = _job(outage.ce_shared_or_local)
+terminal_outages = _job(outage.terminal_outages)
+replaced_terminals = _job(fleet.replaced_terminals)
+field_service_list = _job(fleet.field_service_list)
+active_terminals_rolling = _job(fleet.active_terminals_rolling)
+owner_restatement = _job(org.owner_restatement)
+late_revenue_monthly = _job(reconcile.late_revenue_monthly)
+empty_code_all_time = _job(loss.empty_code_all_time)
+
 # writing jobs
 
 
@@ -251,7 +264,16 @@ def ce_stream_hourly(spark: SparkSession, path: str) -> DataFrame:
     q = streaming.ce_hourly_stream(m, os.path.join(path, "payments.parquet"), os.path.join(out, "table"),
                                    os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    return streaming.read_hourly(spark, os.path.join(out, "table"))
+    return streaming.hourly_table(spark, os.path.join(out, "table")).read()
+
+
+def terminal_status_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the status of every terminal; return the status table."""
+    out = state_folder(spark, "terminal-status", path)
+    m = open_mirror(spark, path)
+    streaming.terminal_status_stream(m, os.path.join(path, "payments.parquet"), os.path.join(out, "table"),
+                                     os.path.join(out, "checkpoint")).awaitTermination()
+    return streaming.status_table(spark, os.path.join(out, "table")).read()
 
 
 def ce_snapshot_capture(spark: SparkSession, path: str) -> DataFrame:
@@ -268,6 +290,22 @@ def export_raw_quarterly(spark: SparkSession, path: str) -> DataFrame:
     return raw
 
 
+def export_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Write the raw archive and quarter files; return their manifest."""
+    return export.raw_export_manifest(open_mirror(spark, path), run_folder(spark, "export-raw"))
+
+
+def terminal_day_rollup_sync(spark: SparkSession, path: str) -> DataFrame:
+    """Bring the stored daily rollup of every terminal up to date and return it."""
+    return rollup.sync(open_mirror(spark, path), state_folder(spark, "terminal-days", path), "year").drop("last_unit")
+
+
+def owner_history_build(spark: SparkSession, path: str) -> DataFrame:
+    """Write the ownership history of every terminal and return it."""
+    m = open_mirror(spark, path)
+    return m.pin(fleet.owner_history(m), "owner-history")
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df``, written as CSV with a header under a new folder."""
     export.write_csv(df, run_folder(spark, name))

@@ -173,13 +173,42 @@ def write_entry(m: Mirror, name: str, build: Callable[[], DataFrame], path: str,
         return name, None, None, f"failed: {type(e).__name__}"
 
 
-def write_raw_quarterly(m: Mirror, raw: DataFrame, out: str) -> list[Entry]:
-    """The archive of ``raw`` (gzip, whole period) and a folder for each calendar
-    quarter, named yyyyqN."""
+def write_quarters(m: Mirror, raw: DataFrame, out: str) -> list[Entry]:
+    """A folder ``quarter=yyyyqN`` under ``out`` for each calendar quarter of
+    ``raw``, all from one pass, which also counts the rows of each.
+
+    If that pass fails, the quarters are written one by one, so that a quarter
+    that cannot be written keeps none of the others back."""
     label = F.concat(F.year("ts"), F.lit("q"), F.quarter("ts"))
-    quarters = sorted(r[0] for r in raw.filter(F.col("ts").isNotNull()).select(label).distinct().collect())
-    return [write_entry(m, "raw_all", lambda: raw, os.path.join(out, "raw_all"), "gzip")] + [
-        write_entry(m, q, lambda q=q: raw.filter(label == q), os.path.join(out, q)) for q in quarters]
+    dated = raw.filter(F.col("ts").isNotNull()).withColumn("quarter", label)
+    quarters = sorted(r[0] for r in dated.select("quarter").distinct().collect())
+    if not quarters:
+        return []
+    folders = {q: os.path.join(out, f"quarter={q}") for q in quarters}
+    counts = Observation()
+    observed = dated.hint("rebalance", "quarter").observe(counts, *[C.count_when(F.col("quarter") == q).alias(q) for q in quarters])
+    try:
+        observed.write.mode("error").option("header", True).partitionBy("quarter").csv(out)
+    except Exception:  # reported below for the quarters it concerns
+        return [write_entry(m, q, lambda q=q: dated.filter(F.col("quarter") == q).drop("quarter"), folders[q]) for q in quarters]
+    rows = counts.get
+    return [(q, int(rows[q]), data_bytes(m.spark, folders[q]), "ok") for q in quarters]
+
+
+def write_raw_quarterly(m: Mirror, raw: DataFrame, out: str) -> list[Entry]:
+    """The archive of ``raw`` (gzip, whole period) and its calendar quarters."""
+    return [write_entry(m, "raw_all", lambda: raw, os.path.join(out, "raw_all"), "gzip"),
+            *write_quarters(m, raw, os.path.join(out, "raw_quarters"))]
+
+
+def raw_export_manifest(m: Mirror, out: str) -> DataFrame:
+    """Export the raw payments under ``out``; one row for the archive (``all``) and
+    for each quarter with its rows, bytes and whether it was written."""
+    raw = m.pin(export_raw(m), "raw-export")
+    manifest = write_manifest(m, write_raw_quarterly(m, raw, out), out)
+    return manifest.select(
+        F.when(F.col("dataset") == "raw_all", "all").otherwise(F.col("dataset")).alias("period"), "rows", "bytes",
+        F.split("status", ":")[0].alias("status"))
 
 
 DATASETS: dict[str, Callable[[Mirror], DataFrame]] = {

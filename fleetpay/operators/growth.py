@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpay.functions import columns as C
+from fleetpay.operators.rollup import day_rollup
 from fleetpay.plans import base as B
 from fleetpay.sources.mirror import Mirror
 
@@ -72,18 +73,22 @@ def month_daily_detail(m: Mirror) -> DataFrame:
         "day": F.to_date("ts"), "org": F.coalesce("org", F.lit(C.DASH))})
     b = b.filter(F.col("day").isNotNull())
     okc = C.ok()
-    g = b.groupBy("day").agg(
+    # Added up per terminal and label first: two distinct counts in one
+    # aggregate repeat each of its rows, and these are few.
+    t = b.groupBy("day", "sn", "org").agg(
         F.count(F.lit(1)).alias("pays"),
         C.count_when(okc).alias("ok"),
         C.count_when(C.declined()).alias("declined"),
         C.count_when(F.col("is_tech")).alias("tech_fail"),
         C.count_when(C.declined() & (F.col("code") == "CE")).alias("ce"),
-        C.sum_when(okc, F.col("amount")).alias("revenue"),
-        C.sum_when(okc, F.col("cash")).alias("cash"),
-        C.sum_when(okc, F.col("cashless")).alias("cashless"),
-        F.count_distinct(F.when(okc, F.col("sn"))).alias("terms"),
-        F.count_distinct(F.when(okc, F.col("org"))).alias("orgs"),
-    )
+        *[C.sum_when(okc, F.col(of)).alias(name) for name, of in (("revenue", "amount"), ("cash", "cash"), ("cashless", "cashless"))])
+    sold = F.col("ok") > 0
+    g = t.groupBy("day").agg(
+        *[F.sum(name).alias(name) for name in ("pays", "ok", "declined", "tech_fail", "ce")],
+        *[F.sum(name).cast(kind).alias(name) for name, kind in (
+            ("revenue", "decimal(29,2)"), ("cash", "decimal(28,2)"), ("cashless", "decimal(28,2)"))],
+        F.count_distinct(F.when(sold, F.col("sn"))).alias("terms"),
+        F.count_distinct(F.when(sold, F.col("org"))).alias("orgs"))
     g = _by_anchor(g).filter(F.col("day") >= F.trunc("anchor", "month"))
     return g.select(
         "day", "pays", "ok", C.pct(F.col("declined"), F.col("pays")).alias("decline_pct"),
@@ -201,19 +206,31 @@ def growth_new_vs_retained(m: Mirror) -> DataFrame:
     return g.withColumn("delta", (F.col("rev_cur") - F.col("rev_prev")).cast("decimal(30,2)"))
 
 
-def org_growth_delta(m: Mirror) -> DataFrame:
+def _spans(rollup: DataFrame) -> tuple[Column, Column, Column]:
+    """The last day of ``rollup``, and whether a row belongs to its month or to the
+    same days of the month before."""
+    anchor = rollup.select(F.max("day")).scalar()
+    cur = F.trunc(anchor, "month")
+    in_span = F.dayofmonth("day") <= F.dayofmonth(anchor)
+    return anchor, (F.col("day") >= cur) & in_span, (F.col("day") >= F.add_months(cur, -1)) & (F.col("day") < cur) & in_span
+
+
+def org_growth_delta(m: Mirror, rollup: DataFrame | None = None) -> DataFrame:
     """Per current owner: revenue and selling terminals this month against the
-    same days of last month.  A terminal counts wholly for its current owner."""
-    base = B.daily_base(m).withColumn("org", F.coalesce("org", F.lit(C.DASH)))
-    owners = B.latest_by_sn(base.filter(F.col("sn") != C.DASH), "org", "owner")
-    b = _periods(base).join(owners, "sn", "left")
-    b = b.withColumn("org", F.coalesce("owner", "org"))
-    okc = C.ok()
-    g = b.groupBy("org").agg(
-        F.coalesce(C.sum_when(okc & ~F.col("is_cur"), F.col("amount")), C.dec0()).alias("rev_prev"),
-        F.coalesce(C.sum_when(okc & F.col("is_cur"), F.col("amount")), C.dec0()).alias("rev_cur"),
-        F.count_distinct(F.when(okc & ~F.col("is_cur"), F.col("sn"))).alias("terms_prev"),
-        F.count_distinct(F.when(okc & F.col("is_cur"), F.col("sn"))).alias("terms_cur"))
+    same days of last month.  A terminal counts wholly for its current owner.
+    A stored ``rollup`` saves reading all payments."""
+    rollup = rollup if rollup is not None else day_rollup(m)
+    owner = F.max_by("org", F.struct("last_ts", "last_id"))
+    owners = rollup.filter(F.col("sn") != C.DASH).groupBy("sn").agg(owner.alias("owner"))
+    _, is_cur, is_prev = _spans(rollup)
+    t = rollup.withColumns({"is_cur": is_cur, "is_prev": is_prev}).filter(F.col("is_cur") | F.col("is_prev"))
+    t = t.join(owners, "sn", "left").groupBy(F.coalesce("owner", "org").alias("org"), "sn").agg(*[
+        x for name in ("prev", "cur") for x in (
+            C.sum_when(F.col(f"is_{name}"), F.col("revenue")).alias(f"rev_{name}"),
+            C.sum_when(F.col(f"is_{name}"), F.col("approved")).alias(f"ok_{name}"))])
+    g = t.groupBy("org").agg(
+        *[F.coalesce(F.sum(f"rev_{name}"), C.dec0()).cast("decimal(29,2)").alias(f"rev_{name}") for name in ("prev", "cur")],
+        *[C.count_when(F.col(f"ok_{name}") > 0).alias(f"terms_{name}") for name in ("prev", "cur")])
     return g.select("org", "rev_prev", "rev_cur",
                     (F.col("rev_cur") - F.col("rev_prev")).cast("decimal(30,2)").alias("delta"),
                     "terms_prev", "terms_cur")
@@ -236,10 +253,11 @@ def terminal_growth_contrib(m: Mirror, top: int = 15) -> DataFrame:
     return up.select(cols).unionByName(down.select(cols))
 
 
-def launch_cohort(m: Mirror, since: str = "2025-06-01") -> DataFrame:
-    """Terminals by month of their first approved sale, with a running total."""
-    b = B.daily_base(m, drop_no_unit=True).filter(C.ok() & F.col("ts").isNotNull())
-    first = b.groupBy("sn").agg(F.min(F.to_date("ts")).alias("first_day"))
+def launch_cohort(m: Mirror, since: str = "2025-06-01", rollup: DataFrame | None = None) -> DataFrame:
+    """Terminals by month of their first approved sale, with a running total.
+    A stored ``rollup`` saves reading all payments."""
+    sold = (rollup if rollup is not None else day_rollup(m)).filter((F.col("approved") > 0) & (F.col("sn") != C.DASH))
+    first = sold.groupBy("sn").agg(F.min("day").alias("first_day"))
     first = first.filter(F.col("first_day") >= F.lit(since).cast("date"))
     g = first.groupBy(C.month_str("first_day").alias("month")).agg(F.count(F.lit(1)).alias("started"))
     total = F.sum("started").over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
@@ -267,30 +285,25 @@ def hour_profile_week(m: Mirror, days: int = 7) -> DataFrame:
     return h.select("hour", "pays", "revenue", C.ratio(F.col("revenue"), F.col("ok")).alias("avg_check"))
 
 
-def fallen_terminals(m: Mirror, top: int = 20) -> DataFrame:
-    """Terminals with the largest revenue drop on equal spans, with days silent."""
-    b = B.daily_base(m, drop_no_unit=True)
-    n, cur, prev = _cut(b)
-    anchor = B.anchor_day(b)
-    b = b.withColumns({"loc": B.loc(), "org": F.coalesce("org", F.lit(C.DASH)), "day": F.to_date("ts")})
-    in_span = F.dayofmonth("ts") <= n
-    is_prev = (F.col("day") >= prev) & (F.col("day") < cur) & in_span
-    is_cur = (F.col("day") >= cur) & in_span
-    okc = C.ok()
-    latest = F.struct("ts", "id")
-    t = b.groupBy("sn").agg(
-        F.max_by("loc", latest).alias("loc"), F.max_by("org", latest).alias("org"),
-        F.max("day").alias("last_sale"),
-        C.count_when(is_prev).alias("pays_prev"), C.count_when(is_cur).alias("pays_cur"),
-        F.coalesce(C.sum_when(okc & is_prev, F.col("amount")), C.dec0()).alias("rev_prev"),
-        F.coalesce(C.sum_when(okc & is_cur, F.col("amount")), C.dec0()).alias("rev_cur"))
+def fallen_terminals(m: Mirror, top: int = 20, rollup: DataFrame | None = None) -> DataFrame:
+    """Terminals with the largest revenue drop on equal spans, with days silent.
+    A stored ``rollup`` saves reading all payments."""
+    rollup = (rollup if rollup is not None else day_rollup(m)).filter(F.col("sn") != C.DASH)
+    anchor, is_cur, is_prev = _spans(rollup)
+    total = lambda span, value, kind: F.coalesce(C.sum_when(span, F.col(value)), F.lit(0)).cast(kind)
+    t = rollup.groupBy("sn").agg(
+        F.max_by(F.struct("org", "last_unit"), F.struct("last_ts", "last_id")).alias("latest"), F.max("day").alias("last_sale"),
+        total(is_prev, "attempts", "bigint").alias("pays_prev"), total(is_cur, "attempts", "bigint").alias("pays_cur"),
+        total(is_prev, "revenue", "decimal(29,2)").alias("rev_prev"), total(is_cur, "revenue", "decimal(29,2)").alias("rev_cur"))
     t = t.filter(F.col("rev_prev") > 0).withColumns({
         "delta": (F.col("rev_cur") - F.col("rev_prev")).cast("decimal(30,2)"),
         "days_silent": F.datediff(anchor, F.col("last_sale")),
     })
     t = t.orderBy(F.asc("delta"), F.asc("sn")).limit(top)
-    return t.select("sn", "loc", "org", "pays_prev", "pays_cur", "rev_prev", "rev_cur", "delta",
-                    "last_sale", "days_silent")
+    places = m.units.select(F.col("id").alias("last_unit"), C.shown("location_name", C.DASH).alias("loc"))
+    t = t.withColumn("last_unit", F.col("latest.last_unit")).join(places, "last_unit", "left")
+    return t.select("sn", "loc", F.col("latest.org").alias("org"), "pays_prev", "pays_cur", "rev_prev", "rev_cur", "delta",
+                    "last_sale", "days_silent").orderBy(F.asc("delta"), F.asc("sn"))
 
 
 NEIGHBOURS = (-14, -7, 7, 14)

@@ -8,17 +8,16 @@ merging newly synced payments by id.
 * ``payment_fact_build`` writes the enriched fact partitioned by event month;
   every later reader sees that one written version.
 * ``payments_upsert_sync`` applies synced batches in ``synced_at`` order to a
-  target keyed by id.  The target is partitioned into id blocks so a batch
-  rewrites only the blocks it touches (dynamic partition overwrite, staged
-  through the checkpoint folder); a mark table records the highest
-  ``synced_at`` applied, so a rerun resumes after it and replaying a batch
-  changes nothing.
+  target keyed by id.  The target is a versioned table of id blocks, so a batch
+  rewrites only the blocks it touches and a stop at any point loses no row.  Each
+  commit records the highest ``synced_at`` applied, so a rerun resumes there and
+  replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +25,9 @@ from pyspark.sql import types as T
 
 from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
-from fleetpay.sources.files import read_if_exists
-from fleetpay.sources.mirror import Mirror, checkpoint_dir
+from fleetpay.sources.mirror import Mirror
 from fleetpay.sources.schema import PAYMENTS
+from fleetpay.sources.versioned import VersionedTable
 
 CLEAN_TABLES = ("orgs", "units", "vends", "payments", "payment_cashless", "modules", "module_details")
 
@@ -115,58 +114,43 @@ def payment_fact_build(m: Mirror, out: str) -> DataFrame:
 ID_BLOCK = 1_000_000
 
 
-def _block(col: str = "id"):
-    return F.floor(F.col(col) / ID_BLOCK).cast("long")
-
-
-def _marks(spark: SparkSession, target: str):
-    marks = read_if_exists(spark, target.rstrip("/") + "_marks", "synced_at timestamp, rows bigint")
-    return None if marks is None else marks.select(F.max("synced_at")).first()[0]
+def clean_payments(spark: SparkSession, target: str) -> VersionedTable:
+    """The merged payments at ``target``.  Ids grow with time, so a batch
+    touches few blocks of them."""
+    return VersionedTable(spark, target, PAYMENTS, F.floor(F.col("id") / ID_BLOCK))
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Merge one batch into ``target`` by id: a new id is inserted, an existing
     id is replaced when the incoming row has a later ``synced_at``.  Only the
     id blocks that the batch touches are read and rewritten."""
-    batch = batch.withColumn("id_block", _block())
-    if batch.isEmpty():
+    table = clean_payments(spark, target)
+    newest = batch.agg(F.max(F.unix_micros("synced_at"))).first()[0]
+    if newest is None:
         return
-    merged = batch
-    current = read_if_exists(spark, target, T.StructType([*PAYMENTS.fields, T.StructField("id_block", T.LongType())]))
-    if current is not None:
-        merged = batch.unionByName(current.join(batch.select("id_block").distinct(), "id_block", "left_semi"))
+    merged = batch.unionByName(table.read(table.touched(batch)))
     latest = F.max_by(F.struct(*[c for c in merged.columns if c != "id"]), F.col("synced_at"))
-    merged = merged.groupBy("id").agg(latest.alias("r")).select("id", "r.*")
-    stage = os.path.join(checkpoint_dir(spark), f"upsert-stage-{uuid.uuid4().hex}")
-    merged.write.mode("error").parquet(stage)
-    staged = spark.read.parquet(stage)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # One id block per task (large blocks split by adaptive execution).
-        staged.hint("rebalance", "id_block").write.mode("overwrite").partitionBy("id_block").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    mark = batch.agg(F.max("synced_at").alias("synced_at"), F.count(F.lit(1)).alias("rows"))
-    mark.write.mode("append").parquet(target.rstrip("/") + "_marks")
+    table.replace(merged.groupBy("id").agg(latest.alias("r")).select("id", "r.*"),
+                  str(max(newest, int(table.last_commit()[1] or newest))))
 
 
-def payments_upsert_sync(m: Mirror, target: str, unit: str = "month") -> DataFrame:
-    """Apply the payments in ``synced_at`` batches (``unit`` = day, week or month)
-    to ``target`` and return the merged table.
+def sync_batches(m: Mirror, mark: str | None, unit: str) -> Iterator[Mirror]:
+    """The payments from ``mark`` on (microseconds of ``synced_at``), as one part of
+    the mirror for each ``unit`` of time (day, week, month or year), in order.
 
-    A later run resumes at the recorded mark.  Rows that carry the mark's own
-    time are merged again, as more of them may have arrived since."""
-    spark = m.spark
-    p = m.payments
-    mark = _marks(spark, target)
-    pending = p if mark is None else p.filter(F.col("synced_at") >= F.lit(mark))
-    bounds = [r[0] for r in pending.select(F.date_trunc(unit, "synced_at").alias("b")).distinct()
-              .orderBy("b").collect()]
-    for b in bounds:
-        start = F.lit(b)
-        in_batch = F.col("synced_at").isNull() if b is None else (
-            (F.col("synced_at") >= start) & (F.col("synced_at") < start + F.expr(f"interval 1 {unit}")))
-        upsert_batch(spark, pending.filter(in_batch), target)
-    out = spark.read.parquet(target)
-    return out.select(*PAYMENTS.fieldNames())
+    Rows that carry the mark's own time come again, as more of them may have
+    arrived since."""
+    p = m.payments if mark is None else m.payments.filter(F.col("synced_at") >= F.timestamp_micros(F.lit(int(mark))))
+    starts = p.select(F.date_trunc(unit, "synced_at").alias("b")).filter("b is not null").distinct().orderBy("b").collect()
+    for (start,) in starts:
+        end = F.lit(start) + F.expr(f"interval 1 {unit}")
+        yield m.with_payments(p.filter((F.col("synced_at") >= F.lit(start)) & (F.col("synced_at") < end)))
+
+
+def payments_upsert_sync(m: Mirror, target: str, unit: str = "month") -> DataFrame:
+    """Apply the payments in ``synced_at`` batches to ``target`` and return the
+    merged table.  A later run resumes at the recorded mark."""
+    table = clean_payments(m.spark, target)
+    for part in sync_batches(m, table.last_commit()[1], unit):
+        upsert_batch(m.spark, part.payments, target)
+    return table.read()

@@ -241,6 +241,13 @@ def empty_code_total(m: Mirror, org: str = "lumen-playland") -> DataFrame:
     return b.agg(F.count(F.lit(1)).alias("empty")).select(F.lit(org).alias("org"), "empty")
 
 
+def empty_code_all_time(m: Mirror, org: str = "lumen-playland") -> DataFrame:
+    """All-time no-answer declines of one label, of all labels, and its share."""
+    e = _d() & (F.col("code") == "")
+    g = B.inner_base(m).agg(C.count_when(e & (F.col("org") == org)).alias("org_empty"), C.count_when(e).alias("all_empty"))
+    return g.withColumn("share_pct", C.pct(F.col("org_empty"), F.col("all_empty")))
+
+
 def empty_code_by_org(m: Mirror, exclude: str = "lumen-playland",
                       period: tuple[str, str] = ("2025-11-01", "2025-12-01"), min_attempts: int = 1) -> DataFrame:
     """No-answer declines per owner label in a period, one label left out."""

@@ -1,8 +1,7 @@
 """Per-organization report over the organization's last N months.
 
 The population is :func:`fleetpay.plans.base.org_base`: terminals whose label
-on their latest row inside the window is the organization (``owner="latest"``)
-or, with ``owner="row"``, every row carrying the label itself.  Mis-taps are
+on their latest row inside the window is the organization.  Mis-taps are
 removed.  Per-terminal rankings run on per-terminal aggregates of one
 organization, never on raw rows.
 """
@@ -22,14 +21,9 @@ ORG = "sahra-snacks"
 MONTHS = 3
 
 
-def base(m: Mirror, org: str = ORG, months: int = MONTHS, owner: str = "latest",
-         card=CARD_BASIC) -> DataFrame:
+def base(m: Mirror, org: str = ORG, months: int = MONTHS, card=CARD_BASIC) -> DataFrame:
     """The organization's rows with ``month`` and ``day`` columns."""
-    if owner == "row":
-        b = B.owner_window(m, months, card).filter((F.col("org") == org) & ~F.col("is_mistap"))
-    else:
-        b = B.org_base(m, org, months, card)
-    return b.withColumns({"month": C.month_str("ts"), "day": F.to_date("ts")})
+    return B.org_base(m, org, months, card).withColumns({"month": C.month_str("ts"), "day": F.to_date("ts")})
 
 
 def org_monthly(m: Mirror, org: str = ORG, months: int = MONTHS) -> DataFrame:
@@ -249,3 +243,24 @@ def terminal_health_list(m: Mirror, org: str = ORG, months: int = MONTHS) -> Dat
     h = terminal_health(m, org, months).filter(F.col("problem") != "normal")
     prio = F.when(F.col("problem") == "silent", 0).when(F.col("problem") == "tech", 1).otherwise(2)
     return h.orderBy(prio, F.desc("rev_prev30"), F.asc("sn"))
+
+
+def owner_restatement(m: Mirror, months: int = MONTHS) -> DataFrame:
+    """Monthly attempts and revenue of every organization under two rules: by the
+    label of each sale, and by the current owner of its terminal.
+
+    Both come from one pass: totals per month, terminal and label count once for
+    their own label and once for the owner."""
+    counted = ~F.col("is_mistap")
+    t = B.inner_base(B.window_of(m, months)).groupBy(C.month_str("ts").alias("month"), "sn", "org").agg(
+        C.count_when(counted).alias("attempts"), C.sum_when(counted & C.ok(), F.col("amount")).alias("revenue"),
+        F.max(F.struct("ts", "id")).alias("latest"))
+    owners = t.groupBy("sn").agg(F.max_by("org", "latest").alias("owner"))
+    rules = F.array(F.struct(F.lit("sale").alias("rule"), F.col("org").alias("label")),
+                    F.struct(F.lit("owner").alias("rule"), F.col("owner").alias("label")))
+    each = t.filter(F.col("attempts") > 0).join(owners, "sn").select("month", "attempts", "revenue", F.explode(rules).alias("as"))
+    total = lambda rule, value, kind: F.coalesce(C.sum_when(F.col("as.rule") == rule, F.col(value)), F.lit(0)).cast(kind)
+    g = each.groupBy("month", F.col("as.label").alias("org")).agg(*[
+        total(rule, value, kind).alias(f"{value}_{rule}") for rule in ("sale", "owner")
+        for value, kind in (("attempts", "bigint"), ("revenue", "decimal(29,2)"))])
+    return g.withColumn("moved", (F.col("revenue_owner") - F.col("revenue_sale")).cast("decimal(30,2)"))

@@ -10,7 +10,7 @@ are more than one bucket apart and a busy terminal is spread over many keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpay.functions import columns as C
@@ -114,3 +114,74 @@ def ce_chronic_week(m: Mirror, day: str | None = None) -> DataFrame:
     return week.groupBy("sn", "day").agg(
         F.count(F.lit(1)).alias("attempts"), C.count_when(_is_ce()).alias("ce"),
         C.count_when(C.ok()).alias("approved"))
+
+
+def _near_errors(errors: DataFrame, micros: int) -> DataFrame:
+    """For each time bucket of ``micros``, the errors that an error inside it has
+    to be compared with (column ``near``: at most six).
+
+    What matters is whether *any other* terminal failed within ``micros``.  In
+    the bucket before, the latest errors of two different terminals decide: one
+    of them is another terminal, and no third one is closer.  In the bucket
+    after, the earliest two do, and inside the bucket any two."""
+    per_terminal = errors.groupBy("bucket", "sn").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    in_bucket = Window.partitionBy("bucket")
+    ends = []
+    for at, order, reach in (("first", F.asc("first"), (-1, 0)), ("last", F.desc("last"), (1,))):
+        two = per_terminal.withColumn("k", F.row_number().over(in_bucket.orderBy(order, "sn"))).filter(F.col("k") <= 2)
+        ends.append(two.select(F.explode(F.array(*[F.col("bucket") + k for k in reach])).alias("bucket"),
+                               F.struct("sn", F.col(at).alias("at")).alias("error")))
+    return ends[0].unionByName(ends[1]).groupBy("bucket").agg(F.collect_list("error").alias("near"))
+
+
+def ce_shared_or_local(m: Mirror, window_min: int = 10) -> DataFrame:
+    """Connection errors of each terminal, split into those with an error of
+    another terminal at most ``window_min`` minutes away (a shared outage) and
+    local ones (a bad link)."""
+    micros = window_min * 60_000_000
+    errors = _base(m).filter(_is_ce() & F.col("ts").isNotNull()).select("sn", "ts", C.ntz_micros("ts").alias("at"))
+    errors = errors.groupBy("sn", "ts", "at").count().withColumn("bucket", F.floor(F.col("at") / max(micros, 1)))
+    # Sorted out by bucket; a busy terminal is spread over its buckets.
+    shared = F.exists("near", lambda e: (e["sn"] != F.col("sn")) & (F.abs(e["at"] - F.col("at")) <= micros))
+    marked = errors.join(_near_errors(errors, micros), "bucket").withColumn("shared", F.when(shared, F.col("count")).otherwise(0))
+    daily = marked.groupBy("sn", F.to_date("ts").alias("day")).agg(F.sum("count").alias("ce"), F.sum("shared").alias("shared"))
+    g = daily.groupBy("sn").agg(F.sum("ce").alias("ce"), F.sum("shared").alias("shared"),
+                                F.count(F.lit(1)).alias("error_days"), F.max("ce").alias("peak_day_ce"))
+    return g.select("sn", "ce", "shared", (F.col("ce") - F.col("shared")).alias("local"),
+                    C.pct(F.col("shared"), F.col("ce")).alias("shared_pct"), "error_days", "peak_day_ce")
+
+
+def _answers_before(b: DataFrame) -> DataFrame:
+    """``b`` with the column ``run``: how many answers (rows that do not fail) its
+    terminal got before the row, by time and id.
+
+    Rows are numbered within each day and the days are then added up, so no
+    task has to sort all rows of a busy terminal."""
+    of_day = Window.partitionBy("sn", "day").orderBy("ts", "id")
+    answered = (~F.col("is_tech")).cast("long")
+    numbered = b.withColumn("day", F.to_date("ts")).withColumns({
+        "in_day": F.sum(answered).over(of_day) - answered, "after_failure": F.lag("is_tech", 1, True).over(of_day)})
+    daily = b.groupBy("sn", F.to_date("ts").alias("day")).agg(F.sum(answered).alias("answers"))
+    earlier = F.sum("answers").over(Window.partitionBy("sn").orderBy("day")) - F.col("answers")
+    return numbered.join(daily.select("sn", "day", earlier.alias("earlier")), ["sn", "day"]).withColumn(
+        "run", F.col("earlier") + F.col("in_day"))
+
+
+def terminal_outages(m: Mirror, min_purchases: int = 2) -> DataFrame:
+    """Every unbroken run of technical failures of a terminal that stopped at least
+    ``min_purchases`` purchases, with the time of the next answer.
+
+    Bank refusals are answers too.  Approved cash needs no connection and is left
+    out, as are rows without a time or an outcome."""
+    b = _base(m).filter(F.col("ts").isNotNull() & F.col("approved").isNotNull() & (~F.col("approved") | (F.col("cashless") != 0)))
+    runs = _answers_before(b.select("sn", "id", "ts", "vend_id", "is_tech"))
+    # An answer ends the run before it; those that follow another answer end none.
+    failed = F.col("is_tech")
+    g = runs.filter(failed | F.col("after_failure")).groupBy("sn", "run").agg(
+        F.min(F.when(failed, F.struct("ts", "id"))).alias("first"), F.max(F.when(failed, F.col("ts"))).alias("last_fail"),
+        C.count_when(failed).alias("fails"), F.count_distinct(F.when(failed, F.col("vend_id"))).alias("purchases"),
+        F.min(F.when(~failed, F.col("ts"))).alias("recovered"))
+    micros = C.ntz_micros("recovered") - C.ntz_micros("started")
+    return g.filter(F.col("purchases") >= min_purchases).select(
+        "sn", F.col("first.id").alias("first_id"), F.col("first.ts").alias("started"), "last_fail", "fails", "purchases",
+        "recovered").withColumn("minutes", micros / 60_000_000)

@@ -157,11 +157,12 @@ def constant_cohort(m: Mirror, from_month: str = "2025-10", to_month: str = "202
     active = b.filter(C.ok()).groupBy("sn").agg(F.count_distinct("month").alias("n"))
     cohort = active.filter(F.col("n") == len(months)).select("sn")
     size = cohort.select(F.count(F.lit(1))).scalar()
-    c = b.join(cohort, "sn", "left_semi")
-    g = c.groupBy("month").agg(F.coalesce(C.revenue(), C.dec0()).alias("revenue"),
-                               F.count_distinct(F.to_date("ts")).alias("active_days"))
+    g = b.join(cohort, "sn", "left_semi").groupBy("month").agg(
+        C.revenue().alias("revenue"), F.count_distinct(F.to_date("ts")).alias("active_days"))
+    g = m.spark.createDataFrame([(x,) for x in months], "month string").join(g, "month", "left")
     mdays = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01")))))
-    return g.select("month", size.alias("cohort_size"), "revenue", "active_days",
+    return g.select("month", size.alias("cohort_size"), F.coalesce("revenue", C.dec0()).alias("revenue"),
+                    F.coalesce("active_days", F.lit(0)).cast("bigint").alias("active_days"),
                     F.try_divide(F.col("revenue").cast("double"), (size * mdays).cast("double")).alias("per_terminal_day"))
 
 

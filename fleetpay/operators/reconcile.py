@@ -163,11 +163,30 @@ def after_snapshot_terminal(m: Mirror, snapshot: str | None = None, top: int = 2
     return g.orderBy(F.desc("ce"), "sn", "loc", "org").limit(top).select("sn", "loc", "org", "attempts", "ce")
 
 
-def reconcile_one_org(m: Mirror, org: str = "sahra-snacks") -> DataFrame:
-    """One owner label by month: attempts, CE and CE share now."""
-    b = _base(m).filter(F.col("org") == org).withColumn("month", C.month_str("ts"))
-    g = b.groupBy("month").agg(F.count(F.lit(1)).alias("attempts"), C.count_when(_is_ce()).alias("ce"))
-    return g.withColumn("ce_pct", C.pct(F.col("ce"), F.col("attempts")))
+def reconcile_one_org(m: Mirror, org: str = "sahra-snacks", snapshot: str | None = None) -> DataFrame:
+    """One owner label by month: CE in the snapshot against now."""
+    stored = m.ce_org_snapshots
+    taken = F.lit(snapshot).cast("date") if snapshot is not None else stored.select(F.max("snapshot_date")).scalar()
+    was = stored.filter((F.col("snapshot_date") == taken) & (F.col("org") == org)).groupBy(
+        F.col("month").alias("key")).agg(F.sum("ce").alias("was"))
+    now = _ce_rows(m).filter((F.col("org") == org) & F.col("ts").isNotNull()).groupBy(
+        C.month_str("ts").alias("key")).agg(F.count(F.lit(1)).alias("now"))
+    return _delta(was, now, "month").select("month", "was", "now", "delta", "pct").orderBy("month")
+
+
+def late_revenue_monthly(m: Mirror) -> DataFrame:
+    """Approved revenue of each event month, and how much of it reached the mirror
+    only after the month had ended (in UTC)."""
+    p = m.distinct_payments().filter(C.ok() & F.col("pos_localtime_at").isNotNull())
+    following = F.add_months(F.trunc(F.to_date("pos_localtime_at"), "month"), 1)
+    late = F.unix_seconds("synced_at") >= F.datediff(following, C.epoch_date()).cast("long") * 86400
+    g = p.withColumn("amount", C.amount()).groupBy(C.month_str("pos_localtime_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(29,2)").alias("revenue"),
+        C.count_when(late).alias("late_payments"),
+        F.coalesce(C.sum_when(late, F.col("amount")), C.dec0()).cast("decimal(29,2)").alias("late_revenue"),
+        F.max("synced_at").alias("last_sync"))
+    return g.select("month", "payments", "revenue", "late_payments", "late_revenue",
+                    C.pct(F.col("late_revenue"), F.col("revenue")).alias("late_pct"), "last_sync")
 
 
 # Monthly periods of the per-terminal pivot for one label: (name, start, end).

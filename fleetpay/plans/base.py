@@ -186,11 +186,6 @@ def window_of(m: Mirror, months: int = 3) -> Mirror:
     return m.between(F.add_months(F.trunc(F.to_date(hi), "month"), -(months - 1)))
 
 
-def owner_window(m: Mirror, months: int = 3, card: Iterable[str] = CARD_BASIC) -> DataFrame:
-    """Inner star restricted to the last ``months`` calendar months of data."""
-    return inner_base(window_of(m, months), card=tuple(dict.fromkeys((*CARD_BASIC, *card))))
-
-
 def _chosen(m: Mirror, serials: DataFrame, card: Iterable[str]) -> DataFrame:
     """Inner star of the terminals in ``serials``.  Where the star is not pinned
     yet, the serials are written first: choosing them reads many payments, and

@@ -128,6 +128,10 @@ class Mirror:
     def ce_snapshots(self) -> DataFrame:
         return self.table("ce_snapshots")
 
+    @property
+    def ce_org_snapshots(self) -> DataFrame:
+        return self.table("ce_org_snapshots")
+
     def register_views(self, names: Iterable[str] = tuple(MIRROR_SCHEMAS)) -> None:
         """Expose the tables as temporary views for ad-hoc ``spark.sql``."""
         for n in names:
@@ -167,6 +171,12 @@ class Mirror:
         part._tables.update(units=units, vends=vends, payments=payments)
         return part
 
+    def with_payments(self, payments: DataFrame) -> "Mirror":
+        """This mirror with only ``payments``, a selection of its own."""
+        part = self._part()
+        part._tables["payments"] = payments
+        return part
+
     def _part(self) -> "Mirror":
         part = Mirror(self.spark, self._tables, self.path)
         part._validate = getattr(self, "_validate", True)
@@ -186,17 +196,17 @@ class Mirror:
         return self.memo("distinct_payments", lambda: self.payments.dropDuplicates(["id"]))
 
     def cards(self, columns: Iterable[str] = CARD_BASIC) -> DataFrame:
-        """One card-detail row per payment: the row with the lowest ``rrn``
-        (NULL last).  Ties on ``rrn`` go to the lowest response code, entry
-        mode, AID and PAN in every report, then to the other columns asked for.
-        Only the requested columns are read, and the aggregate combines
-        map-side before the shuffle on ``payment_id``."""
-        cols = tuple(dict.fromkeys(c for c in (*CARD_BASIC, *columns) if c != "rrn"))
+        """One card-detail row per payment: the row with the lowest ``rrn``, then
+        the lowest value of each other column in table order, NULL last.
+        The columns up to the last one asked for are read, and the aggregate
+        combines map-side before the shuffle on ``payment_id``."""
+        wanted = {*CARD_BASIC, *columns} - {"rrn"}
+        last = max(CARD_COLUMNS.index(c) for c in wanted)
+        cols = tuple(c for c in CARD_COLUMNS[:last + 1] if c != "rrn")
         key = ("cards", cols)
 
         def build() -> DataFrame:
-            order = [F.col("rrn").isNull().alias("_rrn_null"), F.col("rrn").alias("rrn")]
-            order += [F.col(c).alias(c) for c in cols]
+            order = [x for c in ("rrn", *cols) for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
             best = F.min(F.struct(*order)).alias("_best")
             rows = self.payment_cashless
             if self.is_part:

@@ -107,6 +107,13 @@ CE_SNAPSHOTS = _s(
     ("ce", LONG),
 )
 
+CE_ORG_SNAPSHOTS = _s(
+    ("snapshot_date", T.DateType()),
+    ("org", STR),
+    ("month", STR),
+    ("ce", LONG),
+)
+
 # Table name -> declared schema, in load order (parents before children).
 MIRROR_SCHEMAS: dict[str, T.StructType] = {
     "orgs": ORGS,
@@ -117,6 +124,7 @@ MIRROR_SCHEMAS: dict[str, T.StructType] = {
     "modules": MODULES,
     "module_details": MODULE_DETAILS,
     "ce_snapshots": CE_SNAPSHOTS,
+    "ce_org_snapshots": CE_ORG_SNAPSHOTS,
 }
 
 

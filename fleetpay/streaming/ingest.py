@@ -6,12 +6,16 @@
   (keyed by id, no event-time cut-off, so copies months apart still meet),
   and new rows are appended to a Parquet table by the exactly-once file sink.
 * ``ce_hourly_stream`` counts attempts and connection errors per terminal and
-  event hour.  Card rows, vends and units are static dimensions joined to the
-  stream; the (terminal, hour) totals live in the state store and every
-  micro-batch replaces the changed keys in the result table, partition by
-  partition (dynamic overwrite of the event days touched).
+  event hour.
+* ``terminal_status_stream`` keeps the status of every terminal: last attempt,
+  last approval and the technical failures since then.
 
-Both use a checkpoint location, so a stopped query restarted on the same
+The last two keep their totals in the state store, and every micro-batch
+replaces the changed keys in a versioned table, which loses nothing if the job
+stops while writing.  Card rows, vends and units are static: the columns that the
+stream joins are chosen once for each run and stored.
+
+All use a checkpoint location, so a stopped query restarted on the same
 folders resumes where it stopped: no row is lost or doubled.  For a very large
 id space use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -19,16 +23,20 @@ id space use the RocksDB state store provider
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetpay.functions import columns as C
-from fleetpay.sources.files import read_if_exists
-from fleetpay.sources.mirror import CARD_BASIC, Mirror
+from fleetpay.plans import base as B
+from fleetpay.sources.mirror import Mirror
 from fleetpay.sources.schema import PAYMENTS
+from fleetpay.sources.versioned import VersionedTable
 
 
 def payments_feed(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -52,58 +60,105 @@ def payments_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
     return w.start()
 
 
-def _card_code(m: Mirror) -> DataFrame:
-    return m.cards(CARD_BASIC).select(F.col("payment_id").alias("id"), "response_code")
+def attempt_details(m: Mirror) -> tuple[DataFrame, DataFrame]:
+    """What a payment stream joins: the terminal of each vend, and the card row of
+    each payment with its response code and mis-tap flag."""
+    terminals = B.vend_dimension(m).select("vend_id", "sn")
+    cards = m.cards().select(F.col("payment_id").alias("id"), "response_code", C.is_mistap().alias("is_mistap"))
+    return terminals, cards
+
 
+def _stored_details(m: Mirror) -> tuple[DataFrame, DataFrame]:
+    return tuple(m.pin(df, "stream-details") for df in attempt_details(m))
 
-def hourly_counts(feed: DataFrame, m: Mirror) -> DataFrame:
-    """Attempts and CE per (terminal, event hour) of a payments stream."""
+
+def _attempts(feed: DataFrame, details: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Distinct payments of ``feed`` that have a time, a vend and a unit, with code and flags."""
+    terminals, cards = details
     p = feed.dropDuplicates(["id"]).filter(F.col("pos_localtime_at").isNotNull())
-    v = m.vends.select(F.col("id").alias("vend_id"), "unit_id")
-    u = m.units.select(F.col("id").alias("unit_id"), "sn")
-    j = p.join(v, "vend_id").join(u, "unit_id").join(_card_code(m), "id", "left")
-    ce = C.declined() & (F.coalesce(F.col("response_code"), F.lit("")) == "CE")
-    j = j.withColumn("hour", F.date_trunc("hour", "pos_localtime_at").cast("timestamp_ntz"))
-    return j.groupBy("sn", "hour").agg(F.count(F.lit(1)).alias("attempts"), C.count_when(ce).alias("ce"))
-
-
-def _replace_keys(spark: SparkSession, sink: str):
-    """foreachBatch writer: the batch holds the full totals of changed keys;
-    rewrite only the event days those keys fall in."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("day", F.to_date("hour"))
-        days = [r[0] for r in updates.select("day").distinct().collect()]
-        if not days:
-            return
-        merged = updates.select("sn", "hour", "attempts", "ce", "day")
-        current = read_if_exists(spark, sink, merged.schema)
-        if current is not None:
-            kept = current.filter(F.col("day").isin(days)).join(updates.select("sn", "hour"), ["sn", "hour"], "left_anti")
-            merged = merged.unionByName(kept)
-        stage = os.path.join(sink.rstrip("/") + "_stage", f"batch={batch_id}")
-        merged.write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy("day").parquet(sink)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-    return write
+    j = p.join(terminals, "vend_id").join(cards, "id", "left")
+    return j.withColumns({"code": C.code_of(), "is_mistap": F.coalesce("is_mistap", F.lit(False))})
 
 
-def ce_hourly_stream(m: Mirror, source: str, sink: str, checkpoint: str,
-                     files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the hourly CE counter; results are kept in the Parquet table ``sink``."""
-    spark = m.spark
-    counts = hourly_counts(payments_feed(spark, source, files_per_trigger), m)
-    w = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_replace_keys(spark, sink)))
+def hourly_counts(feed: DataFrame, details: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Attempts and CE per (terminal, event hour) of a payments stream or table."""
+    hour = F.date_trunc("hour", "pos_localtime_at").cast("timestamp_ntz")
+    return _attempts(feed, details).groupBy("sn", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("attempts"), C.count_when(C.declined() & (F.col("code") == "CE")).alias("ce"))
+
+
+def _start(rows: DataFrame, table: VersionedTable, keys: list[str], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that puts its changed ``keys`` into ``table``.  A micro-batch
+    that is repeated after a stop gives the same rows again."""
+    def put(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        if not batch.isEmpty():
+            table.upsert(batch, keys, str(batch_id))
+        batch.unpersist()
+
+    w = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(put)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("sn", "hour", "attempts", "ce")
+HOURLY = T.StructType([T.StructField("sn", T.StringType()), T.StructField("hour", T.TimestampNTZType()),
+                       T.StructField("attempts", T.LongType()), T.StructField("ce", T.LongType())])
+
+
+def hourly_table(spark: SparkSession, sink: str) -> VersionedTable:
+    return VersionedTable(spark, sink, HOURLY, F.to_date("hour"))
+
+
+def ce_hourly_stream(m: Mirror, source: str, sink: str, checkpoint: str,
+                     files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the hourly CE counter; results are kept in :func:`hourly_table`."""
+    counts = hourly_counts(payments_feed(m.spark, source, files_per_trigger), _stored_details(m))
+    return _start(counts, hourly_table(m.spark, sink), ["sn", "hour"], checkpoint, available_now)
+
+
+# ------------------------------------------------------------ terminal status
+
+STATUS = T.StructType([
+    T.StructField("sn", T.StringType()), T.StructField("last_attempt", T.TimestampNTZType()),
+    T.StructField("last_approved", T.TimestampNTZType()), T.StructField("fails_since", T.LongType()),
+    T.StructField("failing_from", T.TimestampNTZType())])
+_MICROS = "last_attempt", "last_approved", "failing_from"
+_NEVER = -2 ** 63
+STATUS_BLOCKS = 16
+
+
+def _next_status(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold new attempts into a terminal's state: its last attempt, its last
+    approval, and the times of all failures after that.
+
+    A failure can arrive before an older approval does, so the times are kept
+    one by one: whatever the order of arrival, a late approval drops exactly
+    the failures that it follows."""
+    attempt, approval, failures = state.get if state.exists else (_NEVER, _NEVER, [])
+    for part in parts:
+        at = part["at"]
+        attempt = max(attempt, int(at.max()))
+        approval = max([approval, *at[part["approved"]].tolist()])
+        failures = [t for t in [*failures, *at[part["is_tech"]].tolist()] if t > approval]
+    state.update((attempt, approval, failures))
+    yield pd.DataFrame({"sn": [key[0]], "last_attempt": [attempt], "last_approved": [approval],
+                        "fails_since": [len(failures)], "failing_from": [min(failures, default=_NEVER)]})
+
+
+def status_table(spark: SparkSession, sink: str) -> VersionedTable:
+    return VersionedTable(spark, sink, STATUS, F.pmod(F.hash("sn"), F.lit(STATUS_BLOCKS)))
+
+
+def terminal_status_stream(m: Mirror, source: str, sink: str, checkpoint: str,
+                           files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the terminal status; results are kept in :func:`status_table`.
+
+    The state of a terminal grows with its failures since the last approval."""
+    attempts = _attempts(payments_feed(m.spark, source, files_per_trigger), _stored_details(m)).filter(~F.col("is_mistap"))
+    rows = attempts.select("sn", C.ntz_micros("pos_localtime_at").alias("at"), C.ok().alias("approved"), C.is_tech().alias("is_tech"))
+    micros = T.StructType([T.StructField(f.name, T.LongType() if f.name in _MICROS else f.dataType) for f in STATUS])
+    status = rows.groupBy("sn").applyInPandasWithState(
+        _next_status, micros, "attempt bigint, approval bigint, failures array<bigint>", "update", GroupStateTimeout.NoTimeout)
+    status = status.withColumns({
+        c: F.timestamp_add("MICROSECOND", F.nullif(c, F.lit(_NEVER)), C.epoch_ntz()) for c in _MICROS})
+    return _start(status, status_table(m.spark, sink), ["sn"], checkpoint, available_now)

@@ -88,8 +88,8 @@ def test_hourly_stream_restart_equals_batch_counts(spark, sample_dir, scratch):
     streaming.ce_hourly_stream(m, feed, sink, ck, files_per_trigger=1).awaitTermination()
     _deliver(held, feed)
     streaming.ce_hourly_stream(m, feed, sink, ck, files_per_trigger=1).awaitTermination()
-    got = [tuple(r) for r in streaming.read_hourly(spark, sink).collect()]
-    batch = streaming.hourly_counts(m.payments, m)
+    got = [tuple(r) for r in streaming.hourly_table(spark, sink).read().collect()]
+    batch = streaming.hourly_counts(m.payments, streaming.attempt_details(m))
     ok, why = same_rows(got, [tuple(r) for r in batch.collect()])
     assert ok, why
 
@@ -102,7 +102,7 @@ def test_upsert_replay_leaves_one_row_per_id(spark, sample_dir, scratch):
     batch = m.payments.filter(F.date_trunc("month", "synced_at") == m.payments.select(
         F.max(F.date_trunc("month", "synced_at"))).scalar())
     ingest.upsert_batch(spark, batch, target)
-    again = spark.read.parquet(target)
+    again = ingest.clean_payments(spark, target).read()
     n = m.payments.select("id").distinct().count()
     assert first == n and again.count() == n and again.select("id").distinct().count() == n
 
