@@ -1,23 +1,27 @@
 """Training documents that contain benchmark items, whole, edited or paraphrased.
 
-Every word n-gram of the items seeds the search, as an edit may break any of
-them.  Where one meets a document and enough of the item's words are near it,
-Smith-Waterman alignment of their words scores the passage, so that changed,
-dropped and added words only lower the score.
+The rarest words of an item, by their count in all documents, seed the search.
+A copy that aligns well enough keeps a known share of the item's words, so of one
+seed more than it can lose, one must be left, whatever was edited.  Where enough
+seeds of an item lie close together in a document, Smith-Waterman alignment of
+their words scores the passage: changed, dropped and added words only lower it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
-from fleetpay.llm.words import ngram_hashes, word_hashes
+from fleetpay.llm.words import word_hashes
 
-SEED_WORDS = 3
+# Seeds that a copy must keep at least, where the item has as many words.
+KEPT_SEEDS = 3
 BLOCK_WORDS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -44,13 +48,98 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best / (MATCH * max(1, item.size)), *end
 
 
-def _seeds(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted hashes of all n-grams of the items, with their item and place."""
-    grams = [ngram_hashes(w, SEED_WORDS) for w in words]
-    seeds = np.concatenate(grams)
-    order = np.argsort(seeds, kind="stable")
-    item = np.repeat(np.arange(len(grams)), [g.size for g in grams])
-    return seeds[order], item[order], np.concatenate([np.arange(g.size) for g in grams])[order]
+@dataclass(frozen=True)
+class _Items:
+    """Benchmark items with their seeds."""
+    words: list[np.ndarray]
+    at_least: float
+    seeds: np.ndarray      # sorted distinct seed words
+    first: np.ndarray      # of each seed in ``item``; one more for the end
+    item: np.ndarray
+    kept: np.ndarray       # seeds that a copy of each item keeps
+    reach: np.ndarray      # words that a copy of each item spans at most
+
+    @staticmethod
+    def of(words: list[np.ndarray], at_least: float, counts: dict[int, int]) -> "_Items":
+        # An alignment matches at least this share of the words; each change,
+        # drop or addition costs half a match, which bounds the length too.
+        matched = [max(1, math.ceil(at_least * w.size - 1e-9)) for w in words]
+        kept = [min(KEPT_SEEDS, n) for n in matched]
+        seeds, item = [], []
+        for k, w in enumerate(words):
+            rare = np.argsort([counts.get(int(x), 0) for x in w], kind="stable")[:w.size - matched[k] + kept[k]]
+            seeds.append(np.unique(w[rare]))
+            item.append(np.full(seeds[-1].size, k))
+        seeds, item = np.concatenate(seeds), np.concatenate(item)
+        order = np.argsort(seeds, kind="stable")
+        distinct, first = np.unique(seeds[order], return_index=True)
+        reach = [math.ceil(w.size * (3 - 2 * at_least)) for w in words]
+        return _Items(words, at_least, distinct, np.append(first, seeds.size), item[order], np.array(kept), np.array(reach))
+
+    def passages(self, own: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item, first, last)`` stretches of a document's words that hold every
+        passage in which the item can align well enough."""
+        at = np.minimum(np.searchsorted(self.seeds, own), self.seeds.size - 1)
+        place = np.flatnonzero(self.seeds[at] == own)
+        first, n = self.first[at[place]], np.diff(self.first)[at[place]]
+        item = self.item[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        place = np.repeat(place, n)
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], place[order]
+        last = np.arange(item.size) + self.kept[item] - 1
+        near = np.flatnonzero(last < item.size)
+        last = last[near]
+        near = near[(item[last] == item[near]) & (place[last] - place[near] < self.reach[item[near]])]
+        which, low, high = None, 0, 0
+        for k, begin in zip(item[near].tolist(), place[near].tolist()):
+            reach = int(self.reach[k])
+            if which == k and begin - reach < high:
+                high = begin + reach
+                continue
+            if which is not None:
+                yield which, low, high
+            which, low, high = k, max(0, begin - reach), begin + reach
+        if which is not None:
+            yield which, low, high
+
+    def best_alignments(self, text: str | None) -> dict[int, tuple[float, int, int]]:
+        """For each item that the text holds, the score of its best alignment and
+        the aligned words."""
+        own = word_hashes(text)
+        found: dict[int, tuple] = {}
+        for k, low, high in self.passages(own):
+            words = self.words[k]
+            # The words that both sides have bound the score.
+            if np.isin(words, own[low:high]).sum() >= self.at_least * words.size - 1e-9:
+                score, first, last = align(words, own[low:high])
+                if score >= self.at_least - 1e-9 and score > found.get(k, (0,))[0]:
+                    found[k] = (score, low + first, low + last)
+        return found
+
+
+def _counts(docs: DataFrame, words: list[np.ndarray]) -> dict[int, int]:
+    """How often each word of the items occurs in all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(np.unique(np.concatenate(words)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        total = np.zeros(known.size, np.int64)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                own = word_hashes(text)
+                at = np.minimum(np.searchsorted(known, own), known.size - 1)
+                total += np.bincount(at[known[at] == own], minlength=known.size)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"word": seen, "n": total[seen]})
+
+    summed = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect()
+    return {int(shared.value[k]): n for k, n in summed}
+
+
+def _with_seeds(docs: DataFrame, benchmark: DataFrame, at_least: float) -> Iterator[tuple[list, object]]:
+    """Blocks of items as their ids and a broadcast of the items with seeds."""
+    for ids, words in _blocks(benchmark):
+        yield ids, docs.sparkSession.sparkContext.broadcast(_Items.of(words, at_least, _counts(docs, words)))
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -78,72 +167,41 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, at_least: float
     The benchmark is read in blocks of a bounded number of words and each block
     is matched with all documents; documents are never sent to other tasks.
     Null and empty texts, on either side, match nothing; an empty table on
-    either side gives an empty result.  Items shorter than three words must
-    occur as a document's whole text.  Repeated documents give repeated rows;
-    a repeated item counts once; other columns are ignored.
+    either side gives an empty result.  An item of one or two words is found in
+    every text that holds it, so such items are best left out of ``benchmark``.
+    Repeated documents give repeated rows; a repeated item counts once; other
+    columns are ignored.
     """
     schema = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
     result = docs.sparkSession.createDataFrame([], schema)
-    for ids, words in _blocks(benchmark):
-        result = result.unionByName(_matches(docs, ids, words, at_least, schema))
+    for ids, items in _with_seeds(docs, benchmark, at_least):
+        result = result.unionByName(docs.select("doc_id", "text").mapInPandas(_pairs(ids, items), schema))
     return result
 
 
-def _best_alignments(text: str | None, at_least: float, words: list[np.ndarray], seeds: np.ndarray, item: np.ndarray,
-                     place: np.ndarray) -> dict[int, tuple[float, int, int]]:
-    """For each item whose seeds occur in the text, its best alignment.  Those
-    that cannot score ``at_least`` may be missing."""
-    own = word_hashes(text)
-    grams = ngram_hashes(own, SEED_WORDS)
-    lo, hi = np.searchsorted(seeds, grams), np.searchsorted(seeds, grams, side="right")
-    found: dict[int, tuple] = {}
-    tried: dict[int, tuple] = {}
-    for at in np.flatnonzero(hi > lo).tolist():
-        for k in range(lo[at], hi[at]):
-            which = item[k]
-            n, begin = words[which].size, at - int(place[k])
-            # An earlier seed's window may hold all of this one's passage.
-            if which in tried and tried[which][0] <= begin and begin + n <= tried[which][1]:
-                continue
-            low, high = max(0, begin - n // 2), begin + n + n // 2
-            tried[which] = (low, high)
-            # The words that both sides have bound the score.
-            if np.isin(words[which], own[low:high]).sum() < at_least * n:
-                continue
-            score, first, last = align(words[which], own[low:high])
-            if score > found.get(which, (0,))[0]:
-                found[which] = (score, low + first, low + last)
-    return found
-
-
-def _matches(docs: DataFrame, ids: list, words: list[np.ndarray], at_least: float, schema: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((words, *_seeds(words)))
-
+def _pairs(ids: list, items):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                found = _best_alignments(text, at_least, *shared.value)
-                rows += [(doc, ids[k], *f) for k, f in sorted(found.items()) if f[0] >= at_least]
+            rows = [(doc, ids[k], *found) for doc, text in zip(batch["doc_id"], batch["text"])
+                    for k, found in sorted(items.value.best_alignments(text).items())]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "last_word"]).astype(
                 {"doc_id": "Int64", "item_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return run
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, at_least: float = 0.6) -> DataFrame:
-    """The rows of ``docs``, unchanged, that hold no benchmark item."""
-    for _, words in _blocks(benchmark):
-        docs = _clean(docs, words, at_least)
-    return docs
+    """The rows of ``docs``, unchanged, that hold no benchmark item (see
+    :func:`contaminated_passages`).  Null and empty texts stay, and repeated rows
+    are treated alike."""
+    clean = docs
+    for _, items in _with_seeds(docs, benchmark, at_least):
+        clean = clean.mapInArrow(_clean(items), docs.schema)
+    return clean
 
 
-def _clean(docs: DataFrame, words: list[np.ndarray], at_least: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((words, *_seeds(words)))
-
+def _clean(items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (_best_alignments(text, at_least, *shared.value) for text in batch.column("text").to_pylist())
-            yield batch.filter(pa.array([all(f[0] < at_least for f in x.values()) for x in found], pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
+            held = [bool(items.value.best_alignments(text)) for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([not x for x in held], pa.bool_()))
+    return run

@@ -176,6 +176,29 @@ def test_benchmark_copies_are_found_when_all_or_most_are_edited(spark, verbatim)
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
 
 
+def test_every_item_is_aligned_with_every_document_in_effect(spark):
+    """Items of any length, with words changed, dropped and added at random, against
+    the alignment of all pairs.  A small vocabulary gives chance matches too."""
+    rng = random.Random(17)
+    items = [(k, sentence(rng, n, 60 if k % 2 else 4000)) for k, n in enumerate([1, 2, 3, 4, 5, 5, 8, 8, 13, 20, 40, 40] * 3)]
+    docs = []
+    for k in range(300):
+        words = []
+        for word in rng.choice(items)[1].split():
+            edit, share = rng.random(), rng.choice([0.1, 0.3, 0.6])
+            words += [] if edit < share / 4 else [f"x{k}"] if edit < share / 2 else [word, *sentence(rng, 1, 60).split()] if edit < share else [word]
+        docs.append((k, f"{sentence(rng, rng.randrange(40), 60)} {' '.join(words)} {sentence(rng, rng.randrange(40))}"))
+    long = items[10][1].split()
+    docs.append((300, " ".join([*long[:20], *["new"] * 26, *long[20:]])))
+    hashes = {t: decontaminate.word_hashes(t) for _, t in items + docs}
+    scores = {(d, i): decontaminate.align(hashes[item], hashes[text])[0] for d, text in docs for i, item in items}
+    found = decontaminate.contaminated_passages(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id bigint, text string"))
+    expected = {pair: score for pair, score in scores.items() if score >= 0.6 - 1e-9}
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in found.collect()} == pytest.approx(expected)
+    assert len(expected) > 200 and (300, 10) in expected
+
+
 def test_alignment_scores_like_the_full_matrix():
     rng = np.random.default_rng(5)
     for _ in range(40):
