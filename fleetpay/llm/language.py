@@ -13,14 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from fleetpay.llm.labelled import SAMPLE_CHARS, spread
+from fleetpay.llm.labelled import SAMPLE_CHARS, representative
 
 PROFILE = 400
 ORDERS = (1, 2, 3)
 SAMPLE_ROWS = 2_000
-LONG_ROWS = 100
 UNKNOWN = "und"
 
 
@@ -60,20 +59,11 @@ def _ranked(grams: np.ndarray, counts: np.ndarray, length: int = PROFILE) -> np.
 
 def learn_profiles(docs: DataFrame, learn: Column, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> dict[str, np.ndarray]:
     """Rank profiles of the languages named in ``lang``, from at most ``rows``
-    documents of each with at most ``chars`` characters.  A language that has
-    only longer ones is learned from a few of those.  Only rows for which
-    ``learn`` holds and whose language and text are set are read."""
-    known = docs.select("doc_id", "text", "lang", (F.length("text") > chars).alias("long")).where(
-        F.col("lang").isNotNull() & (F.length("text") > 0) & learn)
-    langs = {r["lang"]: r["long"] for r in known.groupBy("lang").agg(F.min("long").alias("long")).collect()}
-    profiles = {}
-    ids = None
-    for lang in sorted(langs):
-        some = spread(known.where((F.col("lang") == lang) & (F.col("long") == langs[lang])).select("doc_id", "lang", "long"),
-                      min(rows, LONG_ROWS) if langs[lang] else rows)
-        ids = some if ids is None else ids.unionByName(some)
-    if ids is None:
-        return profiles
+    documents of each, those of at most ``chars`` characters first.  Only rows for
+    which ``learn`` holds and whose language and text are set are read."""
+    known = docs.select("doc_id", "text", "lang", F.length("text").alias("length")).where(
+        F.col("lang").isNotNull() & (F.col("length") > 0) & learn)
+    ids = representative(known.select("doc_id", "lang", "length"), "lang", rows, chars).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,13 +71,11 @@ def learn_profiles(docs: DataFrame, learn: Column, rows: int = SAMPLE_ROWS, char
                 grams, counts = ngram_counts("\n".join(texts))
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
-    found = known.join(F.broadcast(ids.distinct()), ["doc_id", "lang", "long"]).select("lang", "text")
+    found = known.join(F.broadcast(ids), ["doc_id", "lang", "length"]).select("lang", "text")
     summed = found.mapInPandas(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    for lang in sorted(langs):
-        top = summed.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(PROFILE).toPandas()
-        if len(top):
-            profiles[lang] = _ranked(top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64))
-    return profiles
+    by_rank = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    top = summed.withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= PROFILE).toPandas()
+    return {lang: own.sort_values("rank")["gram"].to_numpy(np.int64) for lang, own in top.groupby("lang")}
 
 
 def predict(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
