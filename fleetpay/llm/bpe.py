@@ -18,6 +18,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 KEPT_WORDS = 300_000
 LEARNED_TOGETHER = 200_000
 _NEVER = 1 << 60
-_NONE = (_NEVER, 0)
 
 
 def byte_letters() -> dict[int, str]:
@@ -70,21 +70,26 @@ class WordTokenizer:
         self.known: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, symbols: list[int]) -> list[int]:
-        """Exact merging: always the pair of least rank, leftmost first."""
-        symbols, merges = list(symbols), self.merges
-        ranks = [merges.get(p, _NONE)[0] for p in zip(symbols, symbols[1:])]
-        while ranks:
-            least = min(ranks)
-            if least == _NEVER:
-                break
-            k = ranks.index(least)
-            symbols[k:k + 2] = [merges[symbols[k], symbols[k + 1]][1]]
-            del ranks[k]
-            if k:
-                ranks[k - 1] = merges.get((symbols[k - 1], symbols[k]), _NONE)[0]
-            if k < len(ranks):
-                ranks[k] = merges.get((symbols[k], symbols[k + 1]), _NONE)[0]
-        return symbols
+        """Exact merging: always the pair of least rank, leftmost first.
+
+        Pairs wait in a heap; one whose symbols have changed since is skipped.  A
+        merged symbol stays at the place of its left part."""
+        symbols, merges, n = list(symbols), self.merges, len(symbols)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        waiting = [(merges[p][0], k, *p) for k, p in enumerate(zip(symbols, symbols[1:])) if p in merges]
+        heapify(waiting)
+        while waiting:
+            _, k, left, right = heappop(waiting)
+            gone = after[k]
+            if symbols[k] != left or gone == n or symbols[gone] != right:
+                continue
+            symbols[k], symbols[gone], after[k] = merges[left, right][1], None, after[gone]
+            if after[k] < n:
+                before[after[k]] = k
+            for a, b in ((before[k], k), (k, after[k])):
+                if 0 <= a and b < n and (symbols[a], symbols[b]) in merges:
+                    heappush(waiting, (merges[symbols[a], symbols[b]][0], a, symbols[a], symbols[b]))
+        return [x for x in symbols if x is not None]
 
     def base(self, word: str) -> list[int]:
         """Single-character symbols of a word; the last one carries the word end."""

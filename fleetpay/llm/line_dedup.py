@@ -22,7 +22,7 @@ _LINE_BREAK = r"\n(?=[ \t\x0B\f\r]*\S)"
 def _windows(docs: DataFrame) -> DataFrame:
     """``at (doc_id, text_key, place), size, window`` for every run of three
     lines, and for every shorter run of over 50 words."""
-    lines = F.transform(F.split("text", _LINE_BREAK), lambda line: F.trim(F.regexp_replace(line, r"\s+$", "")))
+    lines = F.transform(F.split("text", _LINE_BREAK), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")))
     keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
     counted = keyed.select("*", F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+"))).alias("words"))
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -45,8 +47,11 @@ def pattern_spans(text: str) -> list[Span]:
 
 def candidates(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     """Runs of 16 or more key-like characters with a digit, clear of ``spans``."""
-    runs = [m.span() for m in _CANDIDATE.finditer(text)]
-    return [(a, b) for a, b in runs if all(b <= start or end <= a for start, _, end in spans)] if runs else []
+    starts = [start for start, _, _ in spans]
+    # The furthest end of the first spans, for each number of them.
+    ends = [0, *accumulate((end for _, _, end in spans), max)]
+    runs = (m.span() for m in _CANDIDATE.finditer(text))
+    return [(a, b) for a, b in runs if ends[bisect_left(starts, b)] <= a]
 
 
 def _codes(text: str, start: int, end: int) -> np.ndarray:
