@@ -107,9 +107,9 @@ def _cut(b: DataFrame) -> tuple[Column, Column, Column]:
 
 def mom_equal_span(m: Mirror, since: str = "2025-10-01") -> DataFrame:
     """Every month from ``since`` cut to its first n days."""
-    b = B.daily_base(m)
+    b = B.daily_base(m.between(since))
     n, _, _ = _cut(b)
-    b = b.filter((F.col("ts") >= F.lit(since).cast("timestamp_ntz")) & (F.dayofmonth("ts") <= n))
+    b = b.filter(F.dayofmonth("ts") <= n)
     b = b.withColumn("month", C.month_str("ts"))
     okc = C.ok()
     g = b.groupBy("month").agg(

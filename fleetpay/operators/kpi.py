@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpay.functions import columns as C
 from fleetpay.plans import base as B
+from fleetpay.plans.medians import medians
 from fleetpay.sources.mirror import Mirror
 
 
@@ -47,11 +48,10 @@ def kpi_summary(m: Mirror) -> DataFrame:
         C.count_when(C.ok()).alias("approved"),
         C.revenue().alias("revenue"),
         C.avg_check().alias("avg_check"),
-        F.percentile(F.when(good, F.col("amount")), F.lit(0.5)).cast("double").alias("median_check"),
     ).select(
         "attempts", "first_day", "last_day", "approved",
         C.pct(F.col("approved"), F.col("attempts")).alias("approved_pct"),
-        "revenue", "avg_check", "median_check",
+        "revenue", "avg_check", medians(p.filter(good), "amount").scalar().alias("median_check"),
     )
 
 

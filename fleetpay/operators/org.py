@@ -33,8 +33,8 @@ def org_monthly(m: Mirror, org: str = ORG, months: int = MONTHS) -> DataFrame:
     g = b.groupBy("month").agg(
         F.count_distinct("sn").alias("terminals"), F.count(F.lit(1)).alias("attempts"),
         C.count_when(C.ok()).alias("approved"), C.count_when(C.declined()).alias("declined"),
-        C.revenue().alias("revenue"), C.avg_check().alias("avg_check"),
-        F.percentile(F.when(good, F.col("amount")), F.lit(0.5)).cast("double").alias("median_check"))
+        C.revenue().alias("revenue"), C.avg_check().alias("avg_check"))
+    g = g.join(medians(b.filter(good), "amount", "month").withColumnRenamed("median", "median_check"), "month", "left")
     return g.select("month", "terminals", "attempts", "approved", "declined",
                     C.pct(F.col("approved"), F.col("attempts")).alias("approve_pct"),
                     "revenue", "avg_check", "median_check")

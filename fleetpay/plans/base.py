@@ -156,13 +156,13 @@ def latest_payment_ts(m: Mirror) -> Column:
 
 def last_day(m: Mirror, drop_no_unit: bool = False) -> datetime.date | None:
     """Last day of the growth population, looked for among the payments of the
-    latest month first, and in the whole history only if none of them counts."""
-    month_ago = latest_payment_ts(m) - F.expr("interval 31 days")
-    for part in (m.between(month_ago), m):
-        day = daily_base(part, drop_no_unit).select(F.max(F.to_date("ts"))).first()[0]
-        if day is not None:
-            return day
-    return None
+    latest month first, and in the whole history only if none of them counts.
+    The mirror remembers it, so the sections of a report look once."""
+    if drop_no_unit not in m.last_days:
+        month_ago = latest_payment_ts(m) - F.expr("interval 31 days")
+        found = (daily_base(part, drop_no_unit).select(F.max(F.to_date("ts"))).first()[0] for part in (m.between(month_ago), m))
+        m.last_days[drop_no_unit] = next((day for day in found if day is not None), None)
+    return m.last_days[drop_no_unit]
 
 
 def up_to_last_day(m: Mirror, start: Callable[[Column], Column], drop_no_unit: bool = False) -> Mirror:

@@ -8,6 +8,7 @@ copies removed, and the single card-detail row chosen for each payment.
 
 from __future__ import annotations
 
+import datetime
 import os
 import re
 import tempfile
@@ -54,6 +55,8 @@ class Mirror:
         self._memo: dict[object, DataFrame] = {}
         # A pinned payment star shared by the sections of one report run.
         self.fact: DataFrame | None = None
+        # Last day of the growth population, without and with unknown units left out.
+        self.last_days: dict[bool, datetime.date | None] = {}
         # Whether the payments are cut to a range of event times or to some terminals.
         self.is_part = False
 
