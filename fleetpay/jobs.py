@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpay.operators import (export, fleet, growth, ingest, kpi, loss, mistap, org, outage, profile,
-                                published, purchases, reconcile, rollup)
+                                published, purchases, reconcile, restock, rollup)
 from fleetpay.plans import reports
 from fleetpay.session import tune
 from fleetpay.sources.mirror import Mirror, checkpoint_dir
@@ -228,6 +228,7 @@ active_terminals_rolling = _job(fleet.active_terminals_rolling)
 owner_restatement = _job(org.owner_restatement)
 late_revenue_monthly = _job(reconcile.late_revenue_monthly)
 empty_code_all_time = _job(loss.empty_code_all_time)
+restock_forecast = _job(restock.restock_forecast)
 
 # writing jobs
 
