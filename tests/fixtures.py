@@ -40,6 +40,7 @@ def mirror(spark: SparkSession, payments, cards=(), vends=None, units=None, snap
         "modules": spark.createDataFrame([], S.MODULES),
         "module_details": spark.createDataFrame([], S.MODULE_DETAILS),
         "ce_snapshots": spark.createDataFrame(list(snapshots), S.CE_SNAPSHOTS),
+        "ce_org_snapshots": spark.createDataFrame([], S.CE_ORG_SNAPSHOTS),
     }
     return Mirror(spark, tables)
 

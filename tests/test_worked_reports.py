@@ -90,7 +90,7 @@ def test_streams_read_a_file_and_a_folder_alike(spark, scratch):
         assert spark.read.parquet(table).count() == 4
         streaming.ce_hourly_stream(m, source, hourly, hourly + "-state").awaitTermination()
         noon = dt.datetime(2025, 3, 1, 12)
-        assert rows(streaming.read_hourly(spark, hourly), "sn", "hour", "attempts", "ce") == [
+        assert rows(streaming.hourly_table(spark, hourly).read(), "sn", "hour", "attempts", "ce") == [
             ("SN-A", noon, 1, 0), ("SN-B", noon, 2, 1), ("SN-B", noon.replace(hour=13), 1, 0)]
 
 
