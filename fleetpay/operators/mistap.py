@@ -79,16 +79,16 @@ def taps_monthly(m: Mirror, venue: str = VENUE, months: int = 6) -> DataFrame:
                     C.pct(F.col("taps"), F.col("attempts")).alias("tap_pct"))
 
 
-def _bucket(secs: Column, gap_s: int) -> Column:
-    return F.floor(secs / gap_s)
+def _bucket(micros: Column, gap: int) -> Column:
+    return F.floor(micros / gap)
 
 
 def paid_after_mistap(m: Mirror, venue: str = VENUE, gap_minutes: float = 3) -> DataFrame:
     """Per month, mis-taps followed within the gap by an approval on the same
     terminal (recovered) and those that were not (walked away)."""
-    gap = int(gap_minutes * 60)
+    gap = int(gap_minutes * 60_000_000)
     b = base(m, venue).filter(F.col("ts").isNotNull())
-    b = b.withColumn("s", C.ntz_seconds("ts")).withColumn("k", _bucket(F.col("s"), gap))
+    b = b.withColumn("s", C.ntz_micros("ts")).withColumn("k", _bucket(F.col("s"), gap))
     taps = b.filter(F.col("is_mistap")).select("sn", "k", "s", "month")
     oks = b.filter(C.ok()).groupBy("sn", "k").agg(F.min("s").alias("first_ok"), F.max("s").alias("last_ok"))
     same = oks.select("sn", "k", "last_ok")
@@ -104,14 +104,14 @@ def paid_after_mistap(m: Mirror, venue: str = VENUE, gap_minutes: float = 3) ->
 def guest_tries(m: Mirror, venue: str = VENUE, gap_minutes: float = 3) -> DataFrame:
     """Mis-taps grouped into guest sessions (a new session after more than the
     gap without a tap on the terminal): sessions and taps per guest by month."""
-    gap = int(gap_minutes * 60)
+    gap = int(gap_minutes * 60_000_000)
     b = base(m, venue).filter(F.col("is_mistap") & F.col("ts").isNotNull())
-    b = b.withColumn("s", C.ntz_seconds("ts")).withColumn("k", _bucket(F.col("s"), gap))
-    # Taps at the same second form one candidate start (the first by id).
-    per_second = b.groupBy("sn", "k", "s", "month").agg(F.count(F.lit(1)).alias("taps"))
-    span = per_second.groupBy("sn", "k").agg(F.min("s").alias("first_s"), F.max("s").alias("last_s"))
+    b = b.withColumn("s", C.ntz_micros("ts")).withColumn("k", _bucket(F.col("s"), gap))
+    # Taps at the same time form one candidate start (the first by id).
+    per_time = b.groupBy("sn", "k", "s", "month").agg(F.count(F.lit(1)).alias("taps"))
+    span = per_time.groupBy("sn", "k").agg(F.min("s").alias("first_s"), F.max("s").alias("last_s"))
     prev = span.select("sn", (F.col("k") + 1).alias("k"), F.col("last_s").alias("prev_last"))
-    j = per_second.join(span.select("sn", "k", "first_s"), ["sn", "k"]).join(prev, ["sn", "k"], "left")
+    j = per_time.join(span.select("sn", "k", "first_s"), ["sn", "k"]).join(prev, ["sn", "k"], "left")
     start = (F.col("s") == F.col("first_s")) & \
         (F.col("prev_last").isNull() | (F.col("s") - F.col("prev_last") > gap))
     g = j.groupBy("month").agg(F.sum("taps").alias("taps"), C.count_when(start).alias("guests"))

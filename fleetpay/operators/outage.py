@@ -79,10 +79,10 @@ def ce_context(m: Mirror, day: str | None = None, window_min: int = 10) -> DataF
     connection error of the day; a row near two errors appears twice."""
     d = _day(m, day)
     rows = _base(m.between(F.date_sub(d, 7), F.date_add(d, 2)))
-    width = window_min * 60
-    secs = C.ntz_seconds("ts")
-    rows = rows.select("id", "sn", "ts", "approved", "code", "amount", secs.alias("s"),
-                       F.floor(secs / width).alias("bucket"), _on(d).alias("on_day"),
+    width = window_min * 60_000_000
+    micros = C.ntz_micros("ts")
+    rows = rows.select("id", "sn", "ts", "approved", "code", "amount", micros.alias("s"),
+                       F.floor(micros / width).alias("bucket"), _on(d).alias("on_day"),
                        _is_ce().alias("is_ce"))
     events = rows.filter(F.col("on_day") & F.col("is_ce")).select(
         F.col("id").alias("ce_id"), "sn", F.col("ts").alias("ce_ts"), F.col("s").alias("ce_s"),

@@ -19,7 +19,7 @@ def _rows(seed: int):
     for vend in (1, 2):  # vend 1 -> terminal SN-B, vend 2 -> SN-A
         t = rnd.randint(0, 50)
         for _ in range(60):
-            t += rnd.choice([0, 1, 60, GAP - 1, GAP, GAP + 1, 2 * GAP, 400, 86_400 * 20])
+            t += rnd.choice([0, 1, 60, GAP - 1e-6, GAP + 1e-6, GAP - 1, GAP, GAP + 1, 2 * GAP, 400, 86_400 * 20])
             pid += 1
             kind = rnd.random()
             if kind < 0.55:
