@@ -8,12 +8,13 @@ groups whose bound reaches the threshold are opened and compared.
 1. Documents with equal n-gram sets form one class; a class is compared once.
 2. Min-hash bands bring similar classes into families (two sets at the lowest
    permitted similarity of 0.8 fail to share a band with a probability of 6e-9).
-3. A family is cut into groups of bounded size.  Each group resolves its
-   inner links in one task.  Families of several groups also compare a few
-   common pivots with every group, which joins nearly all that belongs
-   together without pairs across groups.
-4. What is still apart from the largest part of its family queries the other
-   groups of the family through their unions.
+3. A family is cut into groups of bounded size, the most similar documents
+   together.  Each group resolves its inner links in one task.  Families of
+   several groups also compare a few common pivots with every group, which joins
+   nearly all that belongs together without pairs across groups.
+4. Where a family is still in parts, the n-gram union of each of its groups is
+   stored as rows.  What is apart from the largest part is counted against these
+   unions, and only groups that hold enough of a document's n-grams are opened.
 
 Nothing emits all pairs of a family, and no task holds more than a group and
 a bounded block of queries.
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetpay.llm.components import components
 from fleetpay.llm.storage import stored
@@ -122,29 +123,75 @@ def _inner_links(n: int, percent: int):
     return run
 
 
-def _outer_links(n: int, percent: int):
-    """Links between the queries and the members that meet in one task.  The
-    union of the members' n-grams bounds what a query can share with any."""
+def _outer_links(percent: int):
+    """Links between the queries and the members of one opened group."""
     def run(batch: pd.DataFrame) -> pd.DataFrame:
-        nodes, sets = _members(batch[~batch["query"]], n)
-        asked, queries = _members(batch[batch["query"]], n)
-        none = pd.DataFrame({"u": np.zeros(0, np.int64), "v": np.zeros(0, np.int64)})
-        if not nodes.size or not asked.size:
-            return none
-        union = np.unique(np.concatenate(sets))
-        bound = np.array([np.isin(q, union, assume_unique=True).sum() for q in queries])
-        keep = [k for k, q in enumerate(queries) if 100 * bound[k] >= percent * q.size]
-        if not keep:
-            return none
-        queries, asked = [queries[k] for k in keep], asked[keep]
+        asked, members = batch[batch["query"]], batch[~batch["query"]]
+        queries, sets = ([np.asarray(g, np.int64) for g in side["grams"]] for side in (asked, members))
         link = _linked(overlaps(queries, sets), np.array([q.size for q in queries], float),
                        np.array([s.size for s in sets], float), percent)
         rows, cols = np.nonzero(link)
-        parts = batch[~batch["query"]].drop_duplicates("node")["part"].to_numpy(np.int64)
-        return pd.DataFrame({"u": asked[rows], "v": parts[cols]}).drop_duplicates()
+        return pd.DataFrame({"u": asked["part"].to_numpy(np.int64)[rows],
+                             "v": members["part"].to_numpy(np.int64)[cols]}).drop_duplicates()
     return run
 
 
+def _gram_sets(n: int):
+    """The n-grams of every member of one group, and their union in a row
+    without a node."""
+    def run(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.drop_duplicates("node")
+        sets = [shingle_set(t, n).view(np.int64) for t in batch["text"]]
+        return pd.DataFrame({"family": int(batch["family"].iloc[0]), "group": int(batch["group"].iloc[0]),
+                             "node": pd.array([*batch["node"], None], dtype="Int64"),
+                             "part": pd.array([*batch["part"], None], dtype="Int64"),
+                             "grams": [*sets, np.unique(np.concatenate(sets))]})
+    return run
+
+
+def groups_in_reach(sets: DataFrame, asking: DataFrame, percent: int) -> DataFrame:
+    """``family, group, node`` for each node of ``asking`` and each other group of
+    its family that may hold a document similar to it.
+
+    ``sets`` has one row for each ``node`` with its ``family``, ``group`` and
+    distinct ``grams``, and one without a node for the union of each group.  A
+    similar document shares at least ``percent`` / 100 of the query's n-grams, so
+    the union holds as many, and at least one of the query's rarest is among them.
+    The rare ones find the groups; all n-grams are then counted for those found.
+    """
+    own = sets.join(asking.select("node"), "node", "left_semi").select(
+        "family", "node", F.col("group").alias("own"), F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    unions = stored(sets.where("node is null").select("family", "group", F.explode("grams").alias("gram")).join(
+        own.select("family", "gram").distinct(), ["family", "gram"], "left_semi"), "unions")
+    spread = unions.groupBy("family", "gram").agg(F.count("*").alias("spread")).where("spread > 1")
+    common_first = Window.partitionBy("node").orderBy(F.desc("spread"), "gram")
+    ranked = stored(own.join(spread, ["family", "gram"]).withColumn("rank", F.row_number().over(common_first)), "ranked")
+    # All n-grams but the commonest, of which too few are left for a similar document.
+    rare = ranked.where(100 * F.col("rank") >= percent * F.col("size"))
+    found = rare.join(unions, ["family", "gram"]).where("group <> own").select("family", "group", "node", "size").distinct()
+    shared = found.join(ranked.select("node", "gram"), "node").join(unions, ["family", "group", "gram"]).groupBy(
+        "family", "group", "node", "size").agg(F.count("*").alias("shared"))
+    least = sets.where("node is not null").groupBy("family", "group").agg(F.min(F.size("grams")).alias("least"))
+    return shared.join(least, ["family", "group"]).where(
+        (100 * F.col("shared") >= percent * F.col("size"))
+        & ((100 + percent) * F.col("shared") >= percent * (F.col("size") + F.col("least")))).select("family", "group", "node")
+
+
+def _links_across(sets: DataFrame, asking: DataFrame, percent: int) -> DataFrame:
+    """Links ``u, v`` between parts of a family, from the nodes of ``asking`` to
+    the members of all other groups that their unions leave in question."""
+    reach = stored(groups_in_reach(sets, asking, percent), "reach")
+    blocks = reach.groupBy("family", "group").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("blocks"))
+    queries = reach.join(blocks, ["family", "group"]).select(
+        "family", "group", F.expr("pmod(xxhash64(node, 2), blocks)").alias("block"), "node", F.lit(True).alias("query"))
+    opened = sets.where("node is not null").select("family", "group", "node").join(blocks, ["family", "group"]).select(
+        "family", "group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), "node",
+        F.lit(False).alias("query"))
+    meeting = queries.unionByName(opened).join(sets.select("node", "part", "grams"), "node")
+    return stored(meeting.groupBy("family", "group", "block").applyInPandas(
+        _outer_links(percent), "u bigint, v bigint"), "outer-links")
+
+
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` with the text of each class's representative document.
 
@@ -160,6 +207,17 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         "d", "k", "rep_id", "rep_key")
 
 
+def _grouped(members: DataFrame) -> DataFrame:
+    """``members`` with their ``group``.  Documents of one min-hash band stay
+    together, in chunks of a quarter of a group."""
+    several = members.where("groups > 1")
+    chunks = several.groupBy("family", "cell").agg(F.greatest(
+        F.ceil(4 * F.count("*") / GROUP_DOCS), F.ceil(4 * F.sum("n_shingles") / GROUP_NGRAMS)).alias("chunks"))
+    placed = several.join(chunks, ["family", "cell"]).withColumn(
+        "group", F.expr("pmod(xxhash64(cell, pmod(xxhash64(node), chunks)), groups)")).drop("chunks")
+    return stored(members.where("groups = 1").withColumn("group", F.lit(0).cast("bigint")).unionByName(placed), "groups")
+
+
 def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -193,12 +251,13 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
     families = components(edges.distinct())
 
     classes = signed.where("node is not null").groupBy("node", "n_shingles").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("rep"), F.min("doc_id").alias("least"))
+        F.min(F.struct("doc_id", "text_key")).alias("rep"), F.min("doc_id").alias("least"),
+        F.min(F.col("bands")[0]).alias("cell"))
     members = classes.join(families, "node").select(
-        "node", F.col("component").alias("family"), "n_shingles", "rep.doc_id", "rep.text_key")
+        "node", F.col("component").alias("family"), "n_shingles", "rep.doc_id", "rep.text_key", "cell")
     sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams")).select(
         "family", "n", F.greatest(F.ceil(F.col("n") / GROUP_DOCS), F.ceil(F.col("grams") / GROUP_NGRAMS)).alias("groups"))
-    members = stored(members.join(sizes, "family").withColumn("group", F.expr("pmod(xxhash64(node), groups)")), "members")
+    members = _grouped(stored(members.join(sizes, "family"), "members"))
 
     pivot = (F.col("groups") > 1) & (F.expr("pmod(xxhash64(node, 1), n)") < PIVOTS)
     placed = members.select("family", "node", "doc_id", "text_key", F.explode(
@@ -214,20 +273,12 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
         counted = parts.groupBy("family", "component").count()
         main = counted.groupBy("family").agg(F.max(F.struct("count", "component")).alias("m")).select(
             "family", F.col("m.component").alias("main"))
-        apart = stored(parts.join(main, "family").where("component <> main").select(
-            "family", "node", "component", "doc_id", "text_key", "groups"), "apart")
-        blocks = apart.groupBy("family").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("blocks"))
-        asking = apart.join(blocks, "family").select(
-            "family", "node", F.col("component").alias("part"), "doc_id", "text_key",
-            F.expr("pmod(xxhash64(node, 2), blocks)").alias("block"),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("group"), F.lit(True).alias("query"))
-        asked = parts.join(blocks, "family").select(
-            "family", "node", F.col("component").alias("part"), "doc_id", "text_key",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), "group",
-            F.lit(False).alias("query"))
-        meeting = stored(asking.unionByName(asked), "meeting")
-        more = stored(_texts(docs, meeting).groupBy("family", "group", "block").applyInPandas(
-            _outer_links(n, percent), "u bigint, v bigint"), "outer-links")
+        apart = stored(parts.join(main, "family").where("component <> main").select("family", "node"), "apart")
+        split = parts.join(apart.select("family").distinct(), "family", "left_semi").select(
+            "family", "group", "node", F.col("component").alias("part"), "doc_id", "text_key")
+        sets = stored(_texts(docs, split).groupBy("family", "group").applyInPandas(
+            _gram_sets(n), "family bigint, group bigint, node bigint, part bigint, grams array<bigint>"), "gram-sets")
+        more = _links_across(sets, apart, percent)
         joined = components(first.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more))
         resolved = resolved.join(joined.withColumnRenamed("node", "u"), "u", "left").select(
             "u", F.coalesce("component", "v").alias("v"))
