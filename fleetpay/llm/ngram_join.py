@@ -145,47 +145,77 @@ def _gram_sets(n: int):
         return pd.DataFrame({"family": int(batch["family"].iloc[0]), "group": int(batch["group"].iloc[0]),
                              "node": pd.array([*batch["node"], None], dtype="Int64"),
                              "part": pd.array([*batch["part"], None], dtype="Int64"),
+                             "least": [*(x.size for x in sets), min(x.size for x in sets)],
                              "grams": [*sets, np.unique(np.concatenate(sets))]})
     return run
 
 
+def _enough(shared, size, least, percent: int):
+    """Whether ``shared`` n-grams allow a similarity of ``percent`` / 100 to a set
+    of at least ``least``."""
+    return (100 * shared >= percent * size) & ((100 + percent) * shared >= percent * (size + least))
+
+
+def _within_bound(percent: int):
+    """The queries of one group of which its union holds enough n-grams."""
+    def run(batch: pd.DataFrame) -> pd.DataFrame:
+        asked, held = batch[batch["query"]], batch[~batch["query"]]
+        union, least = held["grams"].iloc[0], held["least"].iloc[0]
+        shared = np.array([np.isin(g, union, assume_unique=True).sum() for g in asked["grams"]], np.int64)
+        return asked[_enough(shared, asked["least"].to_numpy(), least, percent)][["family", "group", "node"]]
+    return run
+
+
+# Queries of a group are dealt over blocks, each of which meets the whole group.
+_BLOCK = "pmod(xxhash64(node, 2), blocks) as block"
+_EVERY_BLOCK = "explode(sequence(0L, blocks - 1)) as block"
+
+
+def _query_blocks(queries: DataFrame) -> DataFrame:
+    return queries.groupBy("family", "group").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("blocks"))
+
+
 def groups_in_reach(sets: DataFrame, asking: DataFrame, percent: int) -> DataFrame:
     """``family, group, node`` for each node of ``asking`` and each other group of
     its family that may hold a document similar to it.
 
     ``sets`` has one row for each ``node`` with its ``family``, ``group`` and
-    distinct ``grams``, and one without a node for the union of each group.  A
-    similar document shares at least ``percent`` / 100 of the query's n-grams, so
-    the union holds as many, and at least one of the query's rarest is among them.
-    The rare ones find the groups; all n-grams are then counted for those found.
+    distinct ``grams``, and one without a node for the union of each group;
+    ``least`` is the size of the smallest set in it.  A similar document shares a
+    number of n-grams that follows from both sizes, so the union holds as many, and
+    at least one of the query's rarest is among them.  The rare ones find the
+    groups; all n-grams are then counted for those found.
     """
     own = sets.join(asking.select("node"), "node", "left_semi").select(
-        "family", "node", F.col("group").alias("own"), F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    unions = stored(sets.where("node is null").select("family", "group", F.explode("grams").alias("gram")).join(
+        "family", "node", F.col("group").alias("own"), F.col("least").alias("size"), F.explode("grams").alias("gram"))
+    unions = stored(sets.where("node is null").select("family", "group", "least", F.explode("grams").alias("gram")).join(
         own.select("family", "gram").distinct(), ["family", "gram"], "left_semi"), "unions")
     spread = unions.groupBy("family", "gram").agg(F.count("*").alias("spread")).where("spread > 1")
     common_first = Window.partitionBy("node").orderBy(F.desc("spread"), "gram")
     ranked = stored(own.join(spread, ["family", "gram"]).withColumn("rank", F.row_number().over(common_first)), "ranked")
-    # All n-grams but the commonest, of which too few are left for a similar document.
-    rare = ranked.where(100 * F.col("rank") >= percent * F.col("size"))
-    found = rare.join(unions, ["family", "gram"]).where("group <> own").select("family", "group", "node", "size").distinct()
-    shared = found.join(ranked.select("node", "gram"), "node").join(unions, ["family", "group", "gram"]).groupBy(
-        "family", "group", "node", "size").agg(F.count("*").alias("shared"))
-    least = sets.where("node is not null").groupBy("family", "group").agg(F.min(F.size("grams")).alias("least"))
-    return shared.join(least, ["family", "group"]).where(
-        (100 * F.col("shared") >= percent * F.col("size"))
-        & ((100 + percent) * F.col("shared") >= percent * (F.col("size") + F.col("least")))).select("family", "group", "node")
+    # A group that holds enough n-grams holds one of at least that rank.
+    found = ranked.where(100 * F.col("rank") >= percent * F.col("size")).join(unions, ["family", "gram"]).where(
+        (F.col("group") != F.col("own")) & _enough(F.col("rank"), F.col("size"), F.col("least"), percent)).select("family", "group", "node").distinct()
+    found = stored(found, "found")
+    blocks = _query_blocks(found)
+    queries = found.join(blocks, ["family", "group"]).select("family", "group", F.expr(_BLOCK), "node").join(
+        sets.select("node", "least", "grams"), "node").withColumn("query", F.lit(True))
+    held = sets.where("node is null").join(blocks, ["family", "group"]).select(
+        "family", "group", F.expr(_EVERY_BLOCK), F.lit(0).cast("bigint").alias("node"), "least", "grams",
+        F.lit(False).alias("query"))     # no null ids, which pandas would turn into floats
+    return queries.unionByName(held).groupBy("family", "group", "block").applyInPandas(
+        _within_bound(percent), "family bigint, group bigint, node bigint")
 
 
 def _links_across(sets: DataFrame, asking: DataFrame, percent: int) -> DataFrame:
     """Links ``u, v`` between parts of a family, from the nodes of ``asking`` to
     the members of all other groups that their unions leave in question."""
     reach = stored(groups_in_reach(sets, asking, percent), "reach")
-    blocks = reach.groupBy("family", "group").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("blocks"))
+    blocks = _query_blocks(reach)
     queries = reach.join(blocks, ["family", "group"]).select(
-        "family", "group", F.expr("pmod(xxhash64(node, 2), blocks)").alias("block"), "node", F.lit(True).alias("query"))
+        "family", "group", F.expr(_BLOCK), "node", F.lit(True).alias("query"))
     opened = sets.where("node is not null").select("family", "group", "node").join(blocks, ["family", "group"]).select(
-        "family", "group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), "node",
+        "family", "group", F.expr(_EVERY_BLOCK), "node",
         F.lit(False).alias("query"))
     meeting = queries.unionByName(opened).join(sets.select("node", "part", "grams"), "node")
     return stored(meeting.groupBy("family", "group", "block").applyInPandas(
@@ -277,7 +307,7 @@ def _classes(docs: DataFrame, n: int, percent: int) -> DataFrame:
         split = parts.join(apart.select("family").distinct(), "family", "left_semi").select(
             "family", "group", "node", F.col("component").alias("part"), "doc_id", "text_key")
         sets = stored(_texts(docs, split).groupBy("family", "group").applyInPandas(
-            _gram_sets(n), "family bigint, group bigint, node bigint, part bigint, grams array<bigint>"), "gram-sets")
+            _gram_sets(n), "family bigint, group bigint, node bigint, part bigint, least bigint, grams array<bigint>"), "gram-sets")
         more = _links_across(sets, apart, percent)
         joined = components(first.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more))
         resolved = resolved.join(joined.withColumnRenamed("node", "u"), "u", "left").select(

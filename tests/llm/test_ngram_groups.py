@@ -19,8 +19,10 @@ def test_reach_covers_every_link_between_groups(spark):
         base = range(0, 30) if node % 3 else range(1000 * (node % 5), 1000 * (node % 5) + 30)
         sets[node] = (family, group, {g if rng.random() < 0.93 else rng.randrange(10**6) for g in base})
         unions.setdefault((family, group), set()).update(sets[node][2])
-    table = [(f, g, k, sorted(s)) for k, (f, g, s) in sets.items()] + [(f, g, None, sorted(u)) for (f, g), u in unions.items()]
-    frame = spark.createDataFrame(table, "family bigint, group bigint, node bigint, grams array<bigint>")
+    least = {place: min(len(s) for f, g, s in sets.values() if (f, g) == place) for place in unions}
+    table = [(f, g, k, len(s), sorted(s)) for k, (f, g, s) in sets.items()]
+    table += [(*place, None, least[place], sorted(union)) for place, union in unions.items()]
+    frame = spark.createDataFrame(table, "family bigint, group bigint, node bigint, least bigint, grams array<bigint>")
     asking = spark.createDataFrame([(k,) for k in range(0, 120, 4)], "node bigint")
     got = {(r["family"], r["group"], r["node"]) for r in ngram_join.groups_in_reach(frame, asking, 80).collect()}
 
