@@ -18,6 +18,7 @@ IDS = {"payments": ("id", "vend_id"), "payment_cashless": ("payment_id",), "vend
 REPORTS = [
     "empty_code_total",
     "fallen_terminals",
+    "field_service_list",
 ]
 
 
