@@ -19,6 +19,7 @@ REPORTS = [
     "empty_code_total",
     "fallen_terminals",
     "field_service_list",
+    "issuer_vs_technical",
 ]
 
 
