@@ -20,6 +20,7 @@ REPORTS = [
     "fallen_terminals",
     "field_service_list",
     "issuer_vs_technical",
+    "product_top",
 ]
 
 
