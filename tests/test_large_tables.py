@@ -21,6 +21,7 @@ REPORTS = [
     "field_service_list",
     "issuer_vs_technical",
     "product_top",
+    "silent_units_30d",
 ]
 
 
