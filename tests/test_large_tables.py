@@ -22,6 +22,7 @@ REPORTS = [
     "issuer_vs_technical",
     "product_top",
     "silent_units_30d",
+    "stuck_on_head",
 ]
 
 
