@@ -23,6 +23,7 @@ REPORTS = [
     "product_top",
     "silent_units_30d",
     "stuck_on_head",
+    "org_revenue",
 ]
 
 
