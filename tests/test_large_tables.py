@@ -24,6 +24,7 @@ REPORTS = [
     "silent_units_30d",
     "stuck_on_head",
     "org_revenue",
+    "terminal_outages",
 ]
 
 
