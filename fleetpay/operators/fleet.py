@@ -18,16 +18,19 @@ from fleetpay.plans import base as B
 from fleetpay.sources.mirror import Mirror
 
 
+def _sold(m: Mirror) -> DataFrame:
+    """Each unit id that a vend names, once: vends grow much faster than units."""
+    return m.vends.select(F.col("unit_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
+
+
 def unlaunched(m: Mirror) -> DataFrame:
     """Units rows whose id appears in no vend (anti join, no collection)."""
-    sold = m.vends.select(F.col("unit_id").alias("id")).filter(F.col("id").isNotNull())
-    return m.units.join(sold, "id", "left_anti")
+    return m.units.join(_sold(m), "id", "left_anti")
 
 
 def working(m: Mirror) -> DataFrame:
     """Units rows named by at least one vend."""
-    sold = m.vends.select(F.col("unit_id").alias("id"))
-    return m.units.join(sold, "id", "left_semi")
+    return m.units.join(_sold(m), "id", "left_semi")
 
 
 def _as_of_seconds(m: Mirror, as_of: str | None) -> Column:

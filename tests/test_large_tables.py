@@ -25,6 +25,7 @@ REPORTS = [
     "stuck_on_head",
     "org_revenue",
     "terminal_outages",
+    "unlaunched_by_org",
 ]
 
 
