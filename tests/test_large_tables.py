@@ -26,6 +26,7 @@ REPORTS = [
     "org_revenue",
     "terminal_outages",
     "unlaunched_by_org",
+    "launch_candidates",
 ]
 
 
