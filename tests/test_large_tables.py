@@ -27,6 +27,7 @@ REPORTS = [
     "terminal_outages",
     "unlaunched_by_org",
     "launch_candidates",
+    "units_per_address",
 ]
 
 
