@@ -28,6 +28,7 @@ REPORTS = [
     "unlaunched_by_org",
     "launch_candidates",
     "units_per_address",
+    "unlaunched_last_seen",
 ]
 
 
