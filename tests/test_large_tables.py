@@ -29,6 +29,7 @@ REPORTS = [
     "launch_candidates",
     "units_per_address",
     "unlaunched_last_seen",
+    "unlaunched_link_x_addr",
 ]
 
 
