@@ -30,6 +30,7 @@ REPORTS = [
     "units_per_address",
     "unlaunched_last_seen",
     "unlaunched_link_x_addr",
+    "unlaunched_sample",
 ]
 
 
