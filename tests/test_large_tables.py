@@ -31,6 +31,7 @@ REPORTS = [
     "unlaunched_last_seen",
     "unlaunched_link_x_addr",
     "unlaunched_sample",
+    "unsold_by_address",
 ]
 
 
