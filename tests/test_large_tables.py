@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpay import jobs
+from fleetpay.sources.mirror import Mirror
 from fleetpay.sources.schema import MIRROR_SCHEMAS
+from fleetpay.streaming import ingest as streaming
 
 IDS = {"payments": ("id", "vend_id"), "payment_cashless": ("payment_id",), "vends": ("id", "unit_id"), "units": ("id",)}
 
@@ -51,3 +53,9 @@ def test_report_broadcasts_no_large_table(spark, large, capsys, name):
     getattr(jobs, name)(spark, large).explain()
     plan = capsys.readouterr().out
     assert "Join" in plan and "BroadcastExchange" not in plan
+
+
+def test_stream_broadcasts_no_large_table(spark, large, capsys):
+    m = Mirror.read(spark, large)
+    streaming.hourly_counts(m.payments, streaming.attempt_details(m)).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
