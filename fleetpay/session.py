@@ -16,14 +16,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # What one task reads, compressed.  Its sorts and joins hold several times that.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # A side is broadcast only below this size, as every broadcast passes through
     # the driver.  Planning knows only the sizes of compressed files: ids and labels
     # take about a sixteenth of their size in memory there, often less.
     "spark.sql.sources.fileCompressionFactor": "16",
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
-    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(32 * 1024 * 1024),
 }
 
 
