@@ -79,8 +79,10 @@ class VersionedTable:
         commit = uuid.uuid4().hex
         target = os.path.join(self.path, "data", commit)
         keyed = rows.select(*self.schema.fieldNames(), self.block.alias("block"))
-        # One block for each task; adaptive execution splits the large ones.
-        keyed.hint("rebalance", "block").write.partitionBy("block").parquet(target)
+        # One block for each task; adaptive execution splits the large ones.  Streams run
+        # without it and ignore the hint: there, only the shuffle before it keeps each task
+        # from writing a file for every block.
+        keyed.repartition("block").hint("rebalance", "block").write.partitionBy("block").parquet(target)
         written = read_if_exists(self.spark, target, T.StructType([*self.schema.fields, T.StructField("block", T.StringType())]))
         files = written.select("block", F.regexp_extract("_metadata.file_path", r"/(block=[^/]*)/[^/]*$", 1).alias("folder")).distinct()
         return [(r["block"], os.path.join(commit, r["folder"])) for r in files.collect()]

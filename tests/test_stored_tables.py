@@ -175,3 +175,14 @@ def test_manifest_adds_up(spark, scratch):
     rows = {r["period"]: r["rows"] for r in export.raw_export_manifest(m, os.path.join(scratch, "out")).collect()}
     undated = export.export_raw(m).filter("ts is null").count()
     assert undated and rows["all"] == rows["2025q1"] + undated
+
+
+def test_each_block_is_one_file_without_adaptive_execution(spark, scratch):
+    """Streams write their tables in sessions that plan without it."""
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = plain.range(0, 600, 1, 6).select("id", (F.col("id") % 20).cast("string").alias("part"))
+    table = VersionedTable(plain, os.path.join(scratch, "t"), PLAIN, F.col("part"))
+    table.replace(rows)
+    files = [f for _, _, names in os.walk(os.path.join(scratch, "t", "data")) for f in names if f.endswith(".parquet")]
+    assert table.read().count() == 600 and len(files) == 20
