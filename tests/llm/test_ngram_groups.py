@@ -39,6 +39,21 @@ def test_reach_covers_every_link_between_groups(spark):
     assert len(got) < 30 * 5        # not every group is opened
 
 
+def test_edits_spread_over_a_group_do_not_open_it(spark):
+    """Each edit of a document is in the other group, but no document there has two of them."""
+    rng, side = random.Random(8), 15
+    sets = {}
+    for k in range(side):
+        for group, edits in enumerate(([1000 + side * k + i for i in range(side)], [1000 + side * i + k for i in range(side)])):
+            sets[2 * k + group] = (group, set(rng.sample(range(147), 147 - side)) | set(edits))
+    unions = {g: set().union(*(s for group, s in sets.values() if group == g)) for g in (0, 1)}
+    assert all(100 * len(s & unions[1 - g]) == 100 * len(s) for g, s in sets.values())
+    table = [(0, g, k, len(s), sorted(s)) for k, (g, s) in sets.items()]
+    table += [(0, g, None, 147, sorted(union)) for g, union in unions.items()]
+    frame = spark.createDataFrame(table, "family bigint, group bigint, node bigint, least bigint, grams array<bigint>")
+    assert ngram_join.groups_in_reach(frame, frame.select("node").dropna(), 85).collect() == []
+
+
 @pytest.mark.parametrize("own_words", [12, 30])
 def test_large_family_without_a_main_part(spark, monkeypatch, own_words):
     """One template holds many small classes; their links are found across groups."""
